@@ -500,3 +500,22 @@ def binlog_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     q1.awaitTermination()
     q2.awaitTermination()
     return scounts.stored_changes(spark, f"{out}/store")
+
+
+def table_move(spark: SparkSession, root: str) -> DataFrame:
+    """Every caught-up table move run through catch-up, fence check, reroute and publish; one row per job and table."""
+    from tidemark.plans import moves as move_plans
+
+    return move_plans.table_move(
+        spark,
+        _t(spark, root, "base_rows"),
+        _t(spark, root, "row_changes"),
+        stream_table(spark, root, "row_changes"),
+        _t(spark, root, "move_job_log"),
+        _t(spark, root, "position_files"),
+        _t(spark, root, "relations"),
+        _t(spark, root, "compute_nodes"),
+        _t(spark, root, "mdl_locks"),
+        _t(spark, root, "replica_samples"),
+        work_dir(spark, "table_move"),
+    )

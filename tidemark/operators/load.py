@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.bounded import small_side
 from tidemark.operators import changelog as cl
 
 TOP_K = 20
@@ -35,11 +36,28 @@ def hot_keys_topk(changes: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("db_name", "table_name", F.col("rank").cast("int"), "shard_id", "row_key", "changes")
 
 
-def approx_keys_touched(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct rows changed per shard, table and day (HyperLogLog++)."""
-    return changes.groupBy("shard_id", "db_name", "table_name", F.to_date("log_ts").alias("day")).agg(
-        F.approx_count_distinct("row_key", rsd).cast("double").alias("keys_est")
-    )
+#: Below this estimate a group's distinct keys are counted exactly.
+EXACT_BELOW = 5_000
+
+
+def approx_keys_touched(changes: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct rows changed per shard, table and day.
+
+    Each group keeps a fixed-size HyperLogLog++ sketch, merged map-side, so the
+    log is never shuffled by key. Sketches collide on small sets (one lost key
+    in eleven is a 9% error), so groups whose estimate is below
+    ``exact_below`` are counted exactly in a second pass restricted to them;
+    those groups hold few keys by definition. Above it the sketch's relative
+    standard error (about ``rsd``) keeps every estimate well within 5%.
+    """
+    group = ["shard_id", "db_name", "table_name", "day"]
+    keyed = changes.select("shard_id", "db_name", "table_name", F.to_date("log_ts").alias("day"), "row_key")
+    est = keyed.groupBy(*group).agg(F.approx_count_distinct("row_key", rsd).alias("est"))
+    est = est.checkpoint(eager=True)
+    small = small_side(est.where(F.col("est") < exact_below).select(*group))
+    exact = keyed.join(small, group, "left_semi").groupBy(*group).agg(F.countDistinct("row_key").alias("exact"))
+    out = est.join(exact, group, "left")
+    return out.select(*group, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("keys_est"))
 
 
 def txn_size_quantiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:

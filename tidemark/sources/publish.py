@@ -84,3 +84,33 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     if json.loads(head.partition_by):
         reader = reader.option("basePath", head.path)
     return reader.parquet(head.path).select(*schema.fieldNames())
+
+
+def publish_set(tables: dict[str, DataFrame], root: str, note: str = "") -> int:
+    """Publish several tables as one version: each is written in full, then a
+    single manifest naming all of them makes the version visible at once."""
+    if not tables:
+        raise ValueError("nothing to publish")
+    spark = next(iter(tables.values())).sparkSession
+    head = current_manifest(spark, root)
+    version = (head.version if head else 0) + 1
+    paths = {}
+    for name, df in tables.items():
+        path = f"{root}/{name}/v{version:06d}"
+        df.write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    record = (
+        version, json.dumps(paths), None, json.dumps({n: df.schema.json() for n, df in tables.items()}), "[]", note,
+        dt.datetime.now(dt.timezone.utc).isoformat(),
+    )
+    spark.createDataFrame([record], MANIFEST).coalesce(1).write.mode("errorifexists").json(f"{root}/_manifests/v{version:06d}")
+    return version
+
+
+def read_set_member(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the newest version published with :func:`publish_set`."""
+    head = current_manifest(spark, root)
+    if head is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    schema = T.StructType.fromJson(json.loads(json.loads(head.schema_json)[name]))
+    return spark.read.schema(schema).parquet(json.loads(head.path)[name])
