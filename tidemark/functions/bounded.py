@@ -1,27 +1,28 @@
 """Broadcasting only what has been measured.
 
 Small lookup tables (one row per shard, per snapshot or per move) are
-materialised to the shared checkpoint folder, counted, and broadcast only when
-the count is within a bound; otherwise the join stays a shuffle join. The
-checkpoint also cuts the lineage, so a lost executor does not recompute the
-aggregation that produced the table.
+persisted, counted, and broadcast only when the count is within a bound;
+otherwise the join stays a shuffle join and the table is released. Joining a
+per-shard table by shuffle would send each whole shard to one task -- and one
+shard may hold a third of the log -- so a measured broadcast is also the skew
+defence. A lost executor only drops cached blocks of the small table, which
+Spark recomputes from its lineage.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
-
 #: Largest row count broadcast to every task.
 BROADCAST_ROWS = 200_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised, and marked for broadcast if it has at most ``max_rows`` rows."""
-    checkpoint_root(df.sparkSession)
-    pinned = df.checkpoint(eager=True)
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows; otherwise unchanged."""
+    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
     if pinned.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(pinned)
-    return pinned
+    pinned.unpersist()
+    return df

@@ -221,7 +221,8 @@ def daily_state_checksums(base: DataFrame, changes: DataFrame, first_day: str, l
     d0 = date.fromisoformat(first_day)
     n_days = (date.fromisoformat(last_day) - d0).days + 1
     ends = [f"{d0 + timedelta(days=i)} 23:59:59" for i in range(n_days)]
-    dch = cl.distinct_changes(changes)
+    # copies of a change carry equal values, so no deduplication is needed here
+    dch = changes.select(*ROW_KEY, "log_file_idx", "log_pos", "log_ts", "op", "status", "amount_cents")
     # k = number of day ends strictly before the change's log_ts
     k = sum((F.col("log_ts") > _ts(e)).cast("int") for e in ends)
     first_after = dch.select("shard_id", k.alias("k"), position().alias("pos")).where(F.col("k") > 0)
@@ -232,40 +233,53 @@ def daily_state_checksums(base: DataFrame, changes: DataFrame, first_day: str, l
         F.sequence(F.lit(0), F.lit(n_days - 1)),
         lambda i: F.array_min(F.transform(F.filter(F.col("ms"), lambda e: e["k"] > i), lambda e: e["m"])),
     )
-    stops = small_side(per_shard.select("shard_id", stops_arr.alias("stops")))
-    c = dch.join(stops, "shard_id", "left")
-    pos = position()
-    excluded_days = F.when(F.col("stops").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(F.col("stops"), lambda s: s.isNotNull() & (s <= pos)))
+    # two integer columns per day cut, so the per-change test below is plain compiled comparisons
+    stops = small_side(
+        per_shard.select("shard_id", stops_arr.alias("stops")).select(
+            "shard_id",
+            *[c for i in range(n_days) for c in (F.col("stops")[i]["f"].alias(f"sf_{i}"), F.col("stops")[i]["p"].alias(f"sp_{i}"))],
+        )
     )
-    c = c.withColumn("d", excluded_days).where(F.col("d") < n_days)
-    groups = c.groupBy(*ROW_KEY, "d").agg(F.max_by(F.struct("op", "status", "amount_cents"), position()).alias("s"))
+    c = dch.join(stops, "shard_id", "left")
+    f, p = F.col("log_file_idx"), F.col("log_pos")
+
+    def at_or_before(i: int) -> Column:
+        sf, sp = F.col(f"sf_{i}"), F.col(f"sp_{i}")
+        return F.coalesce((sf < f) | ((sf == f) & (sp <= p)), F.lit(False))
+
+    # changes past the last day get d = n_days and only end the interval before them
+    c = c.withColumn("d", sum(at_or_before(i).cast("int") for i in range(n_days)))
+    state = F.struct(F.col("op"), F.col("status"), F.col("amount_cents"))
+    groups = c.groupBy(*ROW_KEY, "d").agg(F.max_by(state, position()).alias("s"))
+    # base rows are the state before any change: a group at day -1
+    b = base.select(*ROW_KEY, F.lit(-1).alias("d"), F.struct(F.lit("B").alias("op"), "status", "amount_cents").alias("s"))
+    states = groups.unionByName(b.dropDuplicates(ROW_KEY))
     wk = Window.partitionBy(*ROW_KEY).orderBy("d")
-    groups = groups.select(*ROW_KEY, F.col("d").alias("start"), F.lead("d").over(wk).alias("end"), "s",
-                           (F.row_number().over(wk) == 1).alias("first"))
-    first_d = groups.where("first").select(*ROW_KEY, F.col("start").alias("first_d"))
-    b = base.select(*ROW_KEY, "status", "amount_cents").dropDuplicates(ROW_KEY).join(first_d, ROW_KEY, "left")
-    base_iv = b.select(*ROW_KEY, F.lit(0).alias("start"), F.col("first_d").alias("end"),
-                       F.col("status"), F.col("amount_cents"))
-    change_iv = groups.where(F.col("s.op") != "D").select(
-        *ROW_KEY, "start", "end", F.col("s.status").alias("status"), F.col("s.amount_cents").alias("amount_cents")
+    iv = states.select(
+        *ROW_KEY, F.greatest(F.col("d"), F.lit(0)).alias("start"), F.lead("d").over(wk).alias("end"),
+        F.col("s.op").alias("op"), F.col("s.status").alias("status"), F.col("s.amount_cents").alias("amount_cents"),
     )
-    iv = base_iv.unionByName(change_iv).where(F.col("end").isNull() | (F.col("end") > F.col("start")))
+    iv = iv.where((F.col("op") != "D") & (F.col("end").isNull() | (F.col("end") > F.col("start"))))
     vals = [F.lit(1).cast("long"), F.col("amount_cents"), F.col("amount_cents").isNotNull().cast("long"),
             F.col("status").isNull().cast("long")]
     names = ["rows", "amount", "amounts", "nulls"]
-    plus = iv.select("shard_id", "db_name", "table_name", F.col("start").alias("day"), *[v.alias(n) for v, n in zip(vals, names)])
-    minus = iv.where(F.col("end").isNotNull()).select(
-        "shard_id", "db_name", "table_name", F.col("end").alias("day"), *[(-v).alias(n) for v, n in zip(vals, names)]
+    table = ["shard_id", "db_name", "table_name"]
+    marks = F.array(
+        F.struct(F.col("start").alias("day"), *[v.alias(n) for v, n in zip(vals, names)]),
+        F.when(F.col("end").isNotNull(), F.struct(F.col("end").alias("day"), *[(-v).alias(n) for v, n in zip(vals, names)])),
+    )
+    deltas = (
+        iv.select(*table, F.explode(F.filter(marks, lambda m: m.isNotNull())).alias("m"))
+        .groupBy(*table, F.col("m.day").alias("day"))
+        .agg(*[F.sum(f"m.{n}").alias(n) for n in names])
     )
-    deltas = plus.unionByName(minus).groupBy("shard_id", "db_name", "table_name", "day").agg(
-        *[F.sum(n).alias(n) for n in names]
+    wd = Window.partitionBy(*table).orderBy("day")
+    running = deltas.select(
+        *table, "day", F.coalesce(F.lead("day").over(wd), F.lit(n_days)).alias("next_day"),
+        *[F.sum(n).over(wd.rowsBetween(Window.unboundedPreceding, 0)).alias(n) for n in names],
     )
-    tables = deltas.select("shard_id", "db_name", "table_name").distinct()
-    grid = tables.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))))
-    g = grid.join(deltas, ["shard_id", "db_name", "table_name", "day"], "left")
-    wd = Window.partitionBy("shard_id", "db_name", "table_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    g = g.select("shard_id", "db_name", "table_name", "day", *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(wd).alias(n) for n in names])
+    # each total holds from its day until the next day with a delta
+    g = running.where(F.col("day") < n_days).withColumn("day", F.explode(F.sequence(F.col("day"), F.col("next_day") - 1)))
     g = g.where(F.col("rows") > 0)
     return g.select(
         F.date_add(F.lit(d0.isoformat()).cast("date"), F.col("day")).alias("day"),

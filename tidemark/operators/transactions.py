@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounded import small_side
 from tidemark.functions.logpos import POSITION, position
 from tidemark.operators import changelog as cl
+from tidemark.session import cut_lineage
 
 COMMIT_COLUMNS = ["comp_node_id", "txn_id", "next_txn_cmd", "prepare_ts", "cluster"]
 
@@ -90,11 +91,10 @@ def consistent_cut_positions(changes: DataFrame, t: str, max_rounds: int = 1000)
     """
     d = cl.distinct_changes(changes)
     start = small_side(cl.stop_points(changes, t, name="cut"))
-    branches = (
+    branches = cut_lineage(
         d.where(F.col("txn_id").isNotNull())
         .groupBy("cluster", "txn_id", "shard_id")
         .agg(F.min(position()).alias("first"), F.max(position()).alias("last"))
-        .checkpoint(eager=True)
     )
     shards = d.select("shard_id").distinct()
     cuts = small_side(shards.join(start, "shard_id", "left"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounded import small_side
 from tidemark.functions.logpos import binlog_number
 from tidemark.operators import ddl, moves, replica, routing
+from tidemark.session import cut_lineage
 from tidemark.sources import publish
 from tidemark.sources.positions import dump_positions
 from tidemark.streaming import apply as sapply
@@ -73,7 +74,7 @@ def table_move(
     q = sapply.start_catchup_stream(change_stream, specs, f"{out_root}/deltas", f"{out_root}/checkpoint")
     q.awaitTermination()
     copies = sapply.caught_up_tables(spark, publish.read_current(spark, f"{out_root}/initial"), f"{out_root}/deltas")
-    copies = copies.checkpoint(eager=True)
+    copies = cut_lineage(copies)
     copied = copies.groupBy("job_id", "db_name", "table_name").agg(F.count(F.lit(1)).alias("rows_copied"))
 
     drained = replica.catchup_status(samples).select("shard_id", "channel_name", "caught_up")
@@ -81,7 +82,7 @@ def table_move(
         "job_id", F.coalesce(F.col("caught_up"), F.lit(False)).alias("channel_drained")
     )
 
-    cut = moves.cutover_check(changes, move_log).checkpoint(eager=True)
+    cut = cut_lineage(moves.cutover_check(changes, move_log))
     lock_rows = (
         moves.lock_holders(locks, move_log)
         .join(specs.select("job_id", "db_name", "table_name", F.col("shard_id")).distinct(), ["job_id", "shard_id"])
@@ -101,7 +102,7 @@ def table_move(
     ready_jobs = small_side(job_ready.where(F.col("all_ready") == 1).select("job_id"))
 
     fenced = ddl.finished_moves(move_log, "renamed").join(ready_jobs, "job_id", "left_semi")
-    routes = routing.route_update(relations, nodes, fenced).checkpoint(eager=True)
+    routes = cut_lineage(routing.route_update(relations, nodes, fenced))
     moved_routes = (
         routes.where("moved")
         .join(nodes.select("node_id", F.col("db_cluster_id").alias("cluster_id")), "node_id")

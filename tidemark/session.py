@@ -59,3 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut,
+    so later stages and retries after a lost executor read it back instead of
+    recomputing it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

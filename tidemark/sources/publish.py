@@ -1,17 +1,18 @@
 """Versioned Parquet tables: write a complete new version, then its manifest.
 
 Plain Parquet has no multi-file commit, and a job must not overwrite its own
-input. A table is a folder of version folders ``v000001``, ``v000002``, ... and
-a ``_manifests`` folder holding one small JSON record per finished version.
-Readers follow the newest manifest only, so a version that failed half-way is
-never seen and the previous contents stay readable until the new ones are
-complete. One writer per table is assumed.
+input. A table is a folder of version folders ``v000001-<id>``, ``v000002-<id>``,
+... and a ``_manifests`` folder holding one small JSON record per finished
+version. Readers follow the newest manifest only, so a version whose write
+failed half-way is never referenced, and the previous contents stay readable
+until the new ones are complete. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = Non
     spark = df.sparkSession
     head = current_manifest(spark, table_root)
     version = (head.version if head else 0) + 1
-    path = f"{table_root}/v{version:06d}"
+    path = f"{table_root}/v{version:06d}-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -96,7 +97,7 @@ def publish_set(tables: dict[str, DataFrame], root: str, note: str = "") -> int:
     version = (head.version if head else 0) + 1
     paths = {}
     for name, df in tables.items():
-        path = f"{root}/{name}/v{version:06d}"
+        path = f"{root}/{name}/v{version:06d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     record = (
