@@ -102,6 +102,11 @@ def restore_plan(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -
     return restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts)
 
 
+def restore_report(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -> DataFrame:
+    """Shards a restore to T cannot do cleanly, and why."""
+    return restore.restore_report(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
+
+
 def snapshot_position_check(spark: SparkSession, root: str) -> DataFrame:
     """Recorded snapshot positions checked against the log."""
     return audit.snapshot_position_check(_t(spark, root, "position_files"), _t(spark, root, "row_changes"))

@@ -104,10 +104,18 @@ def point_in_time_restore(snapshot_rows: DataFrame, changes: DataFrame, plan: Da
 
 
 def restore_report(plan: DataFrame) -> DataFrame:
-    """Plan rows of shards that cannot be restored cleanly: stale or missing
-    snapshot, unknown start position, or a gap in the segments to replay."""
-    return plan.where(
-        (F.col("status") != "ok") | F.col("start_file_idx").isNull() | F.coalesce(F.col("has_gap"), F.lit(False))
+    """Shards a restore to T cannot do cleanly, with the reason: no snapshot,
+    a stale one, no recorded start position, no segment closing after T (the
+    archive may end early), or a gap in the segments to replay."""
+    reason = (
+        F.when(F.col("status") == "none", "no snapshot before T")
+        .when(F.col("status") == "stale", "snapshot older than a day")
+        .when(F.col("start_file_idx").isNull() | F.col("start_pos").isNull(), "no recorded start position")
+        .when(F.col("last_segment").isNull(), "no segment closes after T")
+        .when(F.col("has_gap"), "missing segments in the replay range")
+    )
+    return plan.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "shard_id", "reason", "status", "snapshot_path", "age_s", "start_file_idx", "last_segment", "segment_count", "has_gap"
     )
 
 
