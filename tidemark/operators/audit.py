@@ -100,26 +100,34 @@ def clock_step_report(changes: DataFrame) -> DataFrame:
     return j.withColumn("step_s", seconds_between(F.col("log_ts"), F.col("prior_max_ts")).cast("long"))
 
 
-def _key_segment_prev(d: DataFrame, value: str) -> DataFrame:
-    """For each change, ``value`` of the key's previous change in log order (NULL if first)."""
-    w = Window.partitionBy(*ROW_KEY, "log_file_idx").orderBy("log_pos")
-    x = d.withColumn("prev_in_seg", F.lag(value).over(w))
-    segs = d.groupBy(*ROW_KEY, "log_file_idx").agg(F.max_by(value, "log_pos").alias("seg_last"))
-    segs = segs.withColumn("prev_seg", F.lag("seg_last").over(Window.partitionBy(*ROW_KEY).orderBy("log_file_idx")))
-    first = F.row_number().over(w) == 1
-    x = x.withColumn("first_in_seg", first)
-    x = x.join(segs.select(*ROW_KEY, "log_file_idx", "prev_seg"), [*ROW_KEY, "log_file_idx"], "left")
-    return x.withColumn("prev", F.when(F.col("first_in_seg"), F.col("prev_seg")).otherwise(F.col("prev_in_seg")))
-
-
 def absent_key_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Updates and deletes of a key that does not exist at that point of the log."""
+    """Updates and deletes of a key that does not exist at that point of the log.
+
+    A change's predecessor is found inside its (key, segment) group by window,
+    and for a group's first change from a per-(key, segment) summary of the
+    last operation. Only a key's very first change needs the base rows; the
+    lookup is salted so that every other change carries its segment number as
+    salt and never meets the hot key's other changes in one task.
+    """
     d = cl.distinct_changes(changes)
-    x = _key_segment_prev(d, "op").where(F.col("op").isin("U", "D"))
-    keys = base.select(*ROW_KEY).distinct().withColumn("in_base", F.lit(True))
-    x = x.join(keys, ROW_KEY, "left")
-    exists = F.when(F.col("prev").isNotNull(), F.col("prev").isin("I", "U")).otherwise(F.coalesce(F.col("in_base"), F.lit(False)))
-    return x.where(~exists).select("shard_id", "log_file_idx", "log_pos", "db_name", "table_name", "row_key", "op", "log_ts")
+    w = Window.partitionBy(*ROW_KEY, "log_file_idx").orderBy("log_pos")
+    x = d.withColumn("prev_in_seg", F.lag("op").over(w)).withColumn("seg_rank", F.row_number().over(w))
+    segs = d.groupBy(*ROW_KEY, "log_file_idx").agg(F.max_by("op", "log_pos").alias("seg_last"))
+    wk = Window.partitionBy(*ROW_KEY).orderBy("log_file_idx")
+    segs = segs.select(
+        *ROW_KEY, "log_file_idx", F.lag("seg_last").over(wk).alias("prev_seg"), (F.row_number().over(wk) == 1).alias("key_first")
+    )
+    j = x.join(segs, [*ROW_KEY, "log_file_idx"]).where(F.col("op").isin("U", "D"))
+    seg_first = F.col("seg_rank") == 1
+    j = j.select(
+        "*",
+        F.when(seg_first, F.col("prev_seg")).otherwise(F.col("prev_in_seg")).alias("prev"),
+        (seg_first & F.col("key_first")).alias("first_change"),
+    ).withColumn("salt", F.when(F.col("first_change"), F.lit(-1)).otherwise(F.col("log_file_idx")))
+    keys = base.select(*ROW_KEY).distinct().select(*ROW_KEY, F.lit(-1).alias("salt"), F.lit(True).alias("in_base"))
+    r = j.join(keys, [*ROW_KEY, "salt"], "left")
+    exists = F.when(F.col("first_change"), F.col("in_base").isNotNull()).otherwise(F.coalesce(F.col("prev").isin("I", "U"), F.lit(False)))
+    return r.where(~exists).select("shard_id", "log_file_idx", "log_pos", "db_name", "table_name", "row_key", "op", "log_ts")
 
 
 def row_version_history(base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -161,24 +161,34 @@ def cutover_check(changes: DataFrame, move_log: DataFrame) -> DataFrame:
     change at or before the first renamed time.
     """
     t = moved_tables(move_log, "renamed").where("three_parts")
-    jobs = t.select("job_id", F.col("src_shard_id").alias("shard_id"), "caught_up_at", "renamed_at").distinct()
+    jobs = small_side(t.select("job_id", F.col("src_shard_id").alias("shard_id"), "caught_up_at", "renamed_at").distinct())
     d = cl.distinct_changes(changes.join(jobs.select("shard_id").distinct(), "shard_id", "left_semi"))
     marks = (
-        d.join(small_side(jobs), "shard_id")
+        d.join(jobs, "shard_id")
         .groupBy("job_id")
         .agg(
             F.max(F.when(F.col("log_ts") <= F.col("caught_up_at"), position())).alias("applied"),
             F.max(F.when(F.col("log_ts") <= F.col("renamed_at"), position())).alias("fence"),
         )
     )
-    tables = t.select("job_id", F.col("src_shard_id").alias("shard_id"), "db_name", "table_name").distinct().join(marks, "job_id", "left")
+    tables = small_side(
+        t.select("job_id", F.col("src_shard_id").alias("shard_id"), "db_name", "table_name").distinct().join(marks, "job_id", "left")
+    )
     pos = position()
     after_applied = F.col("applied").isNull() | (pos > F.col("applied"))
     upto_fence = F.col("fence").isNotNull() & (pos <= F.col("fence"))
     past = F.col("fence").isNull() | (pos > F.col("fence"))
-    j = d.join(small_side(tables), ["shard_id", "db_name", "table_name"], "right")
-    g = j.groupBy("job_id", "db_name", "table_name").agg(
-        F.sum(F.when(F.col("log_pos").isNotNull() & after_applied & upto_fence, 1).otherwise(0)).cast("long").alias("pending"),
-        F.sum(F.when(F.col("log_pos").isNotNull() & past, 1).otherwise(0)).cast("long").alias("past_fence"),
+    counted = (
+        d.join(tables, ["shard_id", "db_name", "table_name"], "inner")
+        .groupBy("job_id", "db_name", "table_name")
+        .agg(
+            F.sum((after_applied & upto_fence).cast("long")).alias("pending"),
+            F.sum(past.cast("long")).alias("past_fence"),
+        )
+    )
+    g = tables.select("job_id", "db_name", "table_name").join(counted, ["job_id", "db_name", "table_name"], "left").select(
+        "job_id", "db_name", "table_name",
+        F.coalesce(F.col("pending"), F.lit(0)).cast("long").alias("pending"),
+        F.coalesce(F.col("past_fence"), F.lit(0)).cast("long").alias("past_fence"),
     )
     return g.select("job_id", "db_name", "table_name", "pending", "past_fence", ((F.col("pending") == 0) & (F.col("past_fence") == 0)).alias("ready"))
