@@ -95,3 +95,27 @@ def test_dump_positions_first_match_wins(spark):
     rows = {r.job_id: r for r in positions.dump_positions(fs).collect()}
     assert (rows[3].log_file, rows[3].log_pos, rows[3].gtid) == ("binlog.000012", 4096, "u:1-9")
     assert (rows[4].log_file, rows[4].log_pos, rows[4].gtid) == ("binlog.000001", None, None)
+
+
+def test_strict_restore_refuses_gaps_and_stale_snapshots(spark):
+    from tidemark.plans import restore
+
+    seg = "-rw-r--r--   3 u g 5 2026-03-01 00:00 /backup/binlog/c1/shard_{s}/D2026#03#01/_binlog_I1#2#3#4_P1_binlog.{n:06d}_D2026#03#01_T{h:02d}#00#00_.lz4"
+    snap = "-rw-r--r--   3 u g 5 2026-03-01 00:00 /backup/xtrabackup/c1/shard_{s}/_xtrabackup_coldfile_I1#2#3#4_P1_D2026#03#{d}_T02#00#00_.tgz"
+    items = [snap.format(s=1, d="01"), snap.format(s=2, d="01"), snap.format(s=3, d="01")]
+    items += [seg.format(s=1, n=n, h=h) for n, h in [(1, 6), (2, 12), (3, 18)]]
+    items += [seg.format(s=2, n=n, h=h) for n, h in [(1, 6), (3, 18)]]
+    items += [seg.format(s=3, n=n, h=h) for n, h in [(1, 6)]]
+    info = "/backup/xtrabackup/c1/shard_{s}/_xtrabackup_coldfile_I1#2#3#4_P1_D2026#03#01_T02#00#00_/xtrabackup_binlog_info"
+    fs = files(spark, [(info.format(s=s), "binlog.000001\t4\tu:1-3\n") for s in (1, 2, 3)])
+    plan = restore.restore_plan(listing.archive_catalog(lines(spark, items)), fs, "2026-03-01 13:00:00")
+    reasons = {r.shard_id: r.reason for r in restore.restore_report(plan).collect()}
+    assert reasons == {2: "missing segments in the replay range", 3: "no segment closes after T"}
+    import pytest
+
+    with pytest.raises(restore.RestoreRefused):
+        restore.check_plan(plan)
+    ok_plan = plan.where("shard_id != 2")
+    restore.check_plan(ok_plan, allow_partial=True)
+    stale = restore.restore_plan(listing.archive_catalog(lines(spark, items)), fs, "2026-03-02 03:00:00")
+    assert {r.reason for r in restore.restore_report(stale).collect()} == {"snapshot older than a day"}

@@ -26,12 +26,13 @@ def test_failed_publish_leaves_the_current_version(spark, tmp_path):
 
 def test_snapshot_write_refuses_an_existing_id(spark, tmp_path):
     rows = rows_df(spark, [row(1, 1, note="tab\tand\nnewline, ünïcode")])
-    manifest = spark.createDataFrame([("s1", 1)], "snapshot_id string, row_count bigint")
-    snapshots.snapshot_write(rows, manifest, str(tmp_path), "s1")
+    positions = spark.createDataFrame([(1, 3, 40, "u", 9)], "shard_id int, log_file_idx int, log_pos bigint, gtid_uuid string, gtid_seq bigint")
+    manifest = snapshots.snapshot_write(rows, positions, str(tmp_path), "s1", "2026-03-10 02:00:00").collect()
+    assert [(m.row_count, m.log_file_idx, m.gtid_seq) for m in manifest] == [(1, 3, 9)]
     back = snapshots.snapshot_read(spark, str(tmp_path), "s1").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in rows.collect()]
     with pytest.raises(FileExistsError):
-        snapshots.snapshot_write(rows, manifest, str(tmp_path), "s1")
+        snapshots.snapshot_write(rows, positions, str(tmp_path), "s1", "2026-03-10 02:00:00")
 
 
 def plan_text(df):

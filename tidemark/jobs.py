@@ -256,6 +256,7 @@ def commit_delay_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshot_copy(spark: SparkSession, root: str, snapshot_ts: str) -> tuple[DataFrame, DataFrame]:
+    """Every shard's rows at the snapshot time, and each shard's last included change."""
     base = _t(spark, root, "base_rows")
     changes = _t(spark, root, "row_changes")
     stops = small_side(cl.stop_points(changes, snapshot_ts))
@@ -263,23 +264,21 @@ def _snapshot_copy(spark: SparkSession, root: str, snapshot_ts: str) -> tuple[Da
     rows = cl.apply_changes(base, included)
     last = included.groupBy("shard_id").agg(
         F.max_by(F.struct("log_file_idx", "log_pos", "gtid_uuid", "gtid_seq"), position()).alias("l")
-    )
-    counts = rows.groupBy("cluster", "shard_id", "db_name", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    manifest = counts.join(last, "shard_id", "left").select(
-        "cluster", "shard_id", "db_name", "table_name",
-        F.lit(snapshot_ts).cast("timestamp_ntz").alias("snapshot_ts"), "row_count",
-        F.col("l.log_file_idx").alias("log_file_idx"), F.col("l.log_pos").alias("log_pos"),
-        F.col("l.gtid_uuid").alias("gtid_uuid"), F.col("l.gtid_seq").alias("gtid_seq"),
-    )
-    return rows, manifest
+    ).select("shard_id", "l.*")
+    return rows, last
+
+
+MANIFEST_COLUMNS = [
+    "snapshot_id", "cluster", "shard_id", "db_name", "table_name", "snapshot_ts", "row_count", "log_file_idx", "log_pos",
+    "gtid_uuid", "gtid_seq",
+]
 
 
 def snapshot_write(spark: SparkSession, root: str, snapshot_ts: str = SNAPSHOT_TS, snapshot_id: str = SNAPSHOT_ID, archive: str | None = None) -> DataFrame:
     """Archive every shard's tables as of the snapshot time; returns the manifest."""
-    rows, manifest = _snapshot_copy(spark, root, snapshot_ts)
-    manifest = manifest.select(F.lit(snapshot_id).alias("snapshot_id"), "*")
+    rows, last = _snapshot_copy(spark, root, snapshot_ts)
     archive = archive or work_dir(spark, "snapshots")
-    return snapshots.snapshot_write(rows, manifest, archive, snapshot_id)
+    return snapshots.snapshot_write(rows, last, archive, snapshot_id, snapshot_ts).select(*MANIFEST_COLUMNS)
 
 
 def snapshot_restore(spark: SparkSession, root: str, snapshot_ts: str = SNAPSHOT_TS, snapshot_id: str = SNAPSHOT_ID) -> DataFrame:
@@ -291,11 +290,19 @@ def snapshot_restore(spark: SparkSession, root: str, snapshot_ts: str = SNAPSHOT
     return publish.read_current(spark, target)
 
 
-def point_in_time_restore(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -> DataFrame:
-    """Every shard with a fresh snapshot, as it stood at T, published as one version."""
+def point_in_time_restore(
+    spark: SparkSession, root: str, restore_ts: str = RESTORE_TS, strict: bool = False, allow_partial: bool = False
+) -> DataFrame:
+    """Every shard with a fresh snapshot, as it stood at T, published as one version.
+
+    Shards that cannot be restored are left out and listed by
+    :func:`restore_report`; with ``strict`` the restore is refused instead.
+    """
     base = _t(spark, root, "base_rows")
     changes = _t(spark, root, "row_changes")
     plan = small_side(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
+    if strict:
+        restore.check_plan(plan, allow_partial)
     starts = plan.where(F.col("status") == "ok").select("shard_id", "start_file_idx", "start_pos").where(F.col("start_file_idx").isNotNull())
     snapshot_rows = restore.snapshot_state(base, changes, starts)
     rows = restore.point_in_time_restore(snapshot_rows, changes, plan, restore_ts)

@@ -69,12 +69,15 @@ def segment_select(requests: DataFrame, segments: DataFrame) -> DataFrame:
     return upto.select(*cols).unionByName(after.select(*cols))
 
 
-def snapshot_write(rows: DataFrame, manifest: DataFrame, root: str, snapshot_id: str) -> DataFrame:
-    """Archive ``rows`` under ``root/snapshot_id`` partitioned by cluster and shard.
-
-    The data is written first and the manifest last, so a snapshot without a
-    manifest is incomplete and is never chosen. Fails if the snapshot exists.
-    Returns the manifest as read back.
+def snapshot_write(rows: DataFrame, positions: DataFrame, root: str, snapshot_id: str, snapshot_ts: str) -> DataFrame:
+    """Archive ``rows`` under ``root/snapshot_id`` partitioned by cluster and shard,
+    then write and return its manifest.
+
+    The manifest has one row per cluster, shard and table with the row count of
+    the written copy, the snapshot time, each shard's last included log
+    position (``positions``: shard_id, log_file_idx, log_pos, gtid_uuid,
+    gtid_seq) and the rows' schema. It is written last, so a snapshot without
+    a manifest is incomplete and is never chosen. Fails if the snapshot exists.
     """
     spark = rows.sparkSession
     base = f"{root.rstrip('/')}/{snapshot_id}"
@@ -86,14 +89,33 @@ def snapshot_write(rows: DataFrame, manifest: DataFrame, root: str, snapshot_id:
     if exists:
         raise FileExistsError(f"snapshot {snapshot_id} already exists under {root}")
     rows.select(*ROW_COLUMNS).write.mode("errorifexists").partitionBy("cluster", "shard_id").parquet(f"{base}/data")
+    written = snapshot_data(spark, base)
+    counts = written.groupBy("cluster", "shard_id", "db_name", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    manifest = counts.join(positions, "shard_id", "left").select(
+        F.lit(snapshot_id).alias("snapshot_id"), "cluster", "shard_id", "db_name", "table_name",
+        F.lit(snapshot_ts).cast("timestamp_ntz").alias("snapshot_ts"), "row_count",
+        "log_file_idx", "log_pos", "gtid_uuid", "gtid_seq",
+        F.lit(written.schema.json()).alias("schema_json"),
+    )
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_manifest")
     return spark.read.parquet(f"{base}/_manifest")
 
 
-def snapshot_read(spark, root: str, snapshot_id: str, schema=None) -> DataFrame:
-    """Read an archived snapshot's rows back, with their stored schema."""
+def snapshot_data(spark, base: str) -> DataFrame:
     from tidemark.sources.tables import ROWS
 
+    return spark.read.schema(ROWS).option("basePath", f"{base}/data").parquet(f"{base}/data").select(*ROW_COLUMNS)
+
+
+def snapshot_read(spark, root: str, snapshot_id: str) -> DataFrame:
+    """Read an archived snapshot's rows back with the schema stored in its manifest."""
+    import json
+
+    from pyspark.sql import types as T
+
     base = f"{root.rstrip('/')}/{snapshot_id}"
-    spark.read.parquet(f"{base}/_manifest").limit(1).collect()
-    return spark.read.schema(schema or ROWS).option("basePath", f"{base}/data").parquet(f"{base}/data").select(*ROW_COLUMNS)
+    head = spark.read.parquet(f"{base}/_manifest").select("schema_json").limit(1).collect()
+    if not head:
+        raise FileNotFoundError(f"snapshot {snapshot_id} under {root} has no manifest")
+    schema = T.StructType.fromJson(json.loads(head[0].schema_json))
+    return spark.read.schema(schema).option("basePath", f"{base}/data").parquet(f"{base}/data").select(*ROW_COLUMNS)

@@ -119,6 +119,24 @@ def restore_report(plan: DataFrame) -> DataFrame:
     )
 
 
+class RestoreRefused(RuntimeError):
+    """A strict restore found shards it cannot restore cleanly."""
+
+
+def check_plan(plan: DataFrame, allow_partial: bool = False) -> None:
+    """Refuse a restore whose plan has problems: any shard without a fresh
+    snapshot and start position, or with missing segments in its replay range,
+    and -- unless ``allow_partial`` -- any shard with no segment closing after T,
+    since its archive may end before T. The plan has one row per shard, so only
+    the few problem rows reach the driver, to name them in the error."""
+    report = restore_report(plan)
+    if allow_partial:
+        report = report.where(F.col("reason") != "no segment closes after T")
+    problems = report.select("shard_id", "reason").limit(20).collect()
+    if problems:
+        raise RestoreRefused("; ".join(f"shard {r.shard_id}: {r.reason}" for r in problems))
+
+
 def snapshot_latest_restore(base: DataFrame, changes: DataFrame, plan: DataFrame) -> DataFrame:
     """Each shard as its latest fresh snapshot holds it, with no later log replayed."""
     ok = small_side(
