@@ -121,3 +121,31 @@ def test_ingest_quarantines_invalid_rows_with_a_reason(spark, tmp_path):
     assert [r.log_pos for r in scounts.stored_changes(spark, store).collect()] == [10]
     reasons = {r.log_pos: r.reason for r in spark.read.parquet(quarantine).collect()}
     assert reasons == {20: "bad op", 30: "bad db_name", 40: "null row_key"}
+
+
+def test_catchup_stream_restarts_to_the_batch_answer(spark, split_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.bounded import small_side
+    from tidemark.operators import moves
+
+    src = data_dir() / "sf0.01"
+    changes = read_table(spark, str(src), "row_changes")
+    base = read_table(spark, str(src), "base_rows")
+    specs = small_side(sapply.move_specs(moves.moved_tables(read_table(spark, str(src), "move_job_log"), "caught_up")))
+    initial = sapply.initial_copies(base, changes, specs)
+    out, ck = str(tmp_path / "deltas"), str(tmp_path / "ck")
+
+    def start(max_files):
+        return sapply.start_catchup_stream(stream_table(spark, str(split_root), "row_changes", max_files), specs, out, ck)
+
+    run_twice(start)
+    got = sapply.caught_up_tables(spark, initial, out)
+    listed = specs.select("job_id", "shard_id", "db_name", "table_name")
+    b = base.join(listed, ["shard_id", "db_name", "table_name"])
+    c = changes.join(listed, ["shard_id", "db_name", "table_name"])
+    want_rows = []
+    for job in [r.job_id for r in listed.select("job_id").distinct().collect()]:
+        applied = cl.apply_changes(b.where(F.col("job_id") == job).drop("job_id"), c.where(F.col("job_id") == job).drop("job_id"))
+        want_rows.extend((job, *r) for r in applied.collect())
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want_rows)

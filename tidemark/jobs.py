@@ -369,11 +369,18 @@ def ddl_remap_append(
 
 
 def ddl_reroute_append(spark: SparkSession, root: str) -> DataFrame:
-    """Routing entries for finished moves, all or nothing per move."""
-    entries, _rejected = ddl.ddl_reroute_entries(
-        _t(spark, root, "ddl_ops"), _t(spark, root, "move_job_log"), _t(spark, root, "compute_nodes")
-    )
-    return entries
+    """Routing entries for finished moves, all or nothing per move.
+
+    The DDL log with the entries appended is published as one version together
+    with the moves rejected for their cluster name or table list; returns the
+    appended entries.
+    """
+    log = _t(spark, root, "ddl_ops")
+    entries, rejected = ddl.ddl_reroute_entries(log, _t(spark, root, "move_job_log"), _t(spark, root, "compute_nodes"))
+    out = work_dir(spark, "ddl_reroute_append")
+    publish.publish_set({"ddl_log": log.unionByName(entries), "rejected_moves": rejected}, out, note="reroute entries")
+    appended = publish.read_set_member(spark, out, "ddl_log").join(entries.select("cluster", "id"), ["cluster", "id"], "left_semi")
+    return appended.select(*ddl.DDL_COLUMNS)
 
 
 def compute_restore(
