@@ -1,17 +1,19 @@
 """Broadcasting only what has been measured.
 
-Small lookup tables (one row per shard, per snapshot or per move) are
-persisted, counted, and broadcast only when the count is within a bound;
-otherwise the join stays a shuffle join and the table is released. Joining a
-per-shard table by shuffle would send each whole shard to one task -- and one
-shard may hold a third of the log -- so a measured broadcast is also the skew
-defence. A lost executor only drops cached blocks of the small table, which
-Spark recomputes from its lineage.
+Small lookup tables (one row per shard, per snapshot or per move) are counted
+first and broadcast only when the count is within a bound; otherwise the join
+stays a shuffle join. Joining a per-shard table by shuffle would send each
+whole shard to one task -- and one shard may hold a third of the log -- so a
+measured broadcast is also the skew defence.
+
+The table is not cached: caches outlive the job that made them and every later
+plan is matched against them. The count reads the few columns the small
+table needs (with its filters pushed to the scan), and the table is computed
+again when the broadcast is built.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ BROADCAST_ROWS = 200_000
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows; otherwise unchanged."""
-    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if pinned.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(pinned)
-    pinned.unpersist()
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
     return df

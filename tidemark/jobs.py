@@ -16,7 +16,7 @@ from tidemark.functions.bounded import small_side
 from tidemark.functions.logpos import CHANGE_COLUMNS, ROW_COLUMNS, position
 from tidemark.operators import audit, changelog as cl, ddl, load, moves, replica, routing, snapshots, transactions as tx
 from tidemark.plans import catalog as cat_plans, restore
-from tidemark.session import work_dir
+from tidemark.session import cut_lineage, work_dir
 from tidemark.sources import listing, positions, publish
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import apply as sapply, counts as scounts
@@ -300,7 +300,7 @@ def point_in_time_restore(
     """
     base = _t(spark, root, "base_rows")
     changes = _t(spark, root, "row_changes")
-    plan = small_side(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
+    plan = small_side(cut_lineage(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts)))
     if strict:
         restore.check_plan(plan, allow_partial)
     starts = plan.where(F.col("status") == "ok").select("shard_id", "start_file_idx", "start_pos").where(F.col("start_file_idx").isNotNull())
@@ -313,7 +313,7 @@ def point_in_time_restore(
 
 def snapshot_latest_restore(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -> DataFrame:
     """Each shard at its latest fresh snapshot before T, published as a new version."""
-    plan = small_side(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
+    plan = small_side(cut_lineage(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts)))
     rows = restore.snapshot_latest_restore(_t(spark, root, "base_rows"), _t(spark, root, "row_changes"), plan)
     target = work_dir(spark, "snapshot_latest_restore")
     publish.publish(rows, target, partition_by=["shard_id"], note=f"latest snapshots before {restore_ts}")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import small_side
 from tidemark.operators import changelog as cl
+from tidemark.session import cut_lineage
 
 TOP_K = 20
 
@@ -52,8 +53,7 @@ def approx_keys_touched(changes: DataFrame, rsd: float = 0.01, exact_below: int
     """
     group = ["shard_id", "db_name", "table_name", "day"]
     keyed = changes.select("shard_id", "db_name", "table_name", F.to_date("log_ts").alias("day"), "row_key")
-    est = keyed.groupBy(*group).agg(F.approx_count_distinct("row_key", rsd).alias("est"))
-    est = est.persist()
+    est = cut_lineage(keyed.groupBy(*group).agg(F.approx_count_distinct("row_key", rsd).alias("est")))
     small = small_side(est.where(F.col("est") < exact_below).select(*group))
     exact = keyed.join(small, group, "left_semi").groupBy(*group).agg(F.countDistinct("row_key").alias("exact"))
     out = est.join(exact, group, "left")

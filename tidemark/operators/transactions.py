@@ -99,7 +99,7 @@ def consistent_cut_positions(changes: DataFrame, t: str, max_rounds: int = 1000)
     shards = d.select("shard_id").distinct()
     # fresh column ids: the cut table and the branch table both descend from ``d``
     fresh = [F.col("shard_id").alias("shard_id"), F.col("cut").alias("cut")]
-    cuts = small_side(shards.join(start, "shard_id", "left").select(*fresh))
+    cuts = small_side(cut_lineage(shards.join(start, "shard_id", "left").select(*fresh)))
     for _ in range(max_rounds):
         b = branches.join(cuts, "shard_id")
         kept_any = F.col("cut").isNull() | (F.col("first") < F.col("cut"))
@@ -123,7 +123,7 @@ def consistent_cut_positions(changes: DataFrame, t: str, max_rounds: int = 1000)
             .otherwise(F.least("cut", "pull"))
             .alias("cut"),
         )
-        new_cuts = small_side(new_cuts.select(*fresh))
+        new_cuts = small_side(cut_lineage(new_cuts.select(*fresh)))
         if new_cuts.join(cuts.withColumnRenamed("cut", "old"), "shard_id").where(~F.col("cut").eqNullSafe(F.col("old"))).limit(1).count() == 0:
             break
         cuts = new_cuts
