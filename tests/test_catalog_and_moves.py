@@ -30,8 +30,8 @@ def test_ddl_merge_replaces_by_id_and_keeps_values(spark):
 
 def test_remap_entries_count_up_from_head_in_name_order(spark):
     head = spark.createDataFrame([("new", 3, "99")], "cluster string, head_id bigint, head_txn_id string")
-    dbs = spark.createDataFrame([("shop",), ("postgres",), ("Zeta",)], "datname string")
-    rows = sorted(ddl.ddl_remap_append(head, dbs, "1:17", "2026-03-31 06:00:00", "new").collect(), key=lambda r: r.id)
+    dbs = spark.createDataFrame([("new", "shop"), ("new", "postgres"), ("new", "Zeta")], "cluster string, datname string")
+    rows = sorted(ddl.ddl_remap_append(head, dbs, "1:17", "2026-03-31 06:00:00").collect(), key=lambda r: r.id)
     assert [(r.id, r.db_name, r.txn_id, r.optype) for r in rows] == [
         (13, "Zeta", "99", "remap_shardid"), (14, "postgres", "99", "remap_shardid"), (15, "shop", "99", "remap_shardid")]
 

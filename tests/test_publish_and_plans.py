@@ -43,12 +43,13 @@ def plan_text(df):
     "name",
     ["changelog_apply", "changelog_scan", "changelog_compact", "row_version_history", "absent_key_changes",
      "clock_step_report", "hot_keys_topk", "net_changes_between", "daily_state_checksums", "gtid_locate",
-     "snapshot_position_check", "change_volume_hourly", "split_txns_at_time"],
+     "snapshot_position_check", "change_volume_hourly", "split_txns_at_time", "ddl_remap_append", "compute_restore",
+     "consistent_cut_positions", "point_in_time_restore", "approx_keys_touched", "move_spec_validate"],
 )
 def test_plans_have_no_python_or_cartesian_steps(spark, name):
     df = getattr(jobs, name)(spark, str(data_dir() / "sf0.001"))
     text = plan_text(df)
-    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"]:
         assert bad not in text, f"{name}: {bad}"
 
 

@@ -362,7 +362,7 @@ def ddl_remap_append(
     """Shard-remap entries appended to a restored cluster's DDL log."""
     log = _ddl(spark, root, cluster)
     dbs = ddl.cluster_databases(_t(spark, root, "node_databases"), _t(spark, root, "compute_nodes"), cluster_id)
-    rows = ddl.ddl_remap_append(ddl.ddl_log_head(log), dbs, shard_map, when_logged, cluster)
+    rows = ddl.ddl_remap_append(ddl.ddl_log_head(log), dbs, shard_map, when_logged)
     out = work_dir(spark, "ddl_remap_append")
     publish.publish(log.unionByName(rows), out, note="remap entries")
     return rows

@@ -75,15 +75,15 @@ def ddl_merge_preview(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def ddl_remap_append(head: DataFrame, databases: DataFrame, shard_map: str, when_logged: str, cluster: str) -> DataFrame:
+def ddl_remap_append(head: DataFrame, databases: DataFrame, shard_map: str, when_logged: str) -> DataFrame:
     """One ``remap_shardid`` entry per database, ids from the head id + 10 in name order.
 
     ``head`` has one row per cluster (cluster, head_id, head_txn_id);
-    ``databases`` one row per database name of ``cluster``. Names are ordered by
-    their UTF-8 bytes.
+    ``databases`` one row per cluster and database name (cluster, datname).
+    Names are ordered by their UTF-8 bytes.
     """
     order = Window.partitionBy("cluster").orderBy(F.col("datname").cast("binary"))
-    numbered = databases.select("datname").distinct().withColumn("cluster", F.lit(cluster))
+    numbered = databases.select("cluster", "datname").distinct()
     numbered = numbered.withColumn("k", F.row_number().over(order) - 1)
     rows = numbered.join(head.select("cluster", "head_id", "head_txn_id"), "cluster", "inner")
     return rows.select(
@@ -102,14 +102,15 @@ def ddl_remap_append(head: DataFrame, databases: DataFrame, shard_map: str, when
         F.lit(REMAP_ENTRY["target_shard_id"]).cast("int").alias("target_shard_id"),
         F.lit(REMAP_ENTRY["initiator"]).cast("int").alias("initiator"),
         F.col("head_txn_id").alias("txn_id"),
-        F.lit(cluster).alias("cluster"),
+        "cluster",
     )
 
 
 def cluster_databases(node_databases: DataFrame, compute_nodes: DataFrame, cluster_id: int) -> DataFrame:
-    """Distinct non-template database names on a cluster's compute nodes."""
-    nodes = compute_nodes.where(F.col("db_cluster_id") == cluster_id).select("node_id")
-    return node_databases.where(~F.col("datistemplate")).join(nodes, "node_id", "left_semi").select("datname").distinct()
+    """Distinct non-template database names on a cluster's compute nodes, with
+    the cluster's name: (cluster, datname)."""
+    nodes = compute_nodes.where(F.col("db_cluster_id") == cluster_id).select("node_id", F.col("cluster_name").alias("cluster"))
+    return node_databases.where(~F.col("datistemplate")).join(nodes, "node_id").select("cluster", "datname").distinct()
 
 
 def finished_moves(move_log: DataFrame, status: str) -> DataFrame:

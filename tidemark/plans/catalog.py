@@ -29,7 +29,7 @@ def compute_restore(
     )
     head = ddl.ddl_log_head(merged)
     dbs = ddl.cluster_databases(node_databases, compute_nodes, target_cluster_id)
-    remap = ddl.ddl_remap_append(head, dbs, shard_map, when_logged, target_cluster)
+    remap = ddl.ddl_remap_append(head, dbs, shard_map, when_logged)
     return merged.unionByName(remap)
 
 
