@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 
 from tidemark.operators import ddl, moves, replica, routing
 from tidemark.sources.tables import COMPUTE_NODES, DDL_LOG, MOVE_JOB_LOG, RELATIONS, REPLICA_SAMPLES

@@ -81,3 +81,25 @@ def test_commit_export_fails_on_null_fields(spark, tmp_path):
     ok = spark.createDataFrame([("2", 5, "commit", ts("2026-03-15 12:00:00.5"), "c1")], COMMIT_LOG)
     lines = tx.commit_log_export(ok, str(tmp_path / "ok")).collect()
     assert [(r.cluster, r.line) for r in lines] == [("c1", "2;5;commit;2026-03-15 12:00:00.500000")]
+
+
+def test_consistent_cut_equals_brute_force_on_the_whole_log(spark):
+    import pyarrow.parquet as pq
+
+    from tests.conftest import data_dir
+
+    root = data_dir() / "sf0.01"
+    t = pq.read_table(root / "row_changes.parquet").to_pylist()
+    seen = set()
+    rows = []
+    for r in t:
+        k = (r["shard_id"], r["log_file_idx"], r["log_pos"])
+        if k in seen:
+            continue
+        seen.add(k)
+        rows.append((r["cluster"], r["shard_id"], None, None, r["log_file_idx"], r["log_pos"], None, None,
+                     None if r["txn_id"] is None else (r["cluster"], r["txn_id"]), r["log_ts"]))
+    cut = brute_force_cut(rows, "2026-03-15 12:23:00")
+    got = {r.shard_id: r.kept_changes for r in tx.consistent_cut_positions(
+        spark.read.parquet(str(root / "row_changes.parquet")), "2026-03-15 12:23:00").collect()}
+    assert got == cut

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import small_side
-from tidemark.functions.logpos import CHANGE_COLUMNS, ROW_COLUMNS, position
+from tidemark.functions.logpos import ROW_COLUMNS, position
 from tidemark.operators import audit, changelog as cl, ddl, load, moves, replica, routing, snapshots, transactions as tx
 from tidemark.plans import catalog as cat_plans, restore
 from tidemark.session import cut_lineage, work_dir
@@ -26,7 +26,7 @@ RESTORE_TS = "2026-03-15 14:02:38"
 #: Cut time used by the consistent (transaction-aware) jobs.
 CONSISTENT_TS = "2026-03-15 12:23:00"
 #: Request times of the snapshot as-of report.
-ASOF_TIMES = ["2026-03-15 14:02:38", "2026-03-16 01:59:59", "2026-03-16 02:00:00", "2026-03-20 14:00:00"]
+ASOF_TIMES = ("2026-03-15 14:02:38", "2026-03-16 01:59:59", "2026-03-16 02:00:00", "2026-03-20 14:00:00")
 #: Snapshot time and id of the snapshot writer.
 SNAPSHOT_TS = "2026-03-10 02:00:00"
 SNAPSHOT_ID = "snap_20260310"
@@ -51,7 +51,7 @@ def archive_catalog(spark: SparkSession, root: str) -> DataFrame:
     return _catalog(spark, root)
 
 
-def snapshot_asof(spark: SparkSession, root: str, times: list[str] = ASOF_TIMES) -> DataFrame:
+def snapshot_asof(spark: SparkSession, root: str, times: tuple[str, ...] = ASOF_TIMES) -> DataFrame:
     """For every shard with a snapshot and each request time, the snapshot a restore would use."""
     snaps = listing.data_snapshots(_catalog(spark, root))
     requests = snaps.select("shard_id").distinct().withColumn("restore_ts", F.explode(F.array(*[F.lit(t).cast("timestamp_ntz") for t in times])))

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import small_side
-from tidemark.functions.logpos import CHANGE_COLUMNS, IMAGE, ROW_COLUMNS, ROW_KEY, position
+from tidemark.functions.logpos import IMAGE, ROW_COLUMNS, ROW_KEY, position
 from tidemark.operators import changelog as cl
 from tidemark.operators.snapshots import MAX_AGE_S, seconds_between
-from tidemark.sources.listing import data_snapshots, log_segments, name_time
+from tidemark.sources.listing import data_snapshots, log_segments
 from tidemark.sources.positions import binlog_info, entry_upper, entry_uuid, entry_valid
 
 SEGMENT = ["shard_id", "log_file_idx"]

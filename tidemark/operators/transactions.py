@@ -8,11 +8,11 @@ small, so grouping by ``(cluster, txn_id)`` spreads evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import small_side
-from tidemark.functions.logpos import POSITION, position
+from tidemark.functions.logpos import position
 from tidemark.operators import changelog as cl
 from tidemark.session import cut_lineage
 
