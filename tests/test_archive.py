@@ -118,3 +118,17 @@ def test_strict_restore_refuses_gaps_and_stale_snapshots(spark):
     restore.check_plan(ok_plan, allow_partial=True)
     stale = restore.restore_plan(listing.archive_catalog(lines(spark, items)), fs, "2026-03-02 03:00:00")
     assert {r.reason for r in restore.restore_report(stale).collect()} == {"snapshot older than a day"}
+
+
+def test_restore_report_flags_a_broken_gtid_sequence(spark):
+    from tidemark.plans import restore
+
+    plan = spark.createDataFrame(
+        [(1, "/s1.tgz", ts("2026-03-01 02:00:00"), 3600, "ok", 1, 4, 3, 3, False),
+         (2, "/s2.tgz", ts("2026-03-01 02:00:00"), 3600, "ok", 1, 4, 3, 3, False)],
+        "shard_id int, snapshot_path string, snapshot_ts timestamp_ntz, age_s bigint, status string, start_file_idx int, "
+        "start_pos bigint, last_segment int, segment_count bigint, has_gap boolean",
+    )
+    resume = spark.createDataFrame([("/s1.tgz", 10, 11), ("/s2.tgz", 10, 13)], "snapshot_path string, applied_seq bigint, resume_seq bigint")
+    rows = {r.shard_id: r.reason for r in restore.restore_report(plan, resume).collect()}
+    assert rows == {2: "GTID sequence does not continue after the snapshot"}

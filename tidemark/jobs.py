@@ -102,9 +102,18 @@ def restore_plan(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -
     return restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts)
 
 
+def _chosen_resume_points(spark: SparkSession, root: str, plan: DataFrame) -> DataFrame:
+    """Resume points of the snapshots a restore plan chose."""
+    chosen = small_side(plan.select(F.regexp_replace("snapshot_path", r"\\.tgz$", "/xtrabackup_binlog_info").alias("path")))
+    files = _t(spark, root, "position_files").join(chosen, "path", "left_semi")
+    return audit.resume_points(files, _t(spark, root, "row_changes"))
+
+
 def restore_report(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -> DataFrame:
-    """Shards a restore to T cannot do cleanly, and why."""
-    return restore.restore_report(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
+    """Shards a restore to T cannot do cleanly, and why; the chosen snapshots'
+    GTID continuity is checked against the log."""
+    plan = cut_lineage(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
+    return restore.restore_report(plan, _chosen_resume_points(spark, root, plan))
 
 
 def snapshot_position_check(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +311,7 @@ def point_in_time_restore(
     changes = _t(spark, root, "row_changes")
     plan = small_side(cut_lineage(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts)))
     if strict:
-        restore.check_plan(plan, allow_partial)
+        restore.check_plan(plan, allow_partial, _chosen_resume_points(spark, root, plan))
     starts = plan.where(F.col("status") == "ok").select("shard_id", "start_file_idx", "start_pos").where(F.col("start_file_idx").isNotNull())
     snapshot_rows = restore.snapshot_state(base, changes, starts)
     rows = restore.point_in_time_restore(snapshot_rows, changes, plan, restore_ts)

@@ -379,19 +379,21 @@ def snapshot_position_check(info_files: DataFrame, changes: DataFrame) -> DataFr
     return out.select("path", "shard_id", "file_idx", "pos", "info_uuid", "info_seq", expected.alias("expected_seq"), ok.alias("ok"))
 
 
-def gtid_locate(info_files: DataFrame, changes: DataFrame) -> DataFrame:
+def resume_points(info_files: DataFrame, changes: DataFrame) -> DataFrame:
     """Where replay resumes after each snapshot: the shard's first change in log
     order of its uuid with a GTID number above the snapshot's applied one.
 
-    The first segment holding such a change is found from per-segment maxima;
-    only that segment's changes are then searched.
+    Columns: path, snapshot_path, shard_id, gtid_uuid, applied_seq,
+    resume_file_idx, resume_pos, resume_seq. Files whose GTID set is malformed
+    give no row. The first segment holding such a change is found from
+    per-segment maxima; only that segment's changes are then searched.
     """
     info = binlog_info(info_files)
     all_valid = F.forall(F.col("entries"), lambda e: entry_valid(e))
     info = info.where(all_valid).join(shard_uuids(changes), "shard_id", "left")
     mine = F.filter(F.col("entries"), lambda e: entry_uuid(e) == F.col("gtid_uuid"))
     applied = F.coalesce(F.array_max(F.transform(mine, lambda e: entry_upper(e))), F.lit(0)).cast("long")
-    req = small_side(info.select("path", "shard_id", "gtid_uuid", applied.alias("applied_seq")))
+    req = small_side(info.select("path", "snapshot_path", "shard_id", "gtid_uuid", applied.alias("applied_seq")))
     seg = changes.groupBy("shard_id", "gtid_uuid", "log_file_idx").agg(F.max("gtid_seq").alias("seg_max"))
     first_seg = (
         seg.join(req, ["shard_id", "gtid_uuid"])
@@ -399,17 +401,24 @@ def gtid_locate(info_files: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.min("log_file_idx").alias("log_file_idx"))
     )
-    req2 = small_side(req.join(first_seg, "path"))
+    req2 = small_side(req.select("path", "shard_id", "gtid_uuid", "applied_seq").join(first_seg, "path"))
     hit = (
         changes.join(req2, ["shard_id", "gtid_uuid", "log_file_idx"])
         .where(F.col("gtid_seq") > F.col("applied_seq"))
         .groupBy("path")
-        .agg(F.min(position()).alias("r"))
+        .agg(F.min_by(F.struct(position().alias("r"), F.col("gtid_seq")), position()).alias("h"))
     )
     out = req.join(hit, "path", "left")
     return out.select(
-        "path", "shard_id", "gtid_uuid", "applied_seq",
-        F.col("r.f").alias("resume_file_idx"), F.col("r.p").alias("resume_pos"),
+        "path", "snapshot_path", "shard_id", "gtid_uuid", "applied_seq",
+        F.col("h.r.f").alias("resume_file_idx"), F.col("h.r.p").alias("resume_pos"), F.col("h.gtid_seq").alias("resume_seq"),
+    )
+
+
+def gtid_locate(info_files: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where replay resumes after each snapshot (see :func:`resume_points`)."""
+    return resume_points(info_files, changes).select(
+        "path", "shard_id", "gtid_uuid", "applied_seq", "resume_file_idx", "resume_pos"
     )
 
 

@@ -103,16 +103,27 @@ def point_in_time_restore(snapshot_rows: DataFrame, changes: DataFrame, plan: Da
     return cl.apply_changes(rows, replay)
 
 
-def restore_report(plan: DataFrame) -> DataFrame:
+def restore_report(plan: DataFrame, resume: DataFrame | None = None) -> DataFrame:
     """Shards a restore to T cannot do cleanly, with the reason: no snapshot,
     a stale one, no recorded start position, no segment closing after T (the
-    archive may end early), or a gap in the segments to replay."""
+    archive may end early), a gap in the segments to replay, or -- given the
+    snapshots' resume points (:func:`tidemark.operators.audit.resume_points`)
+    -- a first transaction after the snapshot that is not the successor of its
+    recorded GTID, meaning transactions are missing from the log."""
+    if resume is not None:
+        plan = plan.join(
+            resume.select("snapshot_path", "applied_seq", "resume_seq"), "snapshot_path", "left"
+        )
+        broken = F.col("resume_seq").isNotNull() & (F.col("resume_seq") != F.col("applied_seq") + 1)
+    else:
+        broken = F.lit(False)
     reason = (
         F.when(F.col("status") == "none", "no snapshot before T")
         .when(F.col("status") == "stale", "snapshot older than a day")
         .when(F.col("start_file_idx").isNull() | F.col("start_pos").isNull(), "no recorded start position")
         .when(F.col("last_segment").isNull(), "no segment closes after T")
         .when(F.col("has_gap"), "missing segments in the replay range")
+        .when(broken, "GTID sequence does not continue after the snapshot")
     )
     return plan.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "shard_id", "reason", "status", "snapshot_path", "age_s", "start_file_idx", "last_segment", "segment_count", "has_gap"
@@ -123,13 +134,13 @@ class RestoreRefused(RuntimeError):
     """A strict restore found shards it cannot restore cleanly."""
 
 
-def check_plan(plan: DataFrame, allow_partial: bool = False) -> None:
+def check_plan(plan: DataFrame, allow_partial: bool = False, resume: DataFrame | None = None) -> None:
     """Refuse a restore whose plan has problems: any shard without a fresh
     snapshot and start position, or with missing segments in its replay range,
     and -- unless ``allow_partial`` -- any shard with no segment closing after T,
     since its archive may end before T. The plan has one row per shard, so only
     the few problem rows reach the driver, to name them in the error."""
-    report = restore_report(plan)
+    report = restore_report(plan, resume)
     if allow_partial:
         report = report.where(F.col("reason") != "no segment closes after T")
     problems = report.select("shard_id", "reason").limit(20).collect()
