@@ -15,7 +15,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
     AQE re-plans joins and coalesces shuffle partitions at run time, skew-join
     handling splits hot partitions, and times are zone-less (UTC session zone).
-    The web UI stays off.
+    Streaming state (the positions a deduplicating stream has seen) lives in
+    RocksDB, which keeps it on local disk and checkpoints it incrementally, so
+    it may outgrow executor memory. The web UI stays off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +30,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
