@@ -40,10 +40,12 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 def by_segment(changes: DataFrame) -> DataFrame:
     """Distinct changes, hash-partitioned by segment.
 
-    Deduplication, per-segment windows and per-segment totals that follow all
-    reuse this one shuffle.
+    Copies are collapsed first, with a map-side combine, so even a huge group
+    of copies of one change is reduced in every task before any shuffle; the
+    per-segment windows and totals that follow all reuse the segment
+    partitioning.
     """
-    return changes.repartition(*SEGMENT).dropDuplicates(POSITION)
+    return distinct_changes(changes).repartition(*SEGMENT)
 
 
 def stop_points(changes: DataFrame, t: str | Column, name: str = "stop") -> DataFrame:
