@@ -149,3 +149,18 @@ def test_catchup_stream_restarts_to_the_batch_answer(spark, split_root, tmp_path
         applied = cl.apply_changes(b.where(F.col("job_id") == job).drop("job_id"), c.where(F.col("job_id") == job).drop("job_id"))
         want_rows.extend((job, *r) for r in applied.collect())
     assert sorted(tuple(r) for r in got.collect()) == sorted(want_rows)
+
+
+def test_compaction_keeps_the_answer_and_delete_markers(spark, split_root, tmp_path):
+    src = data_dir() / "sf0.01"
+    out, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    q = sapply.start_replica_table_stream(stream_table(spark, str(split_root), "row_changes", 2), out, ck)
+    q.awaitTermination()
+    assert sapply.compact_standby(spark, out) is not None
+    q = sapply.start_replica_table_stream(stream_table(spark, str(split_root), "row_changes"), out, ck)
+    q.awaitTermination()
+    base = read_table(spark, str(src), "base_rows")
+    want = cl.apply_changes(base, read_table(spark, str(src), "row_changes"))
+    assert rows_of(sapply.standby_table(spark, base, out)) == rows_of(want)
+    sapply.compact_standby(spark, out)
+    assert rows_of(sapply.standby_table(spark, base, out)) == rows_of(want)

@@ -41,6 +41,11 @@ def start_replica_table_stream(changes: DataFrame, out_root: str, checkpoint: st
     return writer.start()
 
 
+def compact_standby(spark: SparkSession, out_root: str) -> int | None:
+    """Fold the standby stream's committed deltas into one per-key table."""
+    return dl.compact(spark, out_root, _delta_schema(spark, []), ROW_KEY, VALUE_COLS)
+
+
 def standby_table(spark: SparkSession, base: DataFrame, out_root: str) -> DataFrame:
     """The standby copy: ``base`` with every committed delta folded in."""
     deltas = dl.read_deltas(spark, out_root, _delta_schema(spark, []))
@@ -108,6 +113,11 @@ def start_catchup_stream(changes: DataFrame, specs: DataFrame, out_root: str, ch
     return writer.start()
 
 
+def compact_catchup(spark: SparkSession, out_root: str) -> int | None:
+    """Fold the catch-up stream's committed deltas into one per-job, per-key table."""
+    return dl.compact(spark, out_root, _delta_schema(spark, ["job_id"]), ["job_id", *ROW_KEY], VALUE_COLS)
+
+
 def caught_up_tables(spark: SparkSession, initial: DataFrame, out_root: str) -> DataFrame:
     """Each job's copy: its initial copy with every committed delta folded in."""
     deltas = dl.read_deltas(spark, out_root, _delta_schema(spark, ["job_id"]))

@@ -11,6 +11,11 @@ committed deltas folded in by position, so:
   markers stay in the deltas, so an old change cannot revive a deleted key;
 * nothing is ever overwritten or removed, and each commit record is a new
   version of the table.
+
+Compaction folds every committed delta into one table with one row per key --
+delete markers and positions kept, so a late older change still loses -- and
+records the last batch it covers. Reads then take the newest compaction plus
+the deltas of later batches only.
 """
 
 from __future__ import annotations
@@ -39,13 +44,26 @@ def write_delta(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def committed(spark: SparkSession, root: str) -> list[str]:
-    """Paths of all committed deltas, in batch order."""
+def _records(spark: SparkSession, folder: str) -> list:
     try:
-        rows = spark.read.schema(COMMIT).option("recursiveFileLookup", "true").json(f"{root}/_commits").orderBy("batch_id", "path").collect()
+        return spark.read.schema(COMMIT).option("recursiveFileLookup", "true").json(folder).orderBy("batch_id", "path").collect()
     except AnalysisException:
         return []
-    return [r.path for r in rows]
+
+
+def latest_compaction(spark: SparkSession, root: str):
+    """The newest compaction record (batch_id = last batch folded in), or None."""
+    rows = _records(spark, f"{root}/_compactions")
+    return rows[-1] if rows else None
+
+
+def committed(spark: SparkSession, root: str) -> list[str]:
+    """Paths to read for the current table: the newest compaction, if any, and
+    the committed deltas of later batches, in batch order."""
+    head = latest_compaction(spark, root)
+    after = head.batch_id if head else -1
+    paths = [r.path for r in _records(spark, f"{root}/_commits") if r.batch_id > after]
+    return ([head.path] if head else []) + paths
 
 
 def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -56,6 +74,29 @@ def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(*paths)
 
 
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], value_cols: list[str]) -> int | None:
+    """Fold every committed delta into one per-key table and record it; returns
+    the last batch covered (None when there is nothing to fold).
+
+    The stream may keep running: deltas committed while this runs belong to
+    later batches and are read after the compaction.
+    """
+    commits = _records(spark, f"{root}/_commits")
+    if not commits:
+        return None
+    upto = commits[-1].batch_id
+    head = latest_compaction(spark, root)
+    paths = ([head.path] if head else []) + [r.path for r in commits if r.batch_id <= upto and (head is None or r.batch_id > head.batch_id)]
+    folded = fold_last(spark.read.schema(schema).parquet(*paths), keys, value_cols)
+    path = f"{root}/compacted/b{upto:012d}-{uuid.uuid4().hex}"
+    folded.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path).count()
+    spark.createDataFrame([(int(upto), path, rows)], COMMIT).coalesce(1).write.mode("errorifexists").json(
+        f"{root}/_compactions/{path.rsplit('/', 1)[-1]}"
+    )
+    return upto
+
+
 def fold_last(deltas: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """Per key, the delta row with the greatest ``last_pos``."""
     agg = deltas.groupBy(*keys).agg(
