@@ -68,6 +68,7 @@ def test_change_counts_stream_counts_each_change_once(spark, split_root, tmp_pat
         return scounts.start_change_counts(stream_table(spark, str(split_root), "row_changes", max_files), out, ck)
 
     run_twice(start)
+    scounts.compact_change_counts(spark, out)
     got = scounts.change_counts(spark, out)
     d = cl.distinct_changes(read_table(spark, str(src), "row_changes"))
     from pyspark.sql import functions as F
@@ -83,7 +84,11 @@ def test_catchup_status_stream_equals_batch(spark, split_root, tmp_path):
     def start(max_files):
         return scounts.start_catchup_status(stream_table(spark, str(split_root), "replica_samples", max_files), out, ck)
 
-    run_twice(start, first_files=1)
+    q = start(1)
+    q.awaitTermination()
+    scounts.compact_catchup_status(spark, out)
+    q = start(None)
+    q.awaitTermination()
     got = scounts.catchup_status(spark, out)
     want = replica.catchup_status(read_table(spark, str(src), "replica_samples"))
     assert rows_of(got) == rows_of(want)

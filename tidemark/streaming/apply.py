@@ -43,7 +43,7 @@ def start_replica_table_stream(changes: DataFrame, out_root: str, checkpoint: st
 
 def compact_standby(spark: SparkSession, out_root: str) -> int | None:
     """Fold the standby stream's committed deltas into one per-key table."""
-    return dl.compact(spark, out_root, _delta_schema(spark, []), ROW_KEY, VALUE_COLS)
+    return dl.compact(spark, out_root, _delta_schema(spark, []), lambda d: dl.fold_last(d, ROW_KEY, VALUE_COLS))
 
 
 def standby_table(spark: SparkSession, base: DataFrame, out_root: str) -> DataFrame:
@@ -115,7 +115,8 @@ def start_catchup_stream(changes: DataFrame, specs: DataFrame, out_root: str, ch
 
 def compact_catchup(spark: SparkSession, out_root: str) -> int | None:
     """Fold the catch-up stream's committed deltas into one per-job, per-key table."""
-    return dl.compact(spark, out_root, _delta_schema(spark, ["job_id"]), ["job_id", *ROW_KEY], VALUE_COLS)
+    keys = ["job_id", *ROW_KEY]
+    return dl.compact(spark, out_root, _delta_schema(spark, ["job_id"]), lambda d: dl.fold_last(d, keys, VALUE_COLS))
 
 
 def caught_up_tables(spark: SparkSession, initial: DataFrame, out_root: str) -> DataFrame:

@@ -38,19 +38,35 @@ def start_change_counts(changes: DataFrame, out_root: str, checkpoint: str, avai
     return _start(counts, out_root, checkpoint, available_now)
 
 
-def latest_rows(spark: SparkSession, out_root: str, keys: list[str], schema) -> DataFrame:
-    """The newest committed row per key (later batches replace earlier ones)."""
-    d = dl.read_deltas(spark, out_root, schema)
+def _newest(d: DataFrame, keys: list[str], schema) -> DataFrame:
     value = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
-    g = d.groupBy(*keys).agg(F.max_by(F.struct(*value), "batch_id").alias("v"))
+    g = d.groupBy(*keys).agg(F.max_by(F.struct(*value, "batch_id"), "batch_id").alias("v"))
     return g.select(*keys, "v.*")
 
 
+def latest_rows(spark: SparkSession, out_root: str, keys: list[str], schema) -> DataFrame:
+    """The newest committed row per key (later batches replace earlier ones)."""
+    return _newest(dl.read_deltas(spark, out_root, schema), keys, schema).drop("batch_id")
+
+
+def compact_latest(spark: SparkSession, out_root: str, keys: list[str], schema) -> int | None:
+    """Fold a counting stream's committed update rows into the newest row per key."""
+    return dl.compact(spark, out_root, schema, lambda d: _newest(d, keys, schema).select(*schema.fieldNames()))
+
+
+COUNTS_SCHEMA = "cluster string, db_name string, table_name string, op string, changes bigint, last_log_ts timestamp_ntz, batch_id bigint"
+STATUS_SCHEMA = (
+    "shard_id int, channel_name string, caught_up boolean, first_caught_up_ts timestamp_ntz, samples bigint, "
+    "last_sample_ts timestamp_ntz, batch_id bigint"
+)
+
+
 def change_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = spark.createDataFrame(
-        [], "cluster string, db_name string, table_name string, op string, changes bigint, last_log_ts timestamp_ntz, batch_id bigint"
-    ).schema
-    return latest_rows(spark, out_root, COUNT_KEYS, schema)
+    return latest_rows(spark, out_root, COUNT_KEYS, spark.createDataFrame([], COUNTS_SCHEMA).schema)
+
+
+def compact_change_counts(spark: SparkSession, out_root: str) -> int | None:
+    return compact_latest(spark, out_root, COUNT_KEYS, spark.createDataFrame([], COUNTS_SCHEMA).schema)
 
 
 def start_catchup_status(samples: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -66,12 +82,11 @@ def start_catchup_status(samples: DataFrame, out_root: str, checkpoint: str, ava
 
 
 def catchup_status(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = spark.createDataFrame(
-        [],
-        "shard_id int, channel_name string, caught_up boolean, first_caught_up_ts timestamp_ntz, samples bigint, "
-        "last_sample_ts timestamp_ntz, batch_id bigint",
-    ).schema
-    return latest_rows(spark, out_root, CHANNEL, schema)
+    return latest_rows(spark, out_root, CHANNEL, spark.createDataFrame([], STATUS_SCHEMA).schema)
+
+
+def compact_catchup_status(spark: SparkSession, out_root: str) -> int | None:
+    return compact_latest(spark, out_root, CHANNEL, spark.createDataFrame([], STATUS_SCHEMA).schema)
 
 
 #: Columns a stored change must have.

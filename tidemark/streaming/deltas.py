@@ -74,9 +74,10 @@ def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(*paths)
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], value_cols: list[str]) -> int | None:
-    """Fold every committed delta into one per-key table and record it; returns
-    the last batch covered (None when there is nothing to fold).
+def compact(spark: SparkSession, root: str, schema: T.StructType, fold) -> int | None:
+    """Fold every committed delta into one per-key table with ``fold`` (a
+    function of the delta rows) and record it; returns the last batch covered
+    (None when there is nothing to fold).
 
     The stream may keep running: deltas committed while this runs belong to
     later batches and are read after the compaction.
@@ -87,7 +88,7 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str
     upto = commits[-1].batch_id
     head = latest_compaction(spark, root)
     paths = ([head.path] if head else []) + [r.path for r in commits if r.batch_id <= upto and (head is None or r.batch_id > head.batch_id)]
-    folded = fold_last(spark.read.schema(schema).parquet(*paths), keys, value_cols)
+    folded = fold(spark.read.schema(schema).parquet(*paths))
     path = f"{root}/compacted/b{upto:012d}-{uuid.uuid4().hex}"
     folded.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
