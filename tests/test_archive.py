@@ -132,3 +132,16 @@ def test_restore_report_flags_a_broken_gtid_sequence(spark):
     resume = spark.createDataFrame([("/s1.tgz", 10, 11), ("/s2.tgz", 10, 13)], "snapshot_path string, applied_seq bigint, resume_seq bigint")
     rows = {r.shard_id: r.reason for r in restore.restore_report(plan, resume).collect()}
     assert rows == {2: "GTID sequence does not continue after the snapshot"}
+
+
+def test_archive_usage_counts_each_file_line_once(spark):
+    ls = lines(spark, [
+        "Found 2 items",
+        "-rw-r--r--   3 u g       100 2026-03-01 02:10 /backup/xtrabackup/c1/shard_1/a.tgz",
+        "-rw-r--r--   3 u g       100 2026-03-01 02:10 /backup/xtrabackup/c1/shard_1/a.tgz",
+        "-rw-r--r--   3 u g        50 2026-03-01 06:00 /backup/binlog/c1/shard_1/D2026#03#01/binlog.index\r",
+        "-rw-r--r--   3 u g         7 2026-03-02 00:00 /tmp/stray.txt",
+        "drwxr-xr-x   - u g         0 2026-03-01 00:00 /backup/binlog/c1/shard_1",
+    ])
+    out = {(r.cluster, r.kind, str(r.upload_date)): (r.files, r.bytes) for r in listing.archive_usage_daily(ls).collect()}
+    assert out == {("c1", "data", "2026-03-01"): (1, 100), ("c1", "log", "2026-03-01"): (1, 50), (None, "other", "2026-03-02"): (1, 7)}
