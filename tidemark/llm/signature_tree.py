@@ -20,11 +20,12 @@ import numpy as np
 SIMILARITY = 80
 LEAF = 16
 FANOUT = 8
+SEEN = 256
 
 
-def signature(members: np.ndarray) -> bytes:
-    """A bitmap of about one bit per member, at least 64 bits; its width is a power of two."""
-    width = 1 << max(6, int(len(members) - 1).bit_length())
+def signature(members: np.ndarray, per_member: int) -> bytes:
+    """A bitmap of at least ``per_member`` bits per member and 64 in all; its width is a power of two."""
+    width = 1 << max(6, (per_member * len(members) - 1).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[(members >> np.uint64(20)) & np.uint64(width - 1)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
@@ -97,6 +98,19 @@ def build(entries: list[Entry]) -> Node:
     return level[0]
 
 
+def most_central(entries: list[Entry]) -> Entry:
+    """The entry whose bitmap agrees best with the majority's, among the first ``SEEN`` by name.
+
+    In a group of edited copies that is the original or close to it.
+    """
+    entries = sorted(entries)[:SEEN]
+    width = min(e.width for e in entries)
+    raw = b"".join(_folded(e.bits, e.width, width).to_bytes(width // 8, "little") for e in entries)
+    bits = np.unpackbits(np.frombuffer(raw, np.uint8).reshape(len(entries), -1), axis=1)
+    agreed = (bits == (bits.mean(axis=0) > 0.5)).sum(axis=1)
+    return entries[int(agreed.argmax())]
+
+
 def _nodes_may_match(a: Node, b: Node) -> bool:
     if a.group is not None and a.group == b.group:
         return False

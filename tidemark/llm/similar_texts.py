@@ -7,9 +7,10 @@ members. The order puts widespread shingles last: a passage that many otherwise
 different texts share then joins no trees. The trees name the pairs that may be
 similar; their full sets decide.
 
-That runs twice. First each tree compares its sets with one of them only, which
-links most copies at little cost. Then trees whose sets are all linked are left
-out, and in the others only sets of different groups are compared. So a group of
+That runs twice. First each tree compares its sets with the most central of them
+only, which links most copies at little cost (trees too large for one task do so in
+blocks, and again in others). Then trees whose sets are all linked are left out, and in the
+others only sets of different groups are compared. So a group of
 n near copies costs about n comparisons, not all pairs, and no link is lost
 that would join two groups.
 """
@@ -17,6 +18,7 @@ that would join two groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import small_side
 from tidemark.llm.components import connected_components
-from tidemark.llm.signature_tree import SIMILARITY, build, entry, signature, similar_candidates
-from tidemark.llm.words import mix, window_hashes, word_hashes
+from tidemark.llm.signature_tree import SIMILARITY, build, entry, most_central, signature, similar_candidates
+from tidemark.llm.words import distinct, mix, window_hashes, word_hashes
 from tidemark.session import cut_lineage
 
 SHINGLE = 5
@@ -34,12 +36,19 @@ SHINGLE = 5
 ORDERED = 100_000
 #: A tree with more sets is dealt out in blocks of this size, one task for each pair of blocks.
 BLOCK = 2_000
+#: Most further rounds in which large trees compare with a central set, before all groups left are compared.
+STARS = 3
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct five-word shingles of each text as sorted hashes; a shorter text is one shingle."""
     for words in word_hashes(texts, True):
-        yield np.unique(window_hashes(words, min(SHINGLE, max(1, len(words)))))
+        yield distinct(window_hashes(words, min(SHINGLE, max(1, len(words)))))
+
+
+def set_key(members: np.ndarray) -> int | None:
+    """A 64-bit name of a set; None for the empty one."""
+    return int(mix(members.sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0]) if len(members) else None
 
 
 def _widespread(documents: DataFrame) -> np.ndarray:
@@ -77,43 +86,45 @@ def _describe(widespread: np.ndarray | None):
         return rare[:keep] if len(rare) >= keep else np.concatenate((rare, widespread[np.sort(by_hash[at[common]])]))[:keep]
 
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, keys, routes, bitmaps = [], [], [], []
+        sizes, keys, routes, bitmaps, wide = [], [], [], [], []
         for members in shingle_sets(texts):
             sizes.append(len(members))
-            keys.append(int(mix(members * members + np.uint64(len(members))).sum(dtype=np.uint64).view(np.int64)) if len(members) else None)
+            keys.append(set_key(members))
             if widespread is not None:
                 routes.append(rare_first(members).view(np.int64) if len(members) else [])
-                bitmaps.append(signature(members) if len(members) else b"")
+                bitmaps.append(signature(members, 1))
+                wide.append(signature(members, 4))
         columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
         if widespread is None:
             return pa.StructArray.from_arrays(columns, ["size", "key"])
-        columns += [pa.array(routes, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["size", "key", "routes", "bitmap"])
+        columns += [pa.array(routes, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary()), pa.array(wide, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["size", "key", "routes", "bitmap", "wide_bitmap"])
 
-    more = "" if widespread is None else ", routes: array<long>, bitmap: binary"
+    more = "" if widespread is None else ", routes: array<long>, bitmap: binary, wide_bitmap: binary"
     return F.arrow_udf(describe, f"struct<size: long, key: long{more}>")
 
 
-def _tree_pairs(routed: DataFrame, first_only: bool) -> DataFrame:
-    """Pairs (a, b) of keys that some signature tree does not rule out.
+def _tree_pairs(routed: DataFrame, star: int | None = None) -> DataFrame:
+    """Pairs (a, b) of keys, of different groups, that some signature tree does not rule out.
 
-    ``routed`` has (route, sets, key, size, group, bitmap). With ``first_only`` a
-    tree compares its sets with the least of them.
+    ``routed`` has (route, sets, key, size, group, bitmap). With a number ``star``
+    a tree, or each block of a large one, compares all its sets with the most central
+    of them only; the number deals the sets to other blocks.
     """
     blocks = F.greatest(F.lit(1), F.ceil(F.col("sets") / BLOCK)).cast("int")
-    if first_only:
-        dealt = routed.withColumn("x", F.lit(0)).withColumn("y", F.lit(0)).withColumn("own", F.lit(0))
+    dealt = routed.withColumn("own", F.pmod(F.xxhash64("key", F.lit(star or 0)), blocks).cast("int"))
+    if star is None:
+        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     else:
-        own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-        dealt = routed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        dealt = dealt.withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other")).drop("other")
+        dealt = dealt.withColumn("other", F.col("own"))
+    dealt = dealt.withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
     dealt = dealt.select("route", "x", "y", "own", "key", "size", "group", "bitmap")
 
     def pairs_of(tree: list, blocks: tuple[int, int]) -> Iterator[tuple[int, int]]:
-        if first_only:
-            first = min(tree, key=lambda e: e[1].name)[1]
-            others = [e for _, e in tree if e.name != first.name]
-            return similar_candidates(build([first._replace(group=-1)]), build(others)) if others else iter(())
+        if star is not None:
+            centre = most_central([e for _, e in tree])
+            others = [e for _, e in tree if e.group != centre.group]
+            return similar_candidates(build([centre]), build(others)) if others else iter(())
         left = [e for own, e in tree if own == blocks[0]]
         if blocks[0] == blocks[1]:
             root = build(left)
@@ -156,12 +167,14 @@ def _similar(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> Data
     needed = cut_lineage(classes.select("key", "doc_id").join(needed, "key", "left_semi"))
 
     def members(texts: pa.Array) -> pa.Array:
-        return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
+        sets = list(shingle_sets(texts))
+        columns = [pa.array(map(set_key, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["key", "members"])
 
     ids = small_side(needed.select(F.col("doc_id").alias("wanted")).distinct())
     texts = documents.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = texts.select(_describe(None)("text").alias("d"), F.arrow_udf(members, "array<long>")("text").alias("members"))
-    sets = sets.select(F.col("d.key").alias("key"), "members").join(needed.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    sets = texts.select(F.arrow_udf(members, "struct<key: long, members: array<long>>")("text").alias("d")).select("d.*")
+    sets = sets.join(needed.select("key"), "key", "left_semi").dropDuplicates(["key"])
     sets = cut_lineage(sets)
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("members").alias("p")), "a")
     both = both.join(sets.select(F.col("key").alias("b"), F.col("members").alias("q")), "b")
@@ -177,22 +190,26 @@ def similar_text_classes(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     described = documents.select("doc_id", _describe(_widespread(documents))("text").alias("d")).select("doc_id", "d.*")
     classes = described.where("key is not null").groupBy("key")
-    classes = classes.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "routes", "bitmap")))
+    classes = classes.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "routes", "bitmap", "wide_bitmap")))
     classes = cut_lineage(classes)
     routes = classes.select("key", F.explode("routes").alias("route"))
     shared = routes.groupBy("route").agg(F.count("*").alias("sets")).where("sets > 1")
     routed = cut_lineage(routes.join(shared, "route").select("route", "sets", "key"))
-    about = classes.select("key", "size", "bitmap")
-
-    first = _tree_pairs(routed.join(about, "key").withColumn("group", F.col("key")), first_only=True)
-    links = cut_lineage(_similar(documents, classes, first))
-    groups = connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("group"))
-    grouped = routed.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    grouped = cut_lineage(grouped)
-    mixed = grouped.groupBy("route").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = grouped.join(mixed.select("route"), "route", "left_semi").where("sets > 2").join(about, "key")
-    second = _similar(documents, classes, _tree_pairs(rest, first_only=False))
-    groups = connected_components(links.unionByName(second)).select(F.col("node").alias("key"), "component")
+    about, closer = classes.select("key", "size", "bitmap"), classes.select("key", "size", F.col("wide_bitmap").alias("bitmap"))
+
+    links = _similar(documents, classes, _tree_pairs(routed.join(about, "key").withColumn("group", F.col("key")), star=0))
+    for star in count(1):
+        links = cut_lineage(links)
+        groups = connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("group"))
+        grouped = cut_lineage(routed.where("sets > 2").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")))
+        mixed = grouped.groupBy("route").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.first("sets").alias("sets")).where("low < high")
+        mixed = cut_lineage(mixed.select("route", "sets"))
+        rest = grouped.join(mixed.select("route"), "route", "left_semi").join(closer, "key")
+        if star > STARS or mixed.where(F.col("sets") > BLOCK).isEmpty():
+            break
+        links = links.unionByName(_similar(documents, classes, _tree_pairs(rest, star)))
+    links = links.unionByName(_similar(documents, classes, _tree_pairs(rest)))
+    groups = connected_components(links).select(F.col("node").alias("key"), "component")
     named = classes.select("key", "doc_id").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     named = cut_lineage(named)
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

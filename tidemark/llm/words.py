@@ -117,3 +117,9 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(1, size):
         total = total + hashes[k : k + n] * _PLACES[k]
     return mix(total)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
