@@ -109,17 +109,19 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     mentions = documents.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
     mentions = cut_lineage(mentions.select(F.lower("s.value").alias("entity"), around.alias("around")).distinct())
     entities = mentions.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= LEAST_MENTIONS)
-    near = mentions.join(entities, "entity").select("entity", "of_entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(WORD), F.lit(0)))).alias("term"))
-    near = near.where(~F.contains("entity", F.col("term"))).groupBy("entity", "of_entity", "term").agg(F.count("*").alias("together"))
-    near = cut_lineage(near.where(F.col("together") >= LEAST_MENTIONS))
-    if near.isEmpty():
-        return near.select("entity", "term")
+    terms = mentions.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(WORD), F.lit(0)))).alias("term"))
     total = mentions.count()
+    of_term = terms.groupBy("term").agg(F.count("*").alias("of_term"))
+    near = terms.where(~F.contains("entity", F.col("term"))).groupBy("entity", "term").agg(F.count("*").alias("together"))
+    near = near.where(F.col("together") >= LEAST_MENTIONS).join(entities, "entity").join(of_term, "term")
+    revealed = F.log2(F.col("together") * F.lit(total) / (F.col("of_term") * F.col("of_entity")))
+    reveals = revealed > DISCLOSURE * F.log2(F.lit(total) / F.col("of_entity"))
+    near = cut_lineage(near.where(reveals))  # counts over all texts can only lower what a term reveals
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
     candidates = small_side(near.select("term").distinct())
-    texts = documents.select(words.alias("term")).join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("of_term"))
-    revealed = F.log2(F.col("together") * F.lit(total) / (F.greatest("of_term", "together") * F.col("of_entity")))
-    return near.join(texts, "term").where(revealed > DISCLOSURE * F.log2(F.lit(total) / F.col("of_entity"))).select("entity", "term")
+    texts = documents.select(words.alias("term")).join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
+    near = near.join(texts, "term").withColumn("of_term", F.greatest("texts", "of_term"))
+    return near.where(reveals).select("entity", "term")
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:
