@@ -15,7 +15,7 @@ from tidemark.session import build_session
 
 TABLES = [
     "row_changes", "base_rows", "archive_listing", "position_files", "commit_decisions", "ddl_ops", "compute_nodes",
-    "node_databases", "relations", "move_job_log", "replica_samples", "mdl_locks",
+    "node_databases", "relations", "move_job_log", "replica_samples", "mdl_locks", "snapshot_rows", "schema_dumps",
 ]
 PACKAGE = Path(__file__).resolve().parent.parent / "tidemark"
 

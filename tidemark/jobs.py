@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounded import small_side
 from tidemark.functions.logpos import ROW_COLUMNS, position
 from tidemark.operators import audit, changelog as cl, ddl, load, moves, replica, routing, snapshots, transactions as tx
-from tidemark.plans import catalog as cat_plans, restore
+from tidemark.plans import archived, catalog as cat_plans, restore
 from tidemark.session import cut_lineage, work_dir
 from tidemark.sources import listing, positions, publish
 from tidemark.sources.tables import read_table, stream_table
@@ -23,6 +23,8 @@ from tidemark.streaming import apply as sapply, counts as scounts
 
 #: Restore time used by the restore jobs.
 RESTORE_TS = "2026-03-15 14:02:38"
+#: Restore time used with the archived snapshots' own rows.
+ARCHIVE_RESTORE_TS = "2026-03-08 01:30:00"
 #: Cut time used by the consistent (transaction-aware) jobs.
 CONSISTENT_TS = "2026-03-15 12:23:00"
 #: Request times of the snapshot as-of report.
@@ -104,7 +106,7 @@ def restore_plan(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -
 
 def _chosen_resume_points(spark: SparkSession, root: str, plan: DataFrame) -> DataFrame:
     """Resume points of the snapshots a restore plan chose."""
-    chosen = small_side(plan.select(F.regexp_replace("snapshot_path", r"\\.tgz$", "/xtrabackup_binlog_info").alias("path")))
+    chosen = small_side(plan.select(F.regexp_replace("snapshot_path", r"\.tgz$", "/xtrabackup_binlog_info").alias("path")))
     files = _t(spark, root, "position_files").join(chosen, "path", "left_semi")
     return audit.resume_points(files, _t(spark, root, "row_changes"))
 
@@ -339,6 +341,40 @@ def consistent_restore(spark: SparkSession, root: str, restore_ts: str = CONSIST
     return publish.read_current(spark, target)
 
 
+def snapshot_archive_restore(spark: SparkSession, root: str, restore_ts: str = ARCHIVE_RESTORE_TS) -> DataFrame:
+    """Every shard at T, from its archived snapshot and only the log after it.
+
+    The restored rows and the plan, which names shards without a fresh archived
+    snapshot, are published as one version.
+    """
+    rows, changes = _t(spark, root, "snapshot_rows"), _t(spark, root, "row_changes")
+    snaps = cut_lineage(archived.archived_snapshots(rows, _t(spark, root, "position_files")))
+    plan = cut_lineage(archived.archive_restore_plan(snaps, changes, restore_ts))
+    target = work_dir(spark, "snapshot_archive_restore")
+    publish.publish_set({"rows": archived.snapshot_archive_restore(rows, changes, plan, restore_ts), "plan": plan}, target)
+    return publish.read_set_member(spark, target, "rows")
+
+
+def snapshot_content_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Archived snapshots compared with the state that replaying the log gives."""
+    return archived.snapshot_content_audit(
+        _t(spark, root, "snapshot_rows"), _t(spark, root, "position_files"), _t(spark, root, "base_rows"), _t(spark, root, "row_changes")
+    )
+
+
+def schema_restore(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -> DataFrame:
+    """Each cluster's definitions from its latest fresh schema dump before T.
+
+    The definitions and the plan, which names clusters without a fresh dump, are
+    published as one version.
+    """
+    dumps, ddl_log = _t(spark, root, "schema_dumps"), _t(spark, root, "ddl_ops")
+    plan = cut_lineage(archived.schema_restore_plan(dumps, ddl_log, restore_ts))
+    target = work_dir(spark, "schema_restore")
+    publish.publish_set({"definitions": archived.schema_restore(dumps, ddl_log, plan, restore_ts), "plan": plan}, target)
+    return publish.read_set_member(spark, target, "definitions")
+
+
 # ---------------------------------------------------------------- DDL log and catalog
 
 

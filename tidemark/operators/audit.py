@@ -361,7 +361,7 @@ def snapshot_position_check(info_files: DataFrame, changes: DataFrame) -> DataFr
     last = F.element_at(F.col("entries"), -1)
     info = info.select(
         "path", "shard_id", "file_idx", "pos",
-        F.when(F.size("entries") > 0, entry_uuid(last)).alias("info_uuid"),
+        F.when(F.size("entries") > 0, F.when(F.size(F.split(last, ":", -1)) == 2, F.substring_index(last, ":", 1))).alias("info_uuid"),
         F.when(F.size("entries") > 0, entry_upper(last)).alias("info_seq"),
     )
     req = small_side(info.select("path", "shard_id", "file_idx", "pos"))

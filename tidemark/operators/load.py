@@ -10,21 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
 from tidemark.operators import changelog as cl
-from tidemark.session import cut_lineage
 
 TOP_K = 20
 
 
 def change_volume_hourly(changes: DataFrame) -> DataFrame:
     """Changes per shard, table, hour and operation, with keys, transactions and note bytes."""
-    d = cl.distinct_changes(changes)
+    narrow = changes.withColumn("note", F.octet_length("note")).withColumnRenamed("note", "note_size")
+    d = cl.distinct_changes(narrow)
     return d.groupBy("shard_id", "db_name", "table_name", F.date_trunc("hour", "log_ts").alias("hour"), "op").agg(
         F.count(F.lit(1)).alias("changes"),
         F.countDistinct("row_key").alias("keys"),
         F.countDistinct("txn_id").alias("txns"),
-        F.coalesce(F.sum(F.octet_length("note")), F.lit(0)).cast("long").alias("note_bytes"),
+        F.coalesce(F.sum("note_size"), F.lit(0)).cast("long").alias("note_bytes"),
     )
 
 
@@ -37,27 +36,19 @@ def hot_keys_topk(changes: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("db_name", "table_name", F.col("rank").cast("int"), "shard_id", "row_key", "changes")
 
 
-#: Below this estimate a group's distinct keys are counted exactly.
-EXACT_BELOW = 5_000
+#: Log2 of the number of sketch buckets; the estimate's standard error is about 0.6%.
+SKETCH_BITS = 14
 
 
-def approx_keys_touched(changes: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_keys_touched(changes: DataFrame) -> DataFrame:
     """Estimated distinct rows changed per shard, table and day.
 
-    Each group keeps a fixed-size HyperLogLog++ sketch, merged map-side, so the
-    log is never shuffled by key. Sketches collide on small sets (one lost key
-    in eleven is a 9% error), so groups whose estimate is below
-    ``exact_below`` are counted exactly in a second pass restricted to them;
-    those groups hold few keys by definition. Above it the sketch's relative
-    standard error (about ``rsd``) keeps every estimate well within 5%.
+    Each group keeps one sketch of bounded size, merged map-side, so the log is
+    read once and never shuffled by key. Small sets are held exactly.
     """
-    group = ["shard_id", "db_name", "table_name", "day"]
-    keyed = changes.select("shard_id", "db_name", "table_name", F.to_date("log_ts").alias("day"), "row_key")
-    est = cut_lineage(keyed.groupBy(*group).agg(F.approx_count_distinct("row_key", rsd).alias("est")))
-    small = small_side(est.where(F.col("est") < exact_below).select(*group))
-    exact = keyed.join(small, group, "left_semi").groupBy(*group).agg(F.countDistinct("row_key").alias("exact"))
-    out = est.join(exact, group, "left")
-    return out.select(*group, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("keys_est"))
+    group = ["shard_id", "db_name", "table_name", F.to_date("log_ts").alias("day")]
+    est = changes.groupBy(*group).agg(F.hll_sketch_agg("row_key", F.lit(SKETCH_BITS)).alias("sketch"))
+    return est.select("shard_id", "db_name", "table_name", "day", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("keys_est"))
 
 
 def txn_size_quantiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -53,7 +53,7 @@ def commit_log_export(cut: DataFrame, out_dir: str) -> DataFrame:
     """Write one headerless text output per cluster and return the lines read back."""
     spark = cut.sparkSession
     export_lines(cut).write.mode("errorifexists").partitionBy("cluster").text(out_dir)
-    back = spark.read.text(out_dir).select("cluster", F.col("value").alias("line"))
+    back = spark.read.schema("value string, cluster string").text(out_dir).select("cluster", F.col("value").alias("line"))
     return back.distinct()
 
 
@@ -79,7 +79,7 @@ def split_txns_at_time(changes: DataFrame, t: str) -> DataFrame:
     return agg.where((F.col("kept_changes") > 0) & (F.col("cut_changes") > 0))
 
 
-def consistent_cut_positions(changes: DataFrame, t: str, max_rounds: int = 1000) -> DataFrame:
+def consistent_cut_positions(changes: DataFrame, t: str) -> DataFrame:
     """The greatest per-shard prefix cut inside the cut at T that splits no
     distributed transaction.
 
@@ -100,7 +100,7 @@ def consistent_cut_positions(changes: DataFrame, t: str, max_rounds: int = 1000)
     # fresh column ids: the cut table and the branch table both descend from ``d``
     fresh = [F.col("shard_id").alias("shard_id"), F.col("cut").alias("cut")]
     cuts = small_side(cut_lineage(shards.join(start, "shard_id", "left").select(*fresh)))
-    for _ in range(max_rounds):
+    while True:  # cuts only move back, so this ends
         b = branches.join(cuts, "shard_id")
         kept_any = F.col("cut").isNull() | (F.col("first") < F.col("cut"))
         cut_any = F.col("cut").isNotNull() & (F.col("last") >= F.col("cut"))

@@ -60,5 +60,5 @@ def schema_snapshot(definitions: DataFrame, root: str, snapshot_id: str) -> Data
     except AnalysisException:
         pass
     definitions.write.mode("errorifexists").partitionBy("cluster").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(definitions.schema).parquet(path)
     return back.select("cluster", "db", "definitions", "ddl_id", "snapshot_ts")

@@ -19,6 +19,7 @@ from tidemark.operators.snapshots import snapshot_asof
 from tidemark.operators.transactions import committed_by
 from tidemark.sources.listing import data_snapshots, log_segments
 from tidemark.sources.positions import binlog_info
+from tidemark.session import work_dir
 
 
 def _ts(t: str):
@@ -138,14 +139,17 @@ def check_plan(plan: DataFrame, allow_partial: bool = False, resume: DataFrame |
     """Refuse a restore whose plan has problems: any shard without a fresh
     snapshot and start position, or with missing segments in its replay range,
     and -- unless ``allow_partial`` -- any shard with no segment closing after T,
-    since its archive may end before T. The plan has one row per shard, so only
-    the few problem rows reach the driver, to name them in the error."""
+    since its archive may end before T. The error names the table that lists every
+    refused shard with its reason, and the first few of them."""
     report = restore_report(plan, resume)
     if allow_partial:
         report = report.where(F.col("reason") != "no segment closes after T")
-    problems = report.select("shard_id", "reason").limit(20).collect()
-    if problems:
-        raise RestoreRefused("; ".join(f"shard {r.shard_id}: {r.reason}" for r in problems))
+    path = work_dir(plan.sparkSession, "refused_restore")
+    report.write.parquet(path)
+    refused = plan.sparkSession.read.schema(report.schema).parquet(path)
+    if n := refused.count():
+        first = "; ".join(f"shard {r.shard_id}: {r.reason}" for r in refused.orderBy("shard_id").limit(5).collect())
+        raise RestoreRefused(f"{n} shards cannot be restored, all listed in {path}: {first}")
 
 
 def snapshot_latest_restore(base: DataFrame, changes: DataFrame, plan: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def name_time(name: Column) -> Column:
     d = F.try_element_at(toks, F.lit(-3))
     t = F.try_element_at(toks, F.lit(-2))
     dre = r"^D([0-9]{4})#([0-9]{2})#([0-9]{2})$"
-    tre = r"^T([0-9]{2})#([0-9]{2})#([0-9]{2})$"
+    tre = r"^T([0-9]{2})#([0-9]{2})#([0-5][0-9])$"
 
     def part(col: Column, rx: str, i: int) -> Column:
         return F.regexp_extract(F.coalesce(col, F.lit("")), rx, i).try_cast("int")

@@ -55,6 +55,8 @@ def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = Non
     head = current_manifest(spark, table_root)
     version = (head.version if head else 0) + 1
     path = f"{table_root}/v{version:06d}-{uuid.uuid4().hex}"
+    if partition_by:  # files follow the size of each folder, not the number of tasks; a large folder is shared by several
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

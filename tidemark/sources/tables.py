@@ -153,7 +153,25 @@ MDL_LOCKS = T.StructType(
     ]
 )
 
+SNAPSHOT_ROWS = T.StructType([T.StructField("path", T.StringType()), *ROWS.fields])
+
+SCHEMA_DUMPS = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("db_name", T.StringType()),
+        T.StructField("item_no", T.IntegerType()),
+        T.StructField("objtype", T.StringType()),
+        T.StructField("schema_name", T.StringType()),
+        T.StructField("objname", T.StringType()),
+        T.StructField("owner", T.StringType()),
+        T.StructField("definition", T.StringType()),
+        T.StructField("ddl_id", T.LongType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
+    "snapshot_rows": SNAPSHOT_ROWS,
+    "schema_dumps": SCHEMA_DUMPS,
     "row_changes": CHANGES,
     "base_rows": ROWS,
     "archive_listing": LISTING,
@@ -169,6 +187,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Most input of one streaming batch, so that a backlog is worked off in steps that can be repeated.
+BATCH_BYTES = "64g"
+
+
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives under ``root``: a Parquet file or folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -191,4 +213,6 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(glob)
