@@ -4,7 +4,7 @@ A fingerprint covers consecutive lines with at least ``GRAM_WORDS`` words in all
 Of two neighbouring fingerprints the smaller hash is kept (winnowing), and one of a
 single long line always is; so any passage of ``PASSAGE_WORDS`` words that two
 places share has a kept fingerprint in common. Every fingerprint is joined to the
-first place that has it, and from there the match is extended line by line in both
+first place that has it (a repeat within a text to the one before it), and from there the match is extended line by line in both
 directions. A matched run of at least ``PASSAGE_WORDS`` words is deleted at the later
 place. The work for a passage grows with its copies, not with pairs of them.
 """
@@ -38,8 +38,8 @@ def text_lines(text: str) -> list[tuple[int, int, int]]:
     return [(at, _signed(xxh3_64_intdigest(" ".join(words))), len(words)) for at, words in found if words]
 
 
-def fingerprints(lines: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """The winnowed fingerprints (index of the first line, hash) of a text."""
+def fingerprints(lines: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The winnowed fingerprints of a text: index of the first line, hash, and how many lines before the text had it last, or 0."""
     grams: list[int | None] = []
     end = words = 0
     for k, line in enumerate(lines):
@@ -49,11 +49,12 @@ def fingerprints(lines: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
         covered = ",".join(str(x[1]) for x in lines[k:end])
         grams.append(_signed(xxh3_64_intdigest(covered)) if words >= GRAM_WORDS else None)
         words -= line[2]
-    out = []
+    out, last = [], {}
     for k, gram in enumerate(grams):
         sides = [g for g in (grams[k - 1] if k else None, grams[k + 1] if k + 1 < len(grams) else None)]
         if gram is not None and (lines[k][2] >= GRAM_WORDS or any(g is None or gram <= g for g in sides)):
-            out.append((k, gram))
+            out.append((k, gram, k - last.get(gram, k)))
+            last[gram] = k
     return out
 
 
@@ -62,10 +63,10 @@ def _described(documents: DataFrame) -> DataFrame:
     def describe(texts: pa.Array) -> pa.Array:
         lines = [text_lines(x.as_py()) for x in texts]
         grams = [fingerprints(x) for x in lines]
-        line, gram = pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())]), pa.struct([("place", pa.int32()), ("hash", pa.int64())])
+        line, gram = pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())]), pa.struct([("place", pa.int32()), ("hash", pa.int64()), ("back", pa.int32())])
         return pa.StructArray.from_arrays([_structs(lines, line), _structs(grams, gram)], ["lines", "grams"])
 
-    described = F.arrow_udf(describe, f"struct<lines: {LINES}, grams: array<struct<place: int, hash: long>>>")("text")
+    described = F.arrow_udf(describe, f"struct<lines: {LINES}, grams: array<struct<place: int, hash: long, back: int>>>")("text")
     return documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"), described.alias("d")).select("doc_id", "key", "d.*")
 
 
@@ -106,13 +107,16 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     Places are ordered by doc_id (null last), hash of the text and line. Repeated rows are one document.
     """
     rows = _described(documents)
-    prints = cut_lineage(rows.select("doc_id", "key", F.explode("grams").alias("g")).select(
-        F.col("g.hash").alias("hash"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", F.col("g.place").alias("place")).alias("at")
+    prints = rows.select("doc_id", "key", F.explode("grams").alias("g"))
+    prints = cut_lineage(prints.select(
+        F.col("g.hash").alias("hash"), F.col("g.back").alias("back"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", F.col("g.place").alias("place")).alias("at")
     ))
+    again = prints.where("back > 0").select("at.doc_id", "at.key", "at.place", F.col("at.doc_id").alias("from_id"), F.col("at.key").alias("from_key"), F.col("back").alias("shift"))
+    prints = prints.where("back = 0")
     first = prints.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("final")).where("first < final")
     seeds = prints.join(first, "hash").where(F.col("at") > F.col("first"))
     seeds = seeds.select("at.doc_id", "at.key", "at.place", F.col("first.doc_id").alias("from_id"), F.col("first.key").alias("from_key"), (F.col("at.place") - F.col("first.place")).alias("shift"))
-    seeds = seeds.groupBy("doc_id", "key", "from_id", "from_key", "shift").agg(F.collect_set("place").alias("places"))
+    seeds = seeds.unionByName(again).groupBy("doc_id", "key", "from_id", "from_key", "shift").agg(F.collect_set("place").alias("places"))
     seeds = cut_lineage(seeds)
 
     needed = seeds.select("key").union(seeds.select("from_key")).distinct()
