@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounded import small_side
 from tidemark.functions.logpos import ROW_COLUMNS, position
 from tidemark.operators import audit, changelog as cl, ddl, load, moves, replica, routing, snapshots, transactions as tx
-from tidemark.plans import archived, catalog as cat_plans, restore
+from tidemark.plans import archived, catalog as cat_plans, cutover, restore
 from tidemark.session import cut_lineage, work_dir
 from tidemark.sources import listing, positions, publish
 from tidemark.sources.tables import read_table, stream_table
@@ -362,6 +362,23 @@ def snapshot_content_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def move_cutover_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of moved tables at their write fence, for jobs all of whose tables are ready.
+
+    Copies, repointed routes and the tables that keep a job back, with the reason,
+    are published as one version.
+    """
+    move_log, changes = _t(spark, root, "move_job_log"), _t(spark, root, "row_changes")
+    tables = cut_lineage(cutover.move_readiness(cutover.move_fences(move_log, changes), changes))
+    blocked = tables.where(F.col("reason").isNotNull())
+    ready = cut_lineage(tables.join(blocked.select("job_id").distinct(), "job_id", "left_anti"))
+    routes = cut_lineage(cutover.repointed_routes(ready, _t(spark, root, "relations"), _t(spark, root, "compute_nodes")))
+    target = work_dir(spark, "move_cutover_publish")
+    copies = cutover.cutover_copies(ready, _t(spark, root, "base_rows"), changes, routes)
+    publish.publish_set({"copies": copies, "routes": routes, "not_published": blocked.select("job_id", "item", "reason")}, target)
+    return publish.read_set_member(spark, target, "copies")
+
+
 def schema_restore(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -> DataFrame:
     """Each cluster's definitions from its latest fresh schema dump before T.
 

@@ -81,11 +81,9 @@ def move_spec_validate(move_log: DataFrame, routes: DataFrame, nodes: DataFrame)
     )
     j = items.join(present, ["cluster_id", "spec_db", "spec_schema", "spec_table", "src_shard_id"], "left")
     earlier_here = Window.partitionBy("job_id", "item").orderBy("item_no")
-    in_jobs = Window.partitionBy("item")
-    j = j.withColumn("first_here", F.row_number().over(earlier_here) == 1).withColumn(
-        "jobs_with_item", F.size(F.collect_set("job_id").over(in_jobs))
-    )
-    dup = ~F.col("first_here") | (F.col("jobs_with_item") > 1)
+    by_item = items.groupBy(F.col("item").alias("named")).agg((F.min("job_id") < F.max("job_id")).alias("in_other_job"))
+    j = j.withColumn("first_here", F.row_number().over(earlier_here) == 1).join(by_item, F.col("item").eqNullSafe(F.col("named")), "left")
+    dup = ~F.col("first_here") | F.coalesce(F.col("in_other_job"), F.lit(False))
     on_source = F.coalesce(F.col("present"), F.lit(False))
     return j.select(
         "job_id", "item_no", "item", valid.alias("valid_format"), on_source.alias("on_source"), dup.alias("duplicate"),
@@ -132,7 +130,12 @@ def moved_tables(move_log: DataFrame, status: str) -> DataFrame:
 
 
 def lock_holders(locks: DataFrame, move_log: DataFrame, grace_s: int = 60) -> DataFrame:
-    """Granted table locks on moving tables while their rename is pending.
+    """Granted table locks on moving tables while their rename is pending; see :func:`held_locks`."""
+    return held_locks(locks, move_log, grace_s).drop("object_schema")
+
+
+def held_locks(locks: DataFrame, move_log: DataFrame, grace_s: int = 60) -> DataFrame:
+    """Granted table locks on moving tables while their rename is pending, with the table's database.
 
     The window runs from the job's first caught_up to its first renamed time, or
     ``grace_s`` seconds after caught_up when it never renamed; both ends count.
@@ -148,7 +151,7 @@ def lock_holders(locks: DataFrame, move_log: DataFrame, grace_s: int = 60) -> Da
         F.col("sample_ts").between(F.col("w_start"), F.col("w_end"))
     )
     return j.select(
-        "job_id", "shard_id", "sample_ts", "owner_thread_id", "processlist_id", "object_name", "lock_type", "lock_duration",
+        "job_id", "shard_id", "sample_ts", "owner_thread_id", "processlist_id", "object_schema", "object_name", "lock_type", "lock_duration",
     )
 
 
@@ -163,12 +166,13 @@ def cutover_check(changes: DataFrame, move_log: DataFrame) -> DataFrame:
     t = moved_tables(move_log, "renamed").where("three_parts")
     jobs = small_side(t.select("job_id", F.col("src_shard_id").alias("shard_id"), "caught_up_at", "renamed_at").distinct())
     d = cl.distinct_changes(changes.join(jobs.select("shard_id").distinct(), "shard_id", "left_semi"))
+    seconds = d.groupBy("shard_id", "log_ts").agg(F.max(position()).alias("last"))  # all that a time can choose from
     marks = (
-        d.join(jobs, "shard_id")
+        seconds.join(jobs, "shard_id")
         .groupBy("job_id")
         .agg(
-            F.max(F.when(F.col("log_ts") <= F.col("caught_up_at"), position())).alias("applied"),
-            F.max(F.when(F.col("log_ts") <= F.col("renamed_at"), position())).alias("fence"),
+            F.max(F.when(F.col("log_ts") <= F.col("caught_up_at"), F.col("last"))).alias("applied"),
+            F.max(F.when(F.col("log_ts") <= F.col("renamed_at"), F.col("last"))).alias("fence"),
         )
     )
     tables = small_side(

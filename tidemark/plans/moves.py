@@ -84,9 +84,8 @@ def table_move(
 
     cut = cut_lineage(moves.cutover_check(changes, move_log))
     lock_rows = (
-        moves.lock_holders(locks, move_log)
-        .join(specs.select("job_id", "db_name", "table_name", F.col("shard_id")).distinct(), ["job_id", "shard_id"])
-        .groupBy("job_id", "db_name", "table_name")
+        moves.held_locks(locks, move_log)
+        .groupBy("job_id", F.col("object_schema").alias("db_name"), F.col("object_name").alias("table_name"))
         .agg(F.count(F.lit(1)).alias("lock_rows"))
     )
 

@@ -188,7 +188,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 #: Most input of one streaming batch, so that a backlog is worked off in steps that can be repeated.
-BATCH_BYTES = "64g"
+BATCH_BYTES = str(64 << 30)
 
 
 def table_path(root: str, name: str) -> str:
