@@ -47,8 +47,15 @@ _CLASS[list(SYMBOLS)] = 8
 CLASSES = 9
 
 LANGUAGES = list(COMMON_WORDS)
-_LISTS = [np.array(sorted({hash_of_word(w, True) for w in COMMON_WORDS[k].split()}), np.uint64) for k in LANGUAGES]
+_LISTS = [list(dict.fromkeys(COMMON_WORDS[k].split())) for k in LANGUAGES]
 WORD_SLOTS = max(map(len, _LISTS)) + 1
+_VOCABULARY = sorted(set().union(*_LISTS))
+#: By language and slot, the place in the vocabulary; an empty slot points at the one after the last word, which stays 0.
+_PLACES = np.array([[_VOCABULARY.index(w) for w in words] + [len(_VOCABULARY)] * (WORD_SLOTS - 1 - len(words)) for words in _LISTS])
+#: Hashes of the common words in lower case, capitalised and in capitals, in order, and the place of each.
+_FORMS = {hash_of_word(form, False): k for k, w in enumerate(_VOCABULARY) for form in (w.upper(), w.capitalize(), w)}
+_HASHES = np.array(sorted(_FORMS), np.uint64)
+_FORM_PLACES = np.array([_FORMS[h] for h in sorted(_FORMS)])
 
 STATS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -59,12 +66,12 @@ STATS = (
 def _histograms(text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the character classes (continuation bytes left out) and, by language, of its common words."""
     classes = np.bincount(_CLASS[text], minlength=CLASSES)[1:].astype(float)
-    found = []
-    for common in _LISTS:
-        at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-        slots = np.where(common[at] == words, at, WORD_SLOTS - 1)
-        found.append(np.bincount(slots, minlength=WORD_SLOTS) / max(1, len(words)))
-    return classes / max(1.0, classes.sum()), np.array(found)
+    at = np.minimum(np.searchsorted(_HASHES, words), len(_HASHES) - 1)
+    counts = np.bincount(_FORM_PLACES[at[_HASHES[at] == words]], minlength=len(_VOCABULARY) + 1)
+    found = np.zeros((len(LANGUAGES), WORD_SLOTS))
+    found[:, :-1] = counts[_PLACES]
+    found[:, -1] = len(words) - found.sum(axis=1)
+    return classes / max(1.0, classes.sum()), found / max(1, len(words))
 
 
 def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -77,10 +84,11 @@ def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 def _repeated_words(words: np.ndarray) -> int:
     """Words inside a three-word window that occurs at least twice."""
     windows = window_hashes(words, 3)
-    if len(windows) < 2:
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
         return 0
-    _, group, count = np.unique(windows, return_inverse=True, return_counts=True)
-    again = count[group] > 1
+    again = twice[np.minimum(np.searchsorted(twice, windows), len(twice) - 1)] == windows
     covered = np.zeros(len(words), bool)
     for k in range(3):
         covered[k : k + len(again)] |= again
@@ -105,10 +113,10 @@ def language_references(documents: DataFrame, text: str = "text") -> np.ndarray:
         total = np.zeros((len(LANGUAGES), size + 1))
         for batch in batches:
             data, at = text_bytes(batch.column(0))
-            for i, (own, folded) in enumerate(_both(batch.column(0))):
-                if len(own) < MIN_WORDS or 2 * _repeated_words(own) > len(own):
+            for i, words in enumerate(word_hashes(batch.column(0), False)):
+                if len(words) < MIN_WORDS or 2 * _repeated_words(words) > len(words):
                     continue
-                classes, found = _histograms(data[at[i] : at[i + 1]], folded)
+                classes, found = _histograms(data[at[i] : at[i + 1]], words)
                 k = int(np.argmin(found[:, -1]))
                 total[k] += np.concatenate((classes, found[k], [1.0]))
         slot = np.arange(total.size)
@@ -123,11 +131,6 @@ def language_references(documents: DataFrame, text: str = "text") -> np.ndarray:
     return out[:, :-1] / np.maximum(out[:, -1:], 1)
 
 
-def _both(texts: pa.Array):
-    """Word hashes of each text as written and with A-Z folded."""
-    return zip(word_hashes(texts, False), word_hashes(texts, True), strict=True)
-
-
 def quality_rules(text: str | Column, references: np.ndarray) -> Column:
     """A struct of counts, distances and the verdict ``kept`` for each text.
 
@@ -142,12 +145,12 @@ def quality_rules(text: str | Column, references: np.ndarray) -> Column:
         counts = np.zeros((5, len(texts)), np.int64)
         classes = np.zeros((len(texts), 1, CLASSES - 1))
         common = np.zeros((len(texts), len(LANGUAGES), WORD_SLOTS))
-        for i, (own, folded) in enumerate(_both(texts)):
+        for i, words in enumerate(word_hashes(texts, False)):
             raw = data[at[i] : at[i + 1]]
             kinds = np.bincount(raw, minlength=256)
             chars = len(raw) - kinds[128:192].sum() - kinds[SEPARATOR].sum()
-            counts[:, i] = len(own), chars, kinds[list(SYMBOLS)].sum(), _repeated_lines(raw.tobytes()), _repeated_words(own)
-            classes[i, 0], common[i] = _histograms(raw, folded)
+            counts[:, i] = len(words), chars, kinds[list(SYMBOLS)].sum(), _repeated_lines(raw.tobytes()), _repeated_words(words)
+            classes[i, 0], common[i] = _histograms(raw, words)
         n, repeated = counts[0], counts[4]
         failed = (n < MIN_WORDS) | (100 * repeated > 100 * MAX_REPEATED * n)
         character = _distance(classes, by_class).min(axis=1)
