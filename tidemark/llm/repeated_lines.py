@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tidemark.functions.bounded import small_side
+from tidemark.llm.words import once_per_row
 from tidemark.session import cut_lineage
 
 PASSAGE_WORDS = 50
@@ -66,7 +67,7 @@ def _described(documents: DataFrame) -> DataFrame:
         line, gram = pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())]), pa.struct([("place", pa.int32()), ("hash", pa.int64()), ("back", pa.int32())])
         return pa.StructArray.from_arrays([_structs(lines, line), _structs(grams, gram)], ["lines", "grams"])
 
-    described = F.arrow_udf(describe, f"struct<lines: {LINES}, grams: array<struct<place: int, hash: long, back: int>>>")("text")
+    described = once_per_row(describe, f"struct<lines: {LINES}, grams: array<struct<place: int, hash: long, back: int>>>")("text")
     return documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"), described.alias("d")).select("doc_id", "key", "d.*")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounded import small_side
 from tidemark.llm.components import connected_components
 from tidemark.llm.signature_tree import SIMILARITY, build, entry, most_central, signature, similar_candidates
-from tidemark.llm.words import distinct, mix, window_hashes, word_hashes
+from tidemark.llm.words import distinct, mix, once_per_row, window_hashes, word_hashes
 from tidemark.session import cut_lineage
 
 SHINGLE = 5
@@ -101,7 +101,7 @@ def _describe(widespread: np.ndarray | None):
         return pa.StructArray.from_arrays(columns, ["size", "key", "routes", "bitmap", "wide_bitmap"])
 
     more = "" if widespread is None else ", routes: array<long>, bitmap: binary, wide_bitmap: binary"
-    return F.arrow_udf(describe, f"struct<size: long, key: long{more}>")
+    return once_per_row(describe, f"struct<size: long, key: long{more}>")
 
 
 def _tree_pairs(routed: DataFrame, star: int | None = None) -> DataFrame:
@@ -173,7 +173,7 @@ def _similar(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> Data
 
     ids = small_side(needed.select(F.col("doc_id").alias("wanted")).distinct())
     texts = documents.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = texts.select(F.arrow_udf(members, "struct<key: long, members: array<long>>")("text").alias("d")).select("d.*")
+    sets = texts.select(once_per_row(members, "struct<key: long, members: array<long>>")("text").alias("d")).select("d.*")
     sets = sets.join(needed.select("key"), "key", "left_semi").dropDuplicates(["key"])
     sets = cut_lineage(sets)
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("members").alias("p")), "a")
@@ -249,5 +249,7 @@ def keep_one_of_similar(documents: DataFrame) -> DataFrame:
     marked = marked.join(small_side(grouped), F.col("d.key") == F.col("_key"), "left")
     is_first = F.col("row.doc_id").eqNullSafe(F.col("_first")) & (F.col("_key") == F.col("kept_key"))
     single = marked.where(F.col("_key").isNull() | (is_first & (F.col("_firsts") == 1))).select("row.*")
+    if grouped.where("_firsts > 1").isEmpty():
+        return single
     repeated = marked.where(is_first & (F.col("_firsts") > 1)).dropDuplicates(["_key"]).select("row.*")
     return single.unionByName(repeated)

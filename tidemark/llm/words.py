@@ -8,11 +8,12 @@ a time, so memory does not follow the length of a text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 PIECE = 1 << 17
 SEPARATOR = np.zeros(256, dtype=bool)
@@ -123,3 +124,11 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
     """The different values, sorted."""
     hashes = np.sort(hashes)
     return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
+
+
+def once_per_row(function: Callable[[pa.Array], pa.Array], kind: str):
+    """An Arrow UDF that Spark computes once, also when later steps filter on parts of its result.
+
+    Spark moves such filters below a deterministic UDF, which then runs a second time for them.
+    """
+    return F.arrow_udf(function, kind).asNondeterministic()
