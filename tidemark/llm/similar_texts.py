@@ -174,8 +174,7 @@ def _similar(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> Data
     ids = small_side(needed.select(F.col("doc_id").alias("wanted")).distinct())
     texts = documents.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = texts.select(once_per_row(members, "struct<key: long, members: array<long>>")("text").alias("d")).select("d.*")
-    sets = sets.join(needed.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    sets = cut_lineage(sets)
+    sets = sets.join(needed.select("key"), "key", "left_semi").dropDuplicates(["key"])  # both joins below read this one shuffle
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("members").alias("p")), "a")
     both = both.join(sets.select(F.col("key").alias("b"), F.col("members").alias("q")), "b")
     shared = F.size(F.array_intersect("p", "q"))
@@ -195,6 +194,10 @@ def similar_text_classes(documents: DataFrame) -> DataFrame:
     routes = classes.select("key", F.explode("routes").alias("route"))
     shared = routes.groupBy("route").agg(F.count("*").alias("sets")).where("sets > 1")
     routed = cut_lineage(routes.join(shared, "route").select("route", "sets", "key"))
+    # texts that share a passage meet in a tree for each of its shingles; one tree of the same sets is enough
+    trees = routed.groupBy("route").agg(F.first("sets").alias("sets"), F.bit_xor("key").alias("members"))
+    trees = trees.groupBy("sets", "members").agg(F.min("route").alias("route"))
+    routed = cut_lineage(routed.join(trees.select("route"), "route", "left_semi"))
     about, closer = classes.select("key", "size", "bitmap"), classes.select("key", "size", F.col("wide_bitmap").alias("bitmap"))
 
     links = _similar(documents, classes, _tree_pairs(routed.join(about, "key").withColumn("group", F.col("key")), star=0))
