@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.contamination import without_benchmark
 from tidemark.llm.packing import pack_documents
-from tidemark.llm.quality import language_references, quality_rules
+from tidemark.llm.quality import corpus_quality
 from tidemark.llm.repeated_lines import drop_repeated_lines
 from tidemark.llm.similar_texts import keep_one_of_similar
 from tidemark.session import work_dir
@@ -19,7 +19,7 @@ from tidemark.sources.tables import table_path
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.where(quality_rules("text", language_references(docs))["kept"])
+    return docs.where(corpus_quality(docs)["kept"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -203,6 +203,22 @@ def test_quality_counts_and_verdict(spark):
     assert not np.isnan(empty).any()
 
 
+def test_quality_keeps_languages_without_a_list(spark):
+    rng = random.Random(11)
+
+    def texts(common, letters, n):  # invented languages
+        rare = ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(2000)]
+        return [" ".join(rng.choice(common if rng.random() < 0.4 else rare) for _ in range(400)) for _ in range(n)]
+
+    english = texts(quality.COMMON_WORDS["en"].split(), "etaoinshr", 60)
+    other = texts([f"{a}{b}" for a in "kvzj" for b in "aeiouy"], "aeioukvzjtn", 21)
+    junk = texts(["qq"], "etaoinshr", 1)[0].replace("qq ", "")  # made up: letters at random, without common words
+    rows = [(t, "en") for t in english] + [(t, "xx") for t in other[:20]] + [(other[20], None), (junk, "en")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    kept = [r[0] for r in table.select(quality.corpus_quality(table)["kept"]).collect()]
+    assert kept == [True] * 81 + [False]
+
+
 def test_page_model_on_held_out_pages(spark):
     model = fit_page_model(labelled_pages())
     right = total = 0

@@ -1,18 +1,20 @@
 """Quality rules: does a text look like the languages of the corpus?
 
 Two histograms describe a text: its bytes by character class, and its words by
-a short list of common words. The references are the mean histograms of the
-corpus, one for each language of ``COMMON_WORDS`` (a text counts for the
-language whose common words it uses most). A text is rejected when the
-Jensen-Shannon distance to the nearest reference is too large; each test has a
-least length, below which a histogram says too little and the test is left out.
+a short list of common words. ``COMMON_WORDS`` has the lists of some languages;
+for every other language that labels texts of the corpus, the list holds the words
+that these texts use most. The references are the mean histograms of the corpus,
+one for each language. A text is rejected when the Jensen-Shannon distance to the
+nearest reference is too large; each test has a least length, below which a
+histogram says too little and the test is left out. The test of words is also left
+out where the label names no language that has a list.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import SEPARATOR, hash_of_word, text_bytes, window_hashes, word_hashes
@@ -24,6 +26,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que pour est qui dans sur par pas au avec ne se ce il",
     "es": "de la que el en y los se las del por un con una no para es su al lo como más o pero",
 }
+#: Labels that do not name one language, in lower case.
+NO_LANGUAGE = ("", "und", "mul", "mis", "zxx", "unknown", "other")
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -46,16 +50,36 @@ _CLASS[list(b"!?")] = 7
 _CLASS[list(SYMBOLS)] = 8
 CLASSES = 9
 
-LANGUAGES = list(COMMON_WORDS)
-_LISTS = [list(dict.fromkeys(COMMON_WORDS[k].split())) for k in LANGUAGES]
-WORD_SLOTS = max(map(len, _LISTS)) + 1
-_VOCABULARY = sorted(set().union(*_LISTS))
-#: By language and slot, the place in the vocabulary; an empty slot points at the one after the last word, which stays 0.
-_PLACES = np.array([[_VOCABULARY.index(w) for w in words] + [len(_VOCABULARY)] * (WORD_SLOTS - 1 - len(words)) for words in _LISTS])
-#: Hashes of the common words in lower case, capitalised and in capitals, in order, and the place of each.
-_FORMS = {hash_of_word(form, False): k for k, w in enumerate(_VOCABULARY) for form in (w.upper(), w.capitalize(), w)}
-_HASHES = np.array(sorted(_FORMS), np.uint64)
-_FORM_PLACES = np.array([_FORMS[h] for h in sorted(_FORMS)])
+WORD_SLOTS = max(len(set(words.split())) for words in COMMON_WORDS.values()) + 1
+#: Words whose hashes are held at a time when a corpus is counted.
+COUNTED_AT_ONCE = 1 << 20
+
+
+class Languages:
+    """The languages of ``COMMON_WORDS`` and ``more``, which gives the hashes of a language's common words."""
+
+    def __init__(self, more: dict[str, list[int]]):
+        lists = [list(dict.fromkeys(words.split())) for words in COMMON_WORDS.values()]
+        vocabulary = sorted(set().union(*lists))
+        # The forms in lower case, capitalised and in capitals are one word.
+        forms = {hash_of_word(form, False): k for k, w in enumerate(vocabulary) for form in (w.upper(), w.capitalize(), w)}
+        places = [[vocabulary.index(w) for w in words] for words in lists]
+        size = len(vocabulary)
+        for hashes in more.values():
+            for h in hashes:
+                if h not in forms:
+                    forms[h], size = size, size + 1
+            places.append(list(dict.fromkeys(forms[h] for h in hashes)))
+        self.names = [*COMMON_WORDS, *more]
+        self.learned = {name: k for k, name in enumerate(self.names) if name in more}
+        self.size = size
+        #: By language and slot, the place in the vocabulary; an empty slot points at the one after the last word, which stays 0.
+        self.places = np.array([x + [size] * (WORD_SLOTS - 1 - len(x)) for x in places])
+        self.hashes = np.array(sorted(forms), np.uint64)
+        self.form_places = np.array([forms[h] for h in sorted(forms)])
+
+
+LISTED = Languages({})
 
 STATS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -63,13 +87,13 @@ STATS = (
 )
 
 
-def _histograms(text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _histograms(text: np.ndarray, words: np.ndarray, languages: Languages) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the character classes (continuation bytes left out) and, by language, of its common words."""
     classes = np.bincount(_CLASS[text], minlength=CLASSES)[1:].astype(float)
-    at = np.minimum(np.searchsorted(_HASHES, words), len(_HASHES) - 1)
-    counts = np.bincount(_FORM_PLACES[at[_HASHES[at] == words]], minlength=len(_VOCABULARY) + 1)
-    found = np.zeros((len(LANGUAGES), WORD_SLOTS))
-    found[:, :-1] = counts[_PLACES]
+    at = np.minimum(np.searchsorted(languages.hashes, words), len(languages.hashes) - 1)
+    counts = np.bincount(languages.form_places[at[languages.hashes[at] == words]], minlength=languages.size + 1)
+    found = np.zeros((len(languages.names), WORD_SLOTS))
+    found[:, :-1] = counts[languages.places]
     found[:, -1] = len(words) - found.sum(axis=1)
     return classes / max(1.0, classes.sum()), found / max(1, len(words))
 
@@ -100,30 +124,63 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def language_references(documents: DataFrame, text: str = "text") -> np.ndarray:
+def corpus_languages(documents: DataFrame, text: str = "text", lang: str = "lang") -> Languages:
+    """The listed languages and all others that ``lang`` names, with their most frequent words over all texts."""
+    label = F.col(lang).cast("string")
+    other = documents.where(~F.lower(label).isin(*NO_LANGUAGE) & ~label.isin(*COMMON_WORDS)).select(text, label.alias("lang"))
+
+    def count(batches):
+        for batch in batches:
+            held, n = {}, 0
+            for name, words in zip(batch.column(1).to_pylist(), word_hashes(batch.column(0), False), strict=True):
+                held.setdefault(name, []).append(words)
+                n += len(words)
+                if n >= COUNTED_AT_ONCE:
+                    yield from counted(held)
+                    held, n = {}, 0
+            yield from counted(held)
+
+    def counted(held):
+        for name, words in held.items():
+            values, counts = np.unique(np.concatenate(words), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(counts)], ["lang", "word", "n"])
+
+    words = other.mapInArrow(count, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = words.withColumn("rank", F.row_number().over(order)).where(F.col("rank") < WORD_SLOTS)
+    more: dict[str, list[int]] = {}
+    for r in sorted(top.collect(), key=lambda r: (r["lang"], r["rank"])):
+        more.setdefault(r["lang"], []).append(r["word"] % (1 << 64))
+    return Languages(more)
+
+
+def language_references(documents: DataFrame, text: str = "text", languages: Languages = LISTED, lang: str | None = None) -> np.ndarray:
     """Mean histograms over all texts of at least ``MIN_WORDS`` words, one row per language.
 
-    Each task sums its texts; only those sums, of fixed size, are shuffled and
-    collected. A language without texts gets the mean over all languages, and an
-    empty table gives zeros.
+    A text counts for the language that ``lang`` names if its list was learned, and
+    otherwise for the listed one whose common words it uses most; one labelled with
+    none of the languages does not count. Each task sums its texts; only those sums, of fixed size, are shuffled and collected. A language
+    without texts gets the mean over all languages, and an empty table gives zeros.
     """
-    size = CLASSES - 1 + WORD_SLOTS
+    size, listed = CLASSES - 1 + WORD_SLOTS, len(COMMON_WORDS)
+    label = F.lit(next(iter(COMMON_WORDS))) if lang is None else F.col(lang).cast("string")
 
     def sums(batches):
-        total = np.zeros((len(LANGUAGES), size + 1))
+        total = np.zeros((len(languages.names), size + 1))
         for batch in batches:
             data, at = text_bytes(batch.column(0))
+            names = batch.column(1).to_pylist()
             for i, words in enumerate(word_hashes(batch.column(0), False)):
-                if len(words) < MIN_WORDS or 2 * _repeated_words(words) > len(words):
+                if names[i] not in languages.names or len(words) < MIN_WORDS or 2 * _repeated_words(words) > len(words):
                     continue
-                classes, found = _histograms(data[at[i] : at[i + 1]], words)
-                k = int(np.argmin(found[:, -1]))
+                classes, found = _histograms(data[at[i] : at[i + 1]], words, languages)
+                k = languages.learned.get(names[i], int(np.argmin(found[:listed, -1])))
                 total[k] += np.concatenate((classes, found[k], [1.0]))
         slot = np.arange(total.size)
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total.ravel())], ["slot", "total"])
 
-    rows = documents.select(text).mapInArrow(sums, "slot long, total double").groupBy("slot").agg(F.sum("total").alias("total"))
-    out = np.zeros((len(LANGUAGES), size + 1))
+    rows = documents.select(text, label).mapInArrow(sums, "slot long, total double").groupBy("slot").agg(F.sum("total").alias("total"))
+    out = np.zeros((len(languages.names), size + 1))
     for slot, total in rows.collect():
         out.flat[slot] = total
     everything = out.sum(axis=0)
@@ -131,33 +188,42 @@ def language_references(documents: DataFrame, text: str = "text") -> np.ndarray:
     return out[:, :-1] / np.maximum(out[:, -1:], 1)
 
 
-def quality_rules(text: str | Column, references: np.ndarray) -> Column:
+def quality_rules(text: str | Column, references: np.ndarray, languages: Languages = LISTED, lang: str | Column | None = None) -> Column:
     """A struct of counts, distances and the verdict ``kept`` for each text.
 
     A null or empty text has no words and fails. ``references`` comes from
-    ``language_references``.
+    ``language_references`` with the same ``languages``. ``lang`` labels the texts; without
+    it, all are taken to be in one of the languages.
     """
 
     by_class, by_word = references[:, : CLASSES - 1], references[:, CLASSES - 1 :]
 
-    def stats(texts: pa.Array) -> pa.Array:
+    def stats(texts: pa.Array, listed: pa.Array) -> pa.Array:
         data, at = text_bytes(texts)
         counts = np.zeros((5, len(texts)), np.int64)
         classes = np.zeros((len(texts), 1, CLASSES - 1))
-        common = np.zeros((len(texts), len(LANGUAGES), WORD_SLOTS))
+        common = np.zeros((len(texts), len(languages.names), WORD_SLOTS))
         for i, words in enumerate(word_hashes(texts, False)):
             raw = data[at[i] : at[i + 1]]
             kinds = np.bincount(raw, minlength=256)
             chars = len(raw) - kinds[128:192].sum() - kinds[SEPARATOR].sum()
             counts[:, i] = len(words), chars, kinds[list(SYMBOLS)].sum(), _repeated_lines(raw.tobytes()), _repeated_words(words)
-            classes[i, 0], common[i] = _histograms(raw, words)
+            classes[i, 0], common[i] = _histograms(raw, words, languages)
         n, repeated = counts[0], counts[4]
         failed = (n < MIN_WORDS) | (100 * repeated > 100 * MAX_REPEATED * n)
         character = _distance(classes, by_class).min(axis=1)
         word = _distance(common, by_word).min(axis=1)
         allowed = MAX_WORD_DISTANCE + NOISE / np.sqrt(np.maximum(n, 1))
-        strange = (character > MAX_CHARACTER_DISTANCE) | ((n >= MIN_WORDS_FOR_COMMON) & (word > allowed))
+        strange = (character > MAX_CHARACTER_DISTANCE) | (np.array(listed.to_pylist(), bool) & (n >= MIN_WORDS_FOR_COMMON) & (word > allowed))
         columns = [*counts, failed, character, word, ~failed & ~strange]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], [x.split()[0] for x in STATS.split(", ")])
 
-    return F.arrow_udf(stats, f"struct<{', '.join(x.replace(' ', ': ') for x in STATS.split(', '))}>")(text)
+    label = F.col(lang) if isinstance(lang, str) else lang
+    listed = F.lit(True) if label is None else F.coalesce(label.cast("string").isin(*languages.names), F.lit(False))
+    return F.arrow_udf(stats, f"struct<{', '.join(x.replace(' ', ': ') for x in STATS.split(', '))}>")(text, listed)
+
+
+def corpus_quality(documents: DataFrame) -> Column:
+    """``quality_rules`` for the texts of ``documents`` (text, lang), by the languages of all of them."""
+    languages = corpus_languages(documents)
+    return quality_rules("text", language_references(documents, languages=languages, lang="lang"), languages, "lang")

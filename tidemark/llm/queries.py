@@ -11,7 +11,7 @@ from tidemark.llm.contamination import contamination_report
 from tidemark.llm.main_text import main_text
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.private_data import private_data_report
-from tidemark.llm.quality import language_references, quality_rules
+from tidemark.llm.quality import corpus_quality
 from tidemark.llm.repeated_lines import drop_repeated_lines
 from tidemark.llm.similar_texts import similar_texts
 from tidemark.llm.token_counts import token_count
@@ -84,6 +84,5 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, distances and verdict of the quality rules for every document."""
-    documents = _table(spark, root, "documents").select("doc_id", "text")
-    verdict = quality_rules("text", language_references(documents))
-    return documents.select("doc_id", verdict.alias("q")).select("doc_id", "q.*")
+    documents = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    return documents.select("doc_id", corpus_quality(documents).alias("q")).select("doc_id", "q.*")
