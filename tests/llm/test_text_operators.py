@@ -123,6 +123,34 @@ def test_repeated_passages_stay_once(spark):
     assert rows[6] is None and rows[7] == ""
 
 
+def test_repeated_passages_equal_all_pairs(spark):
+    rng = random.Random(12)
+    lines = [prose(rng, n).replace("\n", " ") for n in [30] * 6 + [60, 5, 8, 12, 20, 45]]
+    texts = [*lines[:6], "\n".join(lines[:6]), "new\n" + "\n".join(lines[:6])]
+    texts += ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 9))) for _ in range(40)]
+    split = [t.split("\n") for t in texts]
+    want = {}
+    for d, text in enumerate(split):
+        gone = set()
+        for e in range(d + 1):
+            for shift in range(1 - len(split[e]), len(text)):
+                if e == d and shift <= 0:
+                    continue
+                run = []
+                for k in range(len(text) + 1):
+                    if k < len(text) and 0 <= k - shift < len(split[e]) and text[k] == split[e][k - shift]:
+                        run.append(k)
+                        continue
+                    if sum(len(text[j].split()) for j in run) >= repeated_lines.PASSAGE_WORDS:
+                        gone.update(run)
+                    run = []
+        if len(gone) < len(text):
+            want[d] = "\n".join(x for k, x in enumerate(text) if k not in gone)
+    assert want[7] == "new"
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(table).collect()} == want
+
+
 def test_private_data_equals_plain_patterns(spark):
     texts = list(ODD_TEXTS[:6]) + [
         "a@b.c_x@d.e 1.2.3.4.5.6.7.8 +1 (234) 567-8901. 4111 1111 1111 1111",

@@ -1,17 +1,18 @@
 """Delete passages that repeat an earlier one, line by line.
 
-A fingerprint covers consecutive lines with at least ``GRAM_WORDS`` words in all.
-Of two neighbouring fingerprints the smaller hash is kept (winnowing), and one of a
-single long line always is; so any passage of ``PASSAGE_WORDS`` words that two
-places share has a kept fingerprint in common. Every fingerprint is joined to the
-first place that has it (a repeat within a text to the one before it), and from there the match is extended line by line in both
-directions. A matched run of at least ``PASSAGE_WORDS`` words is deleted at the later
-place. The work for a passage grows with its copies, not with pairs of them.
+A passage is a run of whole lines with at least ``PASSAGE_WORDS`` words. A line goes
+if it stands in a passage that an earlier place has too. Any such passage holds a
+shortest one around the line: the one that starts there, the one that ends there, or
+one that starts before it. So it is enough to look up, for every line, the shortest
+passage that starts and the shortest that ends with it. Each is compared with the first
+text that has it, and within a text with its first place, which share all of it: the
+work grows with the number of lines, not with pairs of copies.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, chain
+from array import array
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +24,6 @@ from tidemark.llm.words import once_per_row
 from tidemark.session import cut_lineage
 
 PASSAGE_WORDS = 50
-GRAM_WORDS = 25
-
-
-LINES = "array<struct<at: int, hash: long, words: int>>"
 
 
 def _signed(value: int) -> int:
@@ -39,97 +36,69 @@ def text_lines(text: str) -> list[tuple[int, int, int]]:
     return [(at, _signed(xxh3_64_intdigest(" ".join(words))), len(words)) for at, words in found if words]
 
 
-def fingerprints(lines: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The winnowed fingerprints of a text: index of the first line, hash, and how many lines before the text had it last, or 0."""
-    grams: list[int | None] = []
-    end = words = 0
-    for k, line in enumerate(lines):
-        while end < len(lines) and words < GRAM_WORDS:
-            words += lines[end][2]
+def shortest_passages(words: list[int]) -> list[tuple[int, int]]:
+    """First and last line of the shortest passage that starts, and of the shortest that ends, with each line; ``words`` counts those of the lines."""
+    total = list(accumulate(words, initial=0))
+    found = set()
+    end = 0
+    for k in range(len(words)):
+        while end < len(words) and total[end] - total[k] < PASSAGE_WORDS:
             end += 1
-        covered = ",".join(str(x[1]) for x in lines[k:end])
-        grams.append(_signed(xxh3_64_intdigest(covered)) if words >= GRAM_WORDS else None)
-        words -= line[2]
-    out, last = [], {}
-    for k, gram in enumerate(grams):
-        sides = [g for g in (grams[k - 1] if k else None, grams[k + 1] if k + 1 < len(grams) else None)]
-        if gram is not None and (lines[k][2] >= GRAM_WORDS or any(g is None or gram <= g for g in sides)):
-            out.append((k, gram, k - last.get(gram, k)))
-            last[gram] = k
-    return out
+        if total[end] - total[k] < PASSAGE_WORDS:
+            break
+        found.add((k, end - 1))
+    start = 0
+    for k in range(len(words)):
+        while total[k + 1] - total[start + 1] >= PASSAGE_WORDS:
+            start += 1
+        if total[k + 1] - total[start] >= PASSAGE_WORDS:
+            found.add((start, k))
+    return sorted(found)
+
+
+def text_passages(text: str) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """The different shortest passages of a text, as hash and positions of the first and last line, and the lines of those that it had before."""
+    lines = text_lines(text)
+    hashes = memoryview(array("q", [x[1] for x in lines])).cast("B")
+    first: dict[int, tuple[int, int]] = {}
+    again: set[int] = set()
+    done = 0
+    for start, end in shortest_passages([x[2] for x in lines]):
+        passage = _signed(xxh3_64_intdigest(hashes[8 * start : 8 * end + 8]))
+        if passage in first:
+            again.update(lines[k][0] for k in range(max(start, done), end + 1))
+            done = max(done, end + 1)
+        else:
+            first[passage] = lines[start][0], lines[end][0]
+    return [(h, *place) for h, place in first.items()], sorted(again)
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    """Per row with a text: doc_id, key (hash of the text), lines and fingerprints."""
+    """Per row with a text: doc_id, key (hash of the text), hashes, starts and ends of its passages, and ``again``, the lines that repeat earlier ones of the text."""
     def describe(texts: pa.Array) -> pa.Array:
-        lines = [text_lines(x.as_py()) for x in texts]
-        grams = [fingerprints(x) for x in lines]
-        line, gram = pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())]), pa.struct([("place", pa.int32()), ("hash", pa.int64()), ("back", pa.int32())])
-        return pa.StructArray.from_arrays([_structs(lines, line), _structs(grams, gram)], ["lines", "grams"])
+        found = [text_passages(x.as_py()) for x in texts]
+        columns = [[[p[k] for p in passages] for passages, _ in found] for k in range(3)] + [[again for _, again in found]]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+        return pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds, strict=True)], ["hash", "start", "end", "again"])
 
-    described = once_per_row(describe, f"struct<lines: {LINES}, grams: array<struct<place: int, hash: long, back: int>>>")("text")
+    described = once_per_row(describe, "struct<hash: array<long>, start: array<int>, end: array<int>, again: array<int>>")("text")
     return documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"), described.alias("d")).select("doc_id", "key", "d.*")
 
 
-def _structs(rows: list[list[tuple]], kind: pa.StructType) -> pa.ListArray:
-    """Lists of tuples as an Arrow list of structs."""
-    flat = list(zip(*chain.from_iterable(rows), strict=True)) or [()] * kind.num_fields
-    offsets = pa.array(accumulate(map(len, rows), initial=0), pa.int32())
-    columns = [pa.array(c, f.type) for c, f in zip(flat, kind, strict=True)]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(kind)))
-
-
-def matched_lines(lines: list[dict], source: list[dict], shift: int, places: list[int]) -> set[int]:
-    """Positions of the lines in runs of ``PASSAGE_WORDS`` words that equal those of ``source``, ``shift`` lines earlier.
-
-    ``places`` are indexes of lines where the two are known to agree.
-    """
-    def same(k: int) -> bool:
-        return 0 <= k < len(lines) and 0 <= k - shift < len(source) and lines[k]["hash"] == source[k - shift]["hash"]
-
-    found: set[int] = set()
-    done = -1
-    for place in sorted(places):
-        if place <= done or not same(place):
-            continue
-        start = done = place
-        while same(start - 1):
-            start -= 1
-        while same(done + 1):
-            done += 1
-        if sum(x["words"] for x in lines[start : done + 1]) >= PASSAGE_WORDS:
-            found.update(x["at"] for x in lines[start : done + 1])
-    return found
-
-
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """The lines to delete: (doc_id, key, dropped), with the hash of the text and the positions of its lines, from 0.
 
-    Places are ordered by doc_id (null last), hash of the text and line. Repeated rows are one document.
+    Texts are ordered by doc_id (null last) and hash of the text. Repeated rows are one document.
     """
-    rows = _described(documents)
-    prints = rows.select("doc_id", "key", F.explode("grams").alias("g"))
-    prints = cut_lineage(prints.select(
-        F.col("g.hash").alias("hash"), F.col("g.back").alias("back"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", F.col("g.place").alias("place")).alias("at")
-    ))
-    again = prints.where("back > 0").select("at.doc_id", "at.key", "at.place", F.col("at.doc_id").alias("from_id"), F.col("at.key").alias("from_key"), F.col("back").alias("shift"))
-    prints = prints.where("back = 0")
-    first = prints.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("final")).where("first < final")
-    seeds = prints.join(first, "hash").where(F.col("at") > F.col("first"))
-    seeds = seeds.select("at.doc_id", "at.key", "at.place", F.col("first.doc_id").alias("from_id"), F.col("first.key").alias("from_key"), (F.col("at.place") - F.col("first.place")).alias("shift"))
-    seeds = seeds.unionByName(again).groupBy("doc_id", "key", "from_id", "from_key", "shift").agg(F.collect_set("place").alias("places"))
-    seeds = cut_lineage(seeds)
-
-    needed = seeds.select("key").union(seeds.select("from_key")).distinct()
-    lines = cut_lineage(rows.select("key", "lines").join(small_side(cut_lineage(needed)), "key", "left_semi").dropDuplicates(["key"]))
-    both = seeds.join(lines, "key").join(lines.select(F.col("key").alias("from_key"), F.col("lines").alias("source")), "from_key")
-
-    def drop(lines: pa.Array, source: pa.Array, shift: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(*(x.to_pylist() for x in (lines, source, shift, places)), strict=True)
-        return pa.array([sorted(matched_lines(*row)) for row in rows], pa.list_(pa.int32()))
-
-    runs = both.select("doc_id", "key", F.arrow_udf(drop, "array<int>")("lines", "source", "shift", "places").alias("dropped"))
-    return runs.where(F.size("dropped") > 0).groupBy("doc_id", "key").agg(F.array_distinct(F.flatten(F.collect_list("dropped"))).alias("dropped"))
+    rows = cut_lineage(_described(documents).where("size(hash) > 0"))
+    owner = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key").alias("owner")
+    first = rows.select(owner, F.explode("hash").alias("hash")).groupBy("hash").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
+    first = small_side(cut_lineage(first.where("n > 1").drop("n")))
+    places = rows.select(owner, F.explode(F.arrays_zip("hash", "start", "end")).alias("p")).select("owner", "p.*")
+    later = places.join(first, "hash").where(F.col("owner") > F.col("first"))
+    runs = later.select("owner.doc_id", "owner.key", F.sequence("start", "end").alias("dropped"))
+    runs = runs.unionByName(rows.where("size(again) > 0").select("doc_id", "key", F.col("again").alias("dropped")))
+    return runs.groupBy("doc_id", "key").agg(F.array_distinct(F.flatten(F.collect_set("dropped"))).alias("dropped"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
