@@ -107,6 +107,22 @@ def test_contamination_equals_search(spark):
     assert sorted((tuple(r)[:6] for r in found), key=str) == sorted(want, key=str)
 
 
+def test_reworded_benchmark_passages_are_seen(spark):
+    item = [f"item{k}" for k in range(40)]
+    around = [f"other{k}" for k in range(20)]
+    reworded = {
+        "replaced": [w if k % 8 else f"new{k}" for k, w in enumerate(item)],
+        "added": [x for k, w in enumerate(item) for x in ([w] if k % 8 else [w, f"new{k}"])],
+        "removed": [w for k, w in enumerate(item) if k % 8],
+        "same": item,
+        "none": [w if k % 3 else f"new{k}" for k, w in enumerate(item)],
+    }
+    table = spark.createDataFrame([(k, " ".join(around + w + around)) for k, w in reworded.items()], "doc_id string, text string")
+    found = contamination.contamination_report(table, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    near = {r.doc_id: (r.near_phrases, r.n_hit) for r in found.collect()}
+    assert near == {"replaced": (31, 0), "added": (31, 0), "removed": (31, 0), "same": (0, 40), "none": (0, 0)}
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(6)
     passage = "\n".join(prose(rng, 22).replace("\n", " ") for _ in range(4))

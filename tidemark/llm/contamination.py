@@ -1,26 +1,29 @@
 """Find benchmark passages in training texts with a positional inverted index.
 
 Every run of ``WINDOW`` words of a benchmark item is looked for (an item with
-fewer words is one run). The index holds, for a term, the texts and places where
-it stands. It is built for the rarest terms of the runs only, as counted over the
-whole corpus: a place of the k-th word of a run says where the run would start,
-and a start on which its two rarest terms agree is then compared word by word.
-Terms that nearly agree show a reworded passage. All of it is Spark
-expressions; words are runs of a-z (A-Z folded), 0-9 and all characters outside ASCII.
+fewer words is one run), also reworded: with up to one word in ``WORDS_PER_CHANGE``
+replaced, added or removed. A run is cut into one part more than that, so a
+change in each of the others leaves one part whole. The index holds, for the words that
+start a part, the texts and places where they stand together. A place says where the run
+would start, and there it is compared word by word: all of them for an exact match,
+and for a reworded one those that stand within ``SLOP`` words of their place. All of it
+is Spark expressions; words are runs of a-z (A-Z folded), 0-9 and all characters outside ASCII.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
+from tidemark.functions.bounded import BROADCAST_ROWS, small_side
 from tidemark.session import cut_lineage
 
 WINDOW = 10
-#: Terms that must agree on where a run starts.
-ANCHORS = 2
-#: Most places by which the terms of a reworded passage may be out of step.
+#: A reworded run may have one change for so many of its words.
+WORDS_PER_CHANGE = 5
+#: Most words of one entry of the index.
+TERM_WORDS = 3
+#: Most places by which the words of a reworded run may be out of step.
 SLOP = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,35 +42,57 @@ def benchmark_runs(benchmark: DataFrame) -> DataFrame:
     return runs.select("item_id", F.array_join("run", " ").alias("phrase"), "run").distinct()
 
 
-def anchor_terms(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The ``ANCHORS`` rarest terms of each phrase: (term, phrase, place in the phrase, length, anchors).
+def _length(phrase: Column) -> Column:
+    return F.size(F.split(phrase, " "))
 
-    ``texts`` has ``w``, the words of every training text; a term that none has comes first.
-    """
-    places = runs.select("phrase", "run").distinct().select("phrase", F.size("run").alias("length"), F.posexplode("run").alias("place", "term"))
-    vocabulary = small_side(cut_lineage(places.select("term").distinct()))
-    counts = texts.select(F.explode("w").alias("term")).join(vocabulary, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
-    counted = places.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    order = Window.partitionBy("phrase").orderBy("n", "place")
-    ranked = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ANCHORS)
-    return ranked.select("term", "phrase", "place", "length", F.least("length", F.lit(ANCHORS)).alias("anchors"))
 
+def _changes(length: Column) -> Column:
+    return F.floor(length / WORDS_PER_CHANGE).cast("int")
 
-def phrase_starts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Where phrases may stand: (key, phrase, start, length, exact).
 
-    ``texts`` has ``key`` and ``w``. ``exact`` rows have all anchors on one
-    start; the others have them within ``SLOP`` words of each other.
-    """
-    terms = small_side(cut_lineage(anchors.select("term").distinct()))
-    postings = texts.select("key", F.posexplode("w").alias("at", "term")).join(terms, "term", "left_semi").distinct()
-    starts = postings.join(small_side(anchors), "term").select("key", "phrase", "length", "anchors", "place", (F.col("at") - F.col("place")).alias("start"))
-    starts = starts.groupBy("key", "phrase", "length", "anchors", "start").agg(F.count("*").alias("agree"), F.min("place").alias("place"))
-    before = Window.partitionBy("key", "phrase").orderBy("start")
-    near = (F.col("start") - F.lag("start").over(before) <= SLOP) & (F.col("place") != F.lag("place").over(before))
-    exact = (F.col("agree") == F.col("anchors")) & (F.col("start") >= 0)
-    starts = starts.select("key", "phrase", "start", "length", exact.alias("exact"), F.coalesce(near, F.lit(False)).alias("near"))
-    return starts.where("exact or near").drop("near")
+def part_terms(runs: DataFrame) -> DataFrame:
+    """The first words of each part of each phrase: (term, size, phrase, place in the phrase), where ``term`` is the hash of ``size`` words."""
+    parts = _changes(F.size("run")) + 1
+    places = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.floor(k * F.size("run") / parts).cast("int"))
+    size = F.least(F.lit(TERM_WORDS), F.floor(F.size("run") / parts)).cast("int")
+    terms = runs.select("phrase", "run").distinct().select("phrase", "run", size.alias("size"), F.explode(places).alias("place"))
+    hashes = [F.when(F.col("size") == n, _term("run", F.col("place"), n)) for n in range(1, TERM_WORDS + 1)]
+    return terms.select(F.coalesce(*hashes).alias("term"), "size", "phrase", "place")
+
+
+def _term(words: str, place: Column, size: int) -> Column:
+    """Hash of the ``size`` words from ``place`` on."""
+    return F.xxhash64(F.lit(size), *(F.get(F.col(words), place + k) for k in range(size)))
+
+
+def _terms(words: str, size: int) -> Column:
+    """``_term`` at every place of ``words``; null if there are fewer words."""
+    places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+    return F.transform(places, lambda place: _term(words, place, size))
+
+
+def phrase_starts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where phrases may stand, exact or reworded: (key, phrase, start). ``texts`` has ``key`` and ``w``, the words."""
+    sizes = sorted(r["size"] for r in terms.select("size").distinct().collect())
+    index = small_side(terms.select("term", "phrase", "place"))
+    listed = small_side(cut_lineage(terms.select("term").distinct()), 10 * BROADCAST_ROWS)
+    found = None
+    for n in sizes:
+        postings = texts.select("key", F.posexplode(_terms("w", n)).alias("at", "term"))
+        postings = postings.join(listed, "term", "left_semi")
+        found = postings if found is None else found.unionByName(postings)
+    if found is None:
+        return terms.select(F.lit(0).cast("long").alias("key"), "phrase", F.col("place").alias("start"))
+    return found.join(index, "term").select("key", "phrase", (F.col("at") - F.col("place")).alias("start"))
+
+
+def _in_place(words: str, phrase: Column, start: Column) -> Column:
+    """How many words of ``phrase`` stand within ``SLOP`` words of their place if it starts at ``start``."""
+    def near(word: Column, k: Column) -> Column:
+        low = F.greatest(F.lit(1), start + k + 1 - SLOP)
+        return F.array_contains(F.slice(words, low, F.greatest(F.lit(0), start + k + 2 + SLOP - low)), word)
+
+    return F.size(F.filter(F.split(phrase, " "), near))
 
 
 def _covered(found: Column) -> Column:
@@ -84,12 +109,14 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_hit, the sorted ``items``, and near_phrases, the number of phrases it has only in reworded form."""
     texts = documents.select(F.xxhash64("text").alias("key"), words("text").alias("w"))
     runs = cut_lineage(benchmark_runs(benchmark))
-    starts = cut_lineage(phrase_starts(texts, cut_lineage(anchor_terms(texts, runs))))
-    found = F.collect_list(F.when(F.col("exact"), F.struct("start", "length", "phrase")))
-    wanted = starts.groupBy("key").agg(F.array_sort(found).alias("hits"), F.collect_set(F.when(~F.col("exact"), F.col("phrase"))).alias("near"))
-    whole = texts.join(small_side(cut_lineage(wanted)), "key").dropDuplicates(["key"])
-    same = F.filter("hits", lambda h: F.array_join(F.slice("w", h["start"] + 1, h["length"]), " ") == h["phrase"])
-    whole = whole.select("key", same.alias("hits"), "near")
+    starts = phrase_starts(texts, cut_lineage(part_terms(runs)))
+    wanted = cut_lineage(starts.groupBy("key").agg(F.collect_set(F.struct("start", "phrase")).alias("starts")))
+    whole = documents.select(F.xxhash64("text").alias("key"), "text").join(small_side(wanted), "key").dropDuplicates(["key"])
+    whole = whole.select("key", words("text").alias("w"), F.array_sort("starts").alias("starts"))
+    same = F.filter("starts", lambda h: (h["start"] >= 0) & (F.array_join(F.slice("w", F.greatest(F.lit(0), h["start"]) + 1, _length(h["phrase"])), " ") == h["phrase"]))
+    whole = whole.select("key", "w", "starts", F.transform(same, lambda h: F.struct(h["start"].alias("start"), _length(h["phrase"]).alias("length"), h["phrase"].alias("phrase"))).alias("hits"))
+    near = F.filter("starts", lambda h: _in_place("w", h["phrase"], h["start"]) >= _length(h["phrase"]) - _changes(_length(h["phrase"])))
+    whole = whole.select("key", "hits", F.transform(near, lambda h: h["phrase"]).alias("near"))
     phrases = F.array_distinct(F.transform("hits", lambda h: h["phrase"]))
     whole = cut_lineage(whole.select("key", "hits", _covered(F.col("hits")).alias("n_hit"), F.size(F.array_except("near", phrases)).alias("near_phrases"), phrases.alias("phrases")))
     items = whole.select("key", F.explode("phrases").alias("phrase")).join(small_side(runs.select("phrase", "item_id")), "phrase")
