@@ -209,6 +209,19 @@ def test_terms_near_one_address_are_removed(spark):
     assert texts[100] == "please see thing0 for details, mail [EMAIL] or text"
 
 
+def revealed(spark, texts):
+    found = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("spans", private_data.personal_spans("text"))
+    return {tuple(r) for r in private_data.revealing_terms(found).collect()}
+
+
+def test_copies_do_not_hide_revealing_terms(spark):
+    texts = [f"filler{k} words{k} zanzibar boss@corp.example" for k in range(5)]  # made up
+    others = [f"thing{k} for user{k}@x.example" for k in range(100)]
+    once = revealed(spark, texts + others)
+    assert ("boss@corp.example", "zanzibar") in once
+    assert revealed(spark, 9 * texts + others) == once
+
+
 def test_conversations_read_back(spark):
     rng = random.Random(7)
     parts = ["\\", "<", "#", ":", "\\b", "</turn>\n", "<more>", "### user: ", "\n", "word ", ""]

@@ -119,7 +119,7 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     near = cut_lineage(near.where(reveals))  # counts over all texts can only lower what a term reveals
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
     candidates = small_side(near.select("term").distinct())
-    texts = documents.select(words.alias("term")).join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
+    texts = documents.select(F.xxhash64("text").alias("key"), words.alias("term")).join(candidates, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("texts"))
     near = near.join(texts, "term").withColumn("of_term", F.greatest("texts", "of_term"))
     return near.where(reveals).select("entity", "term")
 
