@@ -222,6 +222,14 @@ def test_copies_do_not_hide_revealing_terms(spark):
     assert revealed(spark, 9 * texts + others) == once
 
 
+def test_names_inside_an_address_are_removed_beside_it(spark):
+    texts = [f"note{k}: Smith, write to smith@corp.example about{k}" for k in range(5)]  # made up
+    texts += [f"thing{k} for user{k}@x.example" for k in range(100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = private_data.find_private_data(table).where("doc_id = 0").select(private_data.sanitise("text", "all_spans")).first()[0]
+    assert "Smith" not in clean and clean.count("[EMAIL]") == 1
+
+
 def test_conversations_read_back(spark):
     rng = random.Random(7)
     parts = ["\\", "<", "#", ":", "\\b", "</turn>\n", "<more>", "### user: ", "\n", "word ", ""]

@@ -96,6 +96,19 @@ def personal_spans(text: str | Column) -> Column:
     return F.array_sort(F.concat(*map(of_kind, PATTERNS)))
 
 
+def _blanked(text: str, spans: str) -> Column:
+    """``text`` with spaces in place of its spans."""
+    text = F.col(text)
+
+    def add(done: Column, s: Column) -> Column:
+        start, end = F.greatest(done["at"], s["start"]), F.greatest(done["at"], s["end"])
+        between = F.substr(text, done["at"] + 1, start - done["at"])
+        return F.struct(end.alias("at"), F.concat(done["text"], between, F.repeat(F.lit(" "), end - start)).alias("text"))
+
+    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add)
+    return F.when(F.size(spans) > 0, F.concat(done["text"], F.substr(text, done["at"] + 1))).otherwise(text)
+
+
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """Terms that give an entity away: (entity, term).
 
@@ -106,13 +119,13 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
         " ", F.substr("text", F.greatest(F.lit(1), F.col("s.start") - NEAR + 1), F.least(F.lit(NEAR), F.col("s.start"))),
         F.substr("text", F.col("s.end") + 1, F.lit(NEAR)),
     ))
-    mentions = documents.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
+    mentions = documents.where(F.size("spans") > 0).select(_blanked("text", "spans").alias("text"), F.explode("spans").alias("s"))
     mentions = cut_lineage(mentions.select(F.lower("s.value").alias("entity"), around.alias("around")).distinct())
     entities = mentions.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= LEAST_MENTIONS)
     terms = mentions.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(WORD), F.lit(0)))).alias("term"))
     total = mentions.count()
     of_term = terms.groupBy("term").agg(F.count("*").alias("of_term"))
-    near = terms.where(~F.contains("entity", F.col("term"))).groupBy("entity", "term").agg(F.count("*").alias("together"))
+    near = terms.groupBy("entity", "term").agg(F.count("*").alias("together"))
     near = near.where(F.col("together") >= LEAST_MENTIONS).join(entities, "entity").join(of_term, "term")
     revealed = F.log2(F.col("together") * F.lit(total) / (F.col("of_term") * F.col("of_entity")))
     reveals = revealed > DISCLOSURE * F.log2(F.lit(total) / F.col("of_entity"))
@@ -139,7 +152,7 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     named = named.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
     found = found.join(small_side(cut_lineage(named)), F.when(F.size("spans") > 0, keyed) == F.col("key"), "left")
     pattern = F.concat(F.lit(r"(?i)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    more = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("spans", _matches(F.col("text"), "term", pattern))))
+    more = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("spans", _matches(_blanked("text", "spans"), "term", pattern))))
     return found.select("doc_id", "text", "spans", F.coalesce(more, "spans").alias("all_spans"))
 
 
