@@ -230,6 +230,16 @@ def test_names_inside_an_address_are_removed_beside_it(spark):
     assert "Smith" not in clean and clean.count("[EMAIL]") == 1
 
 
+def test_revealing_terms_come_from_whole_texts(spark):
+    rng = random.Random(13)
+    sign = "-- \nBob Émile, third floor of the northern building, please ring twice before you come in and leave parcels below\nboss@corp.example"
+    texts = [f"Ann\n{prose(rng, 100)}\n{sign}" for _ in range(5)]  # made up
+    texts += [f"{prose(rng, 100)} user{k}@x.example" for k in range(100)]
+    found = revealed(spark, texts)
+    assert {("boss@corp.example", t) for t in ("ann", "bob", "émile")} <= found
+    assert not any(term in WORDS for _, term in found)
+
+
 def test_conversations_read_back(spark):
     rng = random.Random(7)
     parts = ["\\", "<", "#", ":", "\\b", "</turn>\n", "<more>", "### user: ", "\n", "word ", ""]

@@ -1,10 +1,10 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find email addresses, IP addresses, card and phone numbers. Other
-words can reveal them too: a word that appears almost only next to one address
+words can reveal them too: a word that appears almost only in texts with one address
 identifies its owner when the address itself is gone. The corpus tells which
-words do. With N mentions in different surroundings, n(e) of them of an entity e,
-and n(t) texts that hold a term t, the term reveals
+words do. With N different texts, n(e) of them with an entity e, and n(t) with a
+term t outside of such data, the term reveals
 
     log2(n(t, e) * N / (n(t) * n(e)))    of the    log2(N / n(e))
 
@@ -31,12 +31,10 @@ PATTERNS = {
 }
 #: Without a match of these a text has none of that kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
-#: Characters on either side of a mention whose words count as near it.
-NEAR = 80
-#: A term must be near an entity in this many different surroundings.
-LEAST_MENTIONS = 3
+#: A term must stand with an entity in this many different texts.
+LEAST_TEXTS = 3
 DISCLOSURE = 0.9
-WORD = r"[\p{L}\p{N}]{4,}"
+WORD = r"[\p{L}\p{N}]+"
 SPANS = "array<struct<start: int, place: int, end: int, kind: string, value: string>>"
 
 
@@ -112,29 +110,38 @@ def _blanked(text: str, spans: str) -> Column:
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """Terms that give an entity away: (entity, term).
 
-    ``documents`` has text and spans. Mentions in the same surroundings, as in
-    copies of a text, count once. Counts cover all documents.
+    ``documents`` has text and spans. Copies of a text count once. Counts cover all documents.
     """
-    around = F.lower(F.concat_ws(
-        " ", F.substr("text", F.greatest(F.lit(1), F.col("s.start") - NEAR + 1), F.least(F.lit(NEAR), F.col("s.start"))),
-        F.substr("text", F.col("s.end") + 1, F.lit(NEAR)),
-    ))
-    mentions = documents.where(F.size("spans") > 0).select(_blanked("text", "spans").alias("text"), F.explode("spans").alias("s"))
-    mentions = cut_lineage(mentions.select(F.lower("s.value").alias("entity"), around.alias("around")).distinct())
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= LEAST_MENTIONS)
-    terms = mentions.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(WORD), F.lit(0)))).alias("term"))
-    total = mentions.count()
-    of_term = terms.groupBy("term").agg(F.count("*").alias("of_term"))
-    near = terms.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    near = near.where(F.col("together") >= LEAST_MENTIONS).join(entities, "entity").join(of_term, "term")
-    revealed = F.log2(F.col("together") * F.lit(total) / (F.col("of_term") * F.col("of_entity")))
-    reveals = revealed > DISCLOSURE * F.log2(F.lit(total) / F.col("of_entity"))
-    near = cut_lineage(near.where(reveals))  # counts over all texts can only lower what a term reveals
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
+    def terms_of(text: str | Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+    keyed = documents.select(F.xxhash64("text").alias("key"), "text", "spans")
+    total = keyed.select("key").distinct().count()
+    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    mentions = keyed.where(F.size("spans") > 0).select("key", entities.alias("entities"), terms_of(_blanked("text", "spans")).alias("terms"))
+    mentions = cut_lineage(mentions.dropDuplicates(["key"]))
+
+    def reveals(together: Column) -> Column:
+        revealed = F.log2(together * F.lit(total) / (F.col("of_term") * F.col("of_entity")))
+        return revealed > DISCLOSURE * F.log2(F.lit(total) / F.col("of_entity"))
+
+    named = mentions.select("key", F.explode("entities").alias("entity"))
+    of_entity = cut_lineage(named.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= LEAST_TEXTS))
+    most = of_entity.agg(F.max("of_entity")).first()[0] or 0
+    named = named.join(small_side(of_entity), "entity")
+    terms = mentions.select("key", F.explode("terms").alias("term"))
+    # A term in more texts than this reveals too little of any entity, even if it stands in all texts with it.
+    of_term = terms.groupBy("term").agg(F.count("*").alias("of_term")).where(F.col("of_term").between(LEAST_TEXTS, most**DISCLOSURE * total ** (1 - DISCLOSURE) + 1))
+    terms = terms.join(small_side(cut_lineage(of_term)), "term")
+    near = terms.join(named, "key").where(reveals(F.least("of_term", "of_entity")))
+    near = near.groupBy("entity", "term", "of_entity", "of_term").agg(F.count("*").alias("together"))
+    near = cut_lineage(near.where((F.col("together") >= LEAST_TEXTS) & reveals(F.col("together"))))  # texts without any entity can only lower what a term reveals
     candidates = small_side(near.select("term").distinct())
-    texts = documents.select(F.xxhash64("text").alias("key"), words.alias("term")).join(candidates, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("texts"))
-    near = near.join(texts, "term").withColumn("of_term", F.greatest("texts", "of_term"))
-    return near.where(reveals).select("entity", "term")
+    others = keyed.select("key", "text").join(small_side(mentions.select("key")), "key", "left_anti")
+    others = others.select("key", F.explode(terms_of("text")).alias("term")).join(candidates, "term", "left_semi").distinct()
+    near = near.join(others.groupBy("term").agg(F.count("*").alias("others")), "term", "left")
+    near = near.withColumn("of_term", F.col("of_term") + F.coalesce("others", F.lit(0)))
+    return near.where(reveals(F.col("together"))).select("entity", "term")
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:
@@ -151,7 +158,7 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     named = named.select("key", F.lower("entity").alias("entity")).distinct().join(small_side(terms), "entity")
     named = named.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
     found = found.join(small_side(cut_lineage(named)), F.when(F.size("spans") > 0, keyed) == F.col("key"), "left")
-    pattern = F.concat(F.lit(r"(?i)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     more = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("spans", _matches(_blanked("text", "spans"), "term", pattern))))
     return found.select("doc_id", "text", "spans", F.coalesce(more, "spans").alias("all_spans"))
 
