@@ -16,11 +16,16 @@ from tidemark.llm.repeated_lines import drop_repeated_lines
 from tidemark.llm.similar_texts import similar_texts
 from tidemark.llm.token_counts import token_count
 from tidemark.llm.toxicity import fit_toxicity, labelled_texts, toxicity_score
+from tidemark.llm.whitening import fixed_point, whitened_vectors
+from tidemark.llm.windows import pack_in_order
 from tidemark.sources.tables import table_path
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 #: Documents with more tokens than this do not fit one context.
 TOKEN_LIMIT = 4096
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+#: The token after each document in training sequences.
+END_TOKEN = 2
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +91,19 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, distances and verdict of the quality rules for every document."""
     documents = _table(spark, root, "documents").select("doc_id", "text", "lang")
     return documents.select("doc_id", corpus_quality(documents).alias("q")).select("doc_id", "q.*")
+
+
+def document_windows(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as training sequences in reading order, one row for each piece, with a checksum of its token ids.
+
+    The tokenizer's folder is ``tokenizer_dir``, or else the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+    pieces = pack_in_order(_table(spark, root, "documents"), path, END_TOKEN)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first whitened components of all embeddings, on a grid of 1/64 around a shifted origin."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", fixed_point("embedding", scale=64, shift=1_000_000).alias("vector"))
+    return whitened_vectors(vectors)
