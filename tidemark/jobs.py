@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
+from tidemark.functions.bounded import found_once, small_side
 from tidemark.functions.logpos import ROW_COLUMNS, position
 from tidemark.operators import audit, changelog as cl, ddl, load, moves, replica, routing, snapshots, transactions as tx
 from tidemark.plans import archived, catalog as cat_plans, cutover, restore
 from tidemark.session import cut_lineage, work_dir
 from tidemark.sources import listing, positions, publish
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import apply as sapply, counts as scounts
+from tidemark.streaming import apply as sapply, counts as scounts, progress
 
 #: Restore time used by the restore jobs.
 RESTORE_TS = "2026-03-15 14:02:38"
@@ -270,7 +270,7 @@ def _snapshot_copy(spark: SparkSession, root: str, snapshot_ts: str) -> tuple[Da
     """Every shard's rows at the snapshot time, and each shard's last included change."""
     base = _t(spark, root, "base_rows")
     changes = _t(spark, root, "row_changes")
-    stops = small_side(cl.stop_points(changes, snapshot_ts))
+    stops = found_once(cl.stop_points(changes, snapshot_ts))
     included = cl.until_time(changes, snapshot_ts, stops=stops)
     rows = cl.apply_changes(base, included)
     last = included.groupBy("shard_id").agg(
@@ -583,6 +583,14 @@ def binlog_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     return scounts.stored_changes(spark, f"{out}/store")
 
 
+def move_progress_stream(spark: SparkSession, root: str) -> DataFrame:
+    """How far each move's source log is unbroken since its dump, followed as a stream; returns the final state."""
+    starts = progress.move_starts(_t(spark, root, "move_job_log"), _t(spark, root, "position_files"))
+    out = work_dir(spark, "move_progress_stream")
+    progress.start_move_progress(stream_table(spark, root, "row_changes"), starts, f"{out}/progress", f"{out}/checkpoint").awaitTermination()
+    return progress.move_progress(spark, starts, f"{out}/progress")
+
+
 def table_move(spark: SparkSession, root: str) -> DataFrame:
     """Every caught-up table move run through catch-up, fence check, reroute and publish; one row per job and table."""
     from tidemark.plans import moves as move_plans

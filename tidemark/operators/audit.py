@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
+from tidemark.functions.bounded import found_once, small_side
 from tidemark.functions.logpos import IMAGE, ROW_COLUMNS, ROW_KEY, position
 from tidemark.operators import changelog as cl
 from tidemark.operators.snapshots import MAX_AGE_S, seconds_between
@@ -188,7 +188,7 @@ def net_changes_between(base: DataFrame, changes: DataFrame, t1: str, t2: str) -
 
     One aggregation per key takes the last change before each time's stop point.
     """
-    stops = small_side(
+    stops = found_once(
         cl.stop_points(changes, t1, "s1").join(cl.stop_points(changes, t2, "s2"), "shard_id", "full_outer")
     )
     c = changes.join(stops, "shard_id", "left")
@@ -242,7 +242,7 @@ def daily_state_checksums(base: DataFrame, changes: DataFrame, first_day: str, l
         lambda i: F.array_min(F.transform(F.filter(F.col("ms"), lambda e: e["k"] > i), lambda e: e["m"])),
     )
     # two integer columns per day cut, so the per-change test below is plain compiled comparisons
-    stops = small_side(
+    stops = found_once(
         per_shard.select("shard_id", stops_arr.alias("stops")).select(
             "shard_id",
             *[c for i in range(n_days) for c in (F.col("stops")[i]["f"].alias(f"sf_{i}"), F.col("stops")[i]["p"].alias(f"sp_{i}"))],
@@ -393,7 +393,7 @@ def resume_points(info_files: DataFrame, changes: DataFrame) -> DataFrame:
     info = info.where(all_valid).join(shard_uuids(changes), "shard_id", "left")
     mine = F.filter(F.col("entries"), lambda e: entry_uuid(e) == F.col("gtid_uuid"))
     applied = F.coalesce(F.array_max(F.transform(mine, lambda e: entry_upper(e))), F.lit(0)).cast("long")
-    req = small_side(info.select("path", "snapshot_path", "shard_id", "gtid_uuid", applied.alias("applied_seq")))
+    req = found_once(info.select("path", "snapshot_path", "shard_id", "gtid_uuid", applied.alias("applied_seq")))
     seg = changes.groupBy("shard_id", "gtid_uuid", "log_file_idx").agg(F.max("gtid_seq").alias("seg_max"))
     first_seg = (
         seg.join(req, ["shard_id", "gtid_uuid"])
@@ -401,7 +401,7 @@ def resume_points(info_files: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.min("log_file_idx").alias("log_file_idx"))
     )
-    req2 = small_side(req.select("path", "shard_id", "gtid_uuid", "applied_seq").join(first_seg, "path"))
+    req2 = found_once(req.select("path", "shard_id", "gtid_uuid", "applied_seq").join(first_seg, "path"))
     hit = (
         changes.join(req2, ["shard_id", "gtid_uuid", "log_file_idx"])
         .where(F.col("gtid_seq") > F.col("applied_seq"))

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
+from tidemark.functions.bounded import found_once
 from tidemark.functions.logpos import CHANGE_COLUMNS, IMAGE, POSITION, ROW_COLUMNS, ROW_KEY, position
 from tidemark.functions.specs import explode_specs
 
@@ -56,7 +56,7 @@ def stop_points(changes: DataFrame, t: str | Column, name: str = "stop") -> Data
 
 def until_time(changes: DataFrame, t: str, stops: DataFrame | None = None) -> DataFrame:
     """Changes before each shard's stop point for ``t`` (all of them if it has none)."""
-    stops = small_side(stop_points(changes, t)) if stops is None else stops
+    stops = found_once(stop_points(changes, t)) if stops is None else stops
     cut = changes.join(stops, "shard_id", "left")
     return cut.where(F.col("stop").isNull() | (position() < F.col("stop"))).select(*changes.columns)
 

@@ -7,13 +7,12 @@ Every status update is appended to the move log as ``(job_id, seq, status)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
-from tidemark.functions.logpos import binlog_number, position
+from tidemark.functions.bounded import found_once, small_side
+from tidemark.functions.logpos import POSITION, binlog_number, position
 from tidemark.functions.specs import explode_specs
-from tidemark.operators import changelog as cl
 from tidemark.operators.snapshots import exact_seconds
 
 STATUSES = ["not_started", "caught_up", "renamed", "rerouted"]
@@ -92,10 +91,11 @@ def move_spec_validate(move_log: DataFrame, routes: DataFrame, nodes: DataFrame)
 
 
 def job_phase_times(move_log: DataFrame) -> DataFrame:
-    """Per job the least logged_at of caught_up and renamed rows."""
+    """Per job the least logged_at of caught_up, renamed and rerouted rows."""
     return move_log.groupBy("job_id").agg(
         F.min(F.when(F.col("status") == "caught_up", F.col("logged_at"))).alias("caught_up_at"),
         F.min(F.when(F.col("status") == "renamed", F.col("logged_at"))).alias("renamed_at"),
+        F.min(F.when(F.col("status") == "rerouted", F.col("logged_at"))).alias("rerouted_at"),
     )
 
 
@@ -103,7 +103,7 @@ def moved_tables(move_log: DataFrame, status: str) -> DataFrame:
     """Jobs with a ``status`` row, one row per item of that row's table list
     (any format): job_id, cluster_id, src_shard_id, dst_shard_id, item_no,
     three_parts, db_name, table_name, start_file_idx and start_pos (the dump
-    position, the next one to read), caught_up_at and renamed_at.
+    position, the next one to read), caught_up_at, renamed_at and rerouted_at.
 
     When a job has several rows with that status, the one with the greatest
     ``seq`` is used.
@@ -125,7 +125,7 @@ def moved_tables(move_log: DataFrame, status: str) -> DataFrame:
     ).join(job_phase_times(move_log), "job_id", "left")
     return explode_specs(
         latest, "table_list",
-        ["job_id", "cluster_id", "src_shard_id", "dst_shard_id", "start_file_idx", "start_pos", "caught_up_at", "renamed_at"],
+        ["job_id", "cluster_id", "src_shard_id", "dst_shard_id", "start_file_idx", "start_pos", "caught_up_at", "renamed_at", "rerouted_at"],
     )
 
 
@@ -155,44 +155,40 @@ def held_locks(locks: DataFrame, move_log: DataFrame, grace_s: int = 60) -> Data
     )
 
 
-def cutover_check(changes: DataFrame, move_log: DataFrame) -> DataFrame:
+def cutover_check(changes: DataFrame, move_log: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Per moved table: changes pending between the applied position and the
-    fence, and changes past the fence; ready when both are zero.
+    fence, and changes after the fence up to the reroute; ready when both are zero.
 
-    Stand-ins on the source shard: the applied position is its last change
-    logged at or before the job's first caught_up time, the fence its last
-    change at or before the first renamed time.
+    Fence and reroute are the source shard's last changes logged at or before the
+    job's first renamed and rerouted times; until it is rerouted, all that follows the
+    fence counts. ``applied`` (job_id, applied: a position) says how far each job's
+    copy has come, NULL for not at all; without it, the last change by the first caught_up time stands in.
     """
     t = moved_tables(move_log, "renamed").where("three_parts")
-    jobs = small_side(t.select("job_id", F.col("src_shard_id").alias("shard_id"), "caught_up_at", "renamed_at").distinct())
-    d = cl.distinct_changes(changes.join(jobs.select("shard_id").distinct(), "shard_id", "left_semi"))
-    seconds = d.groupBy("shard_id", "log_ts").agg(F.max(position()).alias("last"))  # all that a time can choose from
-    marks = (
-        seconds.join(jobs, "shard_id")
-        .groupBy("job_id")
-        .agg(
-            F.max(F.when(F.col("log_ts") <= F.col("caught_up_at"), F.col("last"))).alias("applied"),
-            F.max(F.when(F.col("log_ts") <= F.col("renamed_at"), F.col("last"))).alias("fence"),
-        )
-    )
-    tables = small_side(
-        t.select("job_id", F.col("src_shard_id").alias("shard_id"), "db_name", "table_name").distinct().join(marks, "job_id", "left")
+    jobs = t.select("job_id", F.col("src_shard_id").alias("shard_id"), "caught_up_at", "renamed_at", "rerouted_at").distinct()
+    jobs = found_once(jobs)
+    seconds = changes.join(jobs.select("shard_id").distinct(), "shard_id", "left_semi")
+    seconds = seconds.groupBy("shard_id", "log_ts").agg(F.max(position()).alias("last"))  # all that a time can choose from
+
+    def last_by(time: str) -> Column:
+        return F.max(F.when(F.col("log_ts") <= F.col(time), F.col("last")))
+
+    marks = seconds.join(jobs, "shard_id").groupBy("job_id").agg(
+        last_by("caught_up_at").alias("applied"), last_by("renamed_at").alias("fence"), last_by("rerouted_at").alias("reroute")
     )
+    if applied is not None:
+        marks = marks.drop("applied").join(applied, "job_id", "left")
+    tables = t.select("job_id", F.col("src_shard_id").alias("shard_id"), "db_name", "table_name", "rerouted_at").distinct()
+    tables = found_once(tables.join(marks, "job_id", "left"))
     pos = position()
     after_applied = F.col("applied").isNull() | (pos > F.col("applied"))
-    upto_fence = F.col("fence").isNotNull() & (pos <= F.col("fence"))
     past = F.col("fence").isNull() | (pos > F.col("fence"))
-    counted = (
-        d.join(tables, ["shard_id", "db_name", "table_name"], "inner")
-        .groupBy("job_id", "db_name", "table_name")
-        .agg(
-            F.sum((after_applied & upto_fence).cast("long")).alias("pending"),
-            F.sum(past.cast("long")).alias("past_fence"),
-        )
+    concerned = F.col("rerouted_at").isNull() | F.coalesce(pos <= F.col("reroute"), F.lit(False))
+    table = ["job_id", "db_name", "table_name"]
+    counted = changes.join(tables, ["shard_id", "db_name", "table_name"]).dropDuplicates(["job_id", *POSITION]).groupBy(*table).agg(
+        F.count_if(after_applied & ~past).alias("pending"), F.count_if(past & concerned).alias("past_fence")
     )
-    g = tables.select("job_id", "db_name", "table_name").join(counted, ["job_id", "db_name", "table_name"], "left").select(
-        "job_id", "db_name", "table_name",
-        F.coalesce(F.col("pending"), F.lit(0)).cast("long").alias("pending"),
-        F.coalesce(F.col("past_fence"), F.lit(0)).cast("long").alias("past_fence"),
+    g = tables.select(*table).join(counted, table, "left").select(
+        *table, F.coalesce("pending", F.lit(0)).cast("long").alias("pending"), F.coalesce("past_fence", F.lit(0)).cast("long").alias("past_fence")
     )
-    return g.select("job_id", "db_name", "table_name", "pending", "past_fence", ((F.col("pending") == 0) & (F.col("past_fence") == 0)).alias("ready"))
+    return g.withColumn("ready", (F.col("pending") == 0) & (F.col("past_fence") == 0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
+from tidemark.functions.bounded import found_once, small_side
 from tidemark.functions.logpos import position
 from tidemark.operators import changelog as cl
 from tidemark.session import cut_lineage
@@ -66,7 +66,7 @@ def committed_by(commit_log: DataFrame, cut_ts: str) -> DataFrame:
 def split_txns_at_time(changes: DataFrame, t: str) -> DataFrame:
     """Distributed transactions a plain per-shard cut at T splits."""
     d = cl.distinct_changes(changes.where(F.col("txn_id").isNotNull()))
-    stops = small_side(cl.stop_points(changes, t))
+    stops = found_once(cl.stop_points(changes, t))
     flagged = d.join(stops, "shard_id", "left").withColumn(
         "kept", F.col("stop").isNull() | (position() < F.col("stop"))
     )
@@ -90,7 +90,7 @@ def consistent_cut_positions(changes: DataFrame, t: str) -> DataFrame:
     is checkpointed once and joined with it each round.
     """
     d = cl.distinct_changes(changes)
-    start = small_side(cl.stop_points(changes, t, name="cut"))
+    start = found_once(cl.stop_points(changes, t, name="cut"))
     branches = cut_lineage(
         d.where(F.col("txn_id").isNotNull())
         .groupBy("cluster", "txn_id", "shard_id")

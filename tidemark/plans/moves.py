@@ -7,6 +7,10 @@ checks every table against the write fence, finds sessions still holding
 locks on them, and reroutes every compute node. The copies and the new routes
 of the jobs whose every table is ready are published together, as one
 version; nothing is published for a job with a table that is not ready.
+
+A copy is complete only up to the first gap in its source log. The stream keeps, next to
+the copies, the runs of transactions that have arrived; the end of the run that continues the dump is the
+applied position, so a lost log segment holds a move back whatever came after it.
 """
 
 from __future__ import annotations
@@ -15,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import small_side
-from tidemark.functions.logpos import binlog_number
+from tidemark.functions.logpos import binlog_number, position
 from tidemark.operators import ddl, moves, replica, routing
 from tidemark.session import cut_lineage
 from tidemark.sources import publish
 from tidemark.sources.positions import dump_positions
-from tidemark.streaming import apply as sapply
+from tidemark.streaming import apply as sapply, progress
 
 
 def job_channels(move_log: DataFrame, samples: DataFrame) -> DataFrame:
@@ -53,7 +57,8 @@ def table_move(
     """Run every caught-up move and report per job and table.
 
     Columns: job_id, db_name, table_name, rows_copied, dump_agrees,
-    channel_drained, pending, past_fence, ready, lock_rows, routes_moved,
+    channel_drained, applied_seq and fence_seq (the last transactions applied without a gap and
+    before the write fence), pending, past_fence, ready, lock_rows, routes_moved,
     published.
     """
     moved = moves.moved_tables(move_log, "caught_up")
@@ -71,7 +76,12 @@ def table_move(
 
     initial = sapply.initial_copies(base, changes, specs)
     publish.publish(initial, f"{out_root}/initial", note="copies at the dump positions")
-    q = sapply.start_catchup_stream(change_stream, specs, f"{out_root}/deltas", f"{out_root}/checkpoint")
+    starts = small_side(cut_lineage(progress.move_starts(move_log, files)))
+
+    def note_progress(batch: DataFrame, batch_id: int) -> None:
+        progress.record_progress(batch, batch_id, starts, f"{out_root}/progress")
+
+    q = sapply.start_catchup_stream(change_stream, specs, f"{out_root}/deltas", f"{out_root}/checkpoint", after_batch=note_progress)
     q.awaitTermination()
     copies = sapply.caught_up_tables(spark, publish.read_current(spark, f"{out_root}/initial"), f"{out_root}/deltas")
     copies = cut_lineage(copies)
@@ -82,7 +92,11 @@ def table_move(
         "job_id", F.coalesce(F.col("caught_up"), F.lit(False)).alias("channel_drained")
     )
 
-    cut = cut_lineage(moves.cutover_check(changes, move_log))
+    reached = cut_lineage(progress.move_progress(spark, starts, f"{out_root}/progress"))
+    applied = F.when(F.col("applied_pos").isNotNull(), position("applied_file_idx", "applied_pos")).alias("applied")
+    cut = moves.cutover_check(changes, move_log, reached.select("job_id", applied))
+    cut = cut.join(reached.select("job_id", "applied_seq", "fence_seq", "safe"), "job_id")
+    cut = cut_lineage(cut.withColumn("ready", F.col("ready") & F.col("safe")).drop("safe"))
     lock_rows = (
         moves.held_locks(locks, move_log)
         .groupBy("job_id", F.col("object_schema").alias("db_name"), F.col("object_name").alias("table_name"))
@@ -128,7 +142,7 @@ def table_move(
         "job_id", "db_name", "table_name",
         F.coalesce(F.col("rows_copied"), F.lit(0)).cast("long").alias("rows_copied"),
         "dump_agrees", F.coalesce(F.col("channel_drained"), F.lit(False)).alias("channel_drained"),
-        "pending", "past_fence", F.coalesce(F.col("ready"), F.lit(False)).alias("ready"),
+        "applied_seq", "fence_seq", "pending", "past_fence", F.coalesce(F.col("ready"), F.lit(False)).alias("ready"),
         F.coalesce(F.col("lock_rows"), F.lit(0)).cast("long").alias("lock_rows"),
         F.coalesce(F.col("routes_moved"), F.lit(0)).cast("long").alias("routes_moved"),
         F.coalesce(F.col("published"), F.lit(False)).alias("published"),

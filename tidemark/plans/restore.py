@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
+from tidemark.functions.bounded import found_once, small_side
 from tidemark.functions.logpos import ROW_COLUMNS
 from tidemark.operators import changelog as cl
 from tidemark.operators.snapshots import snapshot_asof
@@ -171,6 +171,6 @@ def consistent_restore(base: DataFrame, changes: DataFrame, commit_log: DataFram
     only if the commit log cut at T holds a ``commit`` for it.
     """
     committed = committed_by(commit_log, restore_ts)
-    local = cl.until_time(changes.where(F.col("txn_id").isNull()), restore_ts, stops=small_side(cl.stop_points(changes, restore_ts)))
+    local = cl.until_time(changes.where(F.col("txn_id").isNull()), restore_ts, stops=found_once(cl.stop_points(changes, restore_ts)))
     dist = changes.where(F.col("txn_id").isNotNull()).join(committed, ["cluster", "txn_id"], "left_semi")
     return cl.apply_changes(base, local.unionByName(dist))

@@ -36,10 +36,7 @@ def entry_uuid(entry: Column) -> Column:
 
 def entry_upper(entry: Column) -> Column:
     """The upper bound of ``uuid:a-b`` (b) or ``uuid:n`` (n); NULL if malformed."""
-    rest = F.substring_index(entry, ":", -1)
-    bound = F.element_at(F.split(rest, "-", -1), -1)
-    one_colon = F.size(F.split(entry, ":", -1)) == 2
-    return F.when(one_colon & bound.rlike("^[0-9]+$"), bound.try_cast("long"))
+    return F.when(entry.rlike("^[^:]*:([0-9]+-)?[0-9]+$"), F.regexp_extract(entry, "[0-9]+$", 0).try_cast("long"))
 
 
 def entry_valid(entry: Column) -> Column:

@@ -9,6 +9,8 @@ the result independent of batch boundaries, arrival order and repeats.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +32,19 @@ def _delta_schema(spark: SparkSession, extra_keys: list[str]):
     return sample.select(*extra_keys, *ROW_KEY, *VALUE_COLS, "last_pos").schema
 
 
+def _fold_rows(deltas: DataFrame) -> DataFrame:
+    return dl.fold_last(deltas, ROW_KEY, VALUE_COLS)
+
+
+def _fold_copies(deltas: DataFrame) -> DataFrame:
+    return dl.fold_last(deltas, ["job_id", *ROW_KEY], VALUE_COLS)
+
+
 def start_replica_table_stream(changes: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start applying a stream of changes as per-batch deltas under ``out_root``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        dl.write_delta(cl.last_change(batch).select(*ROW_KEY, *VALUE_COLS, "last_pos"), out_root, batch_id)
+        dl.write_delta(cl.last_change(batch).select(*ROW_KEY, *VALUE_COLS, "last_pos"), out_root, batch_id, _fold_rows)
 
     writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -43,13 +53,13 @@ def start_replica_table_stream(changes: DataFrame, out_root: str, checkpoint: st
 
 def compact_standby(spark: SparkSession, out_root: str) -> int | None:
     """Fold the standby stream's committed deltas into one per-key table."""
-    return dl.compact(spark, out_root, _delta_schema(spark, []), lambda d: dl.fold_last(d, ROW_KEY, VALUE_COLS))
+    return dl.compact(spark, out_root, _delta_schema(spark, []), _fold_rows)
 
 
 def standby_table(spark: SparkSession, base: DataFrame, out_root: str) -> DataFrame:
     """The standby copy: ``base`` with every committed delta folded in."""
     deltas = dl.read_deltas(spark, out_root, _delta_schema(spark, []))
-    return cl.apply_last(base, dl.fold_last(deltas, ROW_KEY, VALUE_COLS))
+    return cl.apply_last(base, _fold_rows(deltas))
 
 
 def move_specs(moved: DataFrame) -> DataFrame:
@@ -89,13 +99,17 @@ def _apply_per_job(base: DataFrame, last: DataFrame) -> DataFrame:
     )
 
 
-def start_catchup_stream(changes: DataFrame, specs: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_catchup_stream(
+    changes: DataFrame, specs: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
     """Start following the source log from each job's dump position.
 
     ``specs`` (job_id, shard_id, db_name, table_name, start_file_idx,
     start_pos) is a static table joined to every micro-batch; only the listed
     tables' changes at or after the start are kept, and each batch's last change
-    per job and key is committed as a delta.
+    per job and key is committed as a delta. ``after_batch`` is then called with the batch and its number;
+    like the batch itself it may be repeated.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +120,9 @@ def start_catchup_stream(changes: DataFrame, specs: DataFrame, out_root: str, ch
             F.max_by(F.struct(*[F.col(x) for x in VALUE_COLS]), cl.position()).alias("v"),
             F.max(cl.position()).alias("last_pos"),
         ).select("job_id", *ROW_KEY, "v.*", "last_pos")
-        dl.write_delta(last, out_root, batch_id)
+        dl.write_delta(last, out_root, batch_id, _fold_copies)
+        if after_batch is not None:
+            after_batch(batch, batch_id)
 
     writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -115,12 +131,10 @@ def start_catchup_stream(changes: DataFrame, specs: DataFrame, out_root: str, ch
 
 def compact_catchup(spark: SparkSession, out_root: str) -> int | None:
     """Fold the catch-up stream's committed deltas into one per-job, per-key table."""
-    keys = ["job_id", *ROW_KEY]
-    return dl.compact(spark, out_root, _delta_schema(spark, ["job_id"]), lambda d: dl.fold_last(d, keys, VALUE_COLS))
+    return dl.compact(spark, out_root, _delta_schema(spark, ["job_id"]), _fold_copies)
 
 
 def caught_up_tables(spark: SparkSession, initial: DataFrame, out_root: str) -> DataFrame:
     """Each job's copy: its initial copy with every committed delta folded in."""
     deltas = dl.read_deltas(spark, out_root, _delta_schema(spark, ["job_id"]))
-    last = dl.fold_last(deltas, ["job_id", *ROW_KEY], VALUE_COLS)
-    return _apply_per_job(initial, last)
+    return _apply_per_job(initial, _fold_copies(deltas))

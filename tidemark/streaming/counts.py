@@ -21,9 +21,10 @@ from tidemark.streaming import deltas as dl
 COUNT_KEYS = ["cluster", "db_name", "table_name", "op"]
 
 
-def _start(df: DataFrame, out_root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(df: DataFrame, keys: list[str], out_root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        dl.write_delta(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out_root, batch_id)
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        dl.write_delta(batch, out_root, batch_id, lambda d: _newest(d, keys, batch.schema))
 
     writer = df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -35,7 +36,7 @@ def start_change_counts(changes: DataFrame, out_root: str, checkpoint: str, avai
     counts = changes.dropDuplicates(POSITION).groupBy(*COUNT_KEYS).agg(
         F.count(F.lit(1)).alias("changes"), F.max("log_ts").alias("last_log_ts")
     )
-    return _start(counts, out_root, checkpoint, available_now)
+    return _start(counts, COUNT_KEYS, out_root, checkpoint, available_now)
 
 
 def _newest(d: DataFrame, keys: list[str], schema) -> DataFrame:
@@ -78,7 +79,7 @@ def start_catchup_status(samples: DataFrame, out_root: str, checkpoint: str, ava
         F.count(F.lit(1)).alias("samples"),
         F.max("sample_ts").alias("last_sample_ts"),
     )
-    return _start(status, out_root, checkpoint, available_now)
+    return _start(status, CHANNEL, out_root, checkpoint, available_now)
 
 
 def catchup_status(spark: SparkSession, out_root: str) -> DataFrame:

@@ -1,69 +1,84 @@
-"""Per-batch delta folders with commit records.
+"""Per-batch delta folders with commit records, merged as they grow in number.
 
 A stream that maintains a table writes, for every micro-batch, only the last
 change per key it saw in that batch (with its log position) into a new delta
-folder, then a commit record naming it. The table is the base rows with all
+folder, then a commit record naming the batches it covers. The table is the base rows with all
 committed deltas folded in by position, so:
 
-* a repeated batch adds a second copy of the same deltas, which folds to the
-  same answer;
+* a repeated batch commits the same delta again, and readers take one of them;
 * a late batch holding older positions loses to newer ones, and delete
   markers stay in the deltas, so an old change cannot revive a deleted key;
 * nothing is ever overwritten or removed, and each commit record is a new
   version of the table.
 
-Compaction folds every committed delta into one table with one row per key --
-delete markers and positions kept, so a late older change still loses -- and
-records the last batch it covers. Reads then take the newest compaction plus
-the deltas of later batches only.
+Every eighth batch is committed together with a delta that folds the last eight into one, every
+sixty-fourth with one of the last sixty-four, and so on. A reader takes the widest delta
+that starts where the one before ended: at most seven of each width, however many batches
+there were, while each row is rewritten only once per width. Which batches are merged depends on
+the batch number alone, so a repeated batch merges the same ones. Records are only listed,
+never read: their names hold the batches and the delta's folder.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())]
-)
+#: So many deltas of one width are merged into one of the next.
+MERGED = 8
 
 
-def write_delta(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write one batch's delta rows and commit them; returns the delta path."""
-    spark = df.sparkSession
-    path = f"{root}/deltas/b{batch_id:012d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    spark.createDataFrame([(int(batch_id), path, rows)], COMMIT).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/_commits/{path.rsplit('/', 1)[-1]}"
-    )
-    return path
+def _commit(df: DataFrame, root: str, first: int, last: int) -> None:
+    """Write the delta of batches ``first`` to ``last``, then its record."""
+    name = f"b{first:012d}-{last:012d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root}/deltas/{name}")
+    record = df.sparkSession.createDataFrame([(first, last)], "first_batch long, last_batch long")
+    record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{name}")
+
 
+def _batches(name: str) -> tuple[int, int]:
+    first, last, _ = name[1:].split("-")
+    return int(first), int(last)
 
-def _records(spark: SparkSession, folder: str) -> list:
+
+def committed(spark: SparkSession, root: str, first: int = 0, last: int | None = None) -> list[str]:
+    """Folders of the deltas that together hold batches ``first`` to ``last``, the widest ones, in batch order."""
     try:
-        return spark.read.schema(COMMIT).option("recursiveFileLookup", "true").json(folder).orderBy("batch_id", "path").collect()
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/_commits").select("path")
     except AnalysisException:
         return []
+    names = {r.path.rsplit("/", 2)[1] for r in listed.collect()}
+    found, upto = [], first - 1
+    for name in sorted(names, key=lambda name: (_batches(name)[0], -_batches(name)[1], name)):
+        start, end = _batches(name)
+        if start > upto and (last is None or end <= last):
+            found.append(f"{root}/deltas/{name}")
+            upto = end
+    return found
+
 
+def write_delta(df: DataFrame, root: str, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Commit one batch's delta rows, and the merged deltas that are due with this batch.
 
-def latest_compaction(spark: SparkSession, root: str):
-    """The newest compaction record (batch_id = last batch folded in), or None."""
-    rows = _records(spark, f"{root}/_compactions")
-    return rows[-1] if rows else None
+    ``fold`` reduces the rows of several deltas to those of one, with the same columns.
+    """
+    _commit(df, root, batch_id, batch_id)
+    width = MERGED
+    while (batch_id + 1) % width == 0:
+        merge(df.sparkSession, root, df.schema, fold, batch_id + 1 - width, batch_id)
+        width *= MERGED
 
 
-def committed(spark: SparkSession, root: str) -> list[str]:
-    """Paths to read for the current table: the newest compaction, if any, and
-    the committed deltas of later batches, in batch order."""
-    head = latest_compaction(spark, root)
-    after = head.batch_id if head else -1
-    paths = [r.path for r in _records(spark, f"{root}/_commits") if r.batch_id > after]
-    return ([head.path] if head else []) + paths
+def merge(spark: SparkSession, root: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame], first: int, last: int) -> None:
+    """Commit one delta for batches ``first`` to ``last``, if there are several."""
+    paths = committed(spark, root, first, last)
+    if len(paths) > 1:
+        _commit(fold(spark.read.schema(schema).parquet(*paths)).select(*schema.fieldNames()), root, first, last)
 
 
 def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -74,28 +89,18 @@ def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(*paths)
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, fold) -> int | None:
-    """Fold every committed delta into one per-key table with ``fold`` (a
-    function of the delta rows) and record it; returns the last batch covered
-    (None when there is nothing to fold).
+def compact(spark: SparkSession, root: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold every committed delta into one; returns the last batch covered (None when there is nothing to fold).
 
     The stream may keep running: deltas committed while this runs belong to
     later batches and are read after the compaction.
     """
-    commits = _records(spark, f"{root}/_commits")
-    if not commits:
+    paths = committed(spark, root)
+    if not paths:
         return None
-    upto = commits[-1].batch_id
-    head = latest_compaction(spark, root)
-    paths = ([head.path] if head else []) + [r.path for r in commits if r.batch_id <= upto and (head is None or r.batch_id > head.batch_id)]
-    folded = fold(spark.read.schema(schema).parquet(*paths))
-    path = f"{root}/compacted/b{upto:012d}-{uuid.uuid4().hex}"
-    folded.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    spark.createDataFrame([(int(upto), path, rows)], COMMIT).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/_compactions/{path.rsplit('/', 1)[-1]}"
-    )
-    return upto
+    last = _batches(paths[-1].rsplit("/", 1)[1])[1]
+    merge(spark, root, schema, fold, 0, last)
+    return last
 
 
 def fold_last(deltas: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
