@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounded import found_once, small_side
 from tidemark.functions.logpos import ROW_COLUMNS, position
 from tidemark.operators import audit, changelog as cl, ddl, load, moves, replica, routing, snapshots, transactions as tx
-from tidemark.plans import archived, catalog as cat_plans, cutover, restore
+from tidemark.plans import archived, catalog as cat_plans, cluster, cutover, restore
 from tidemark.session import cut_lineage, work_dir
-from tidemark.sources import listing, positions, publish
+from tidemark.sources import listing, positions, publish, segments
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import apply as sapply, counts as scounts, progress
 
@@ -25,6 +25,8 @@ from tidemark.streaming import apply as sapply, counts as scounts, progress
 RESTORE_TS = "2026-03-15 14:02:38"
 #: Restore time used with the archived snapshots' own rows.
 ARCHIVE_RESTORE_TS = "2026-03-08 01:30:00"
+#: Time of the transaction-aware restore from archived snapshots.
+ARCHIVE_CONSISTENT_TS = "2026-03-08 12:23:00"
 #: Cut time used by the consistent (transaction-aware) jobs.
 CONSISTENT_TS = "2026-03-15 12:23:00"
 #: Request times of the snapshot as-of report.
@@ -304,22 +306,19 @@ def snapshot_restore(spark: SparkSession, root: str, snapshot_ts: str = SNAPSHOT
 def point_in_time_restore(
     spark: SparkSession, root: str, restore_ts: str = RESTORE_TS, strict: bool = False, allow_partial: bool = False
 ) -> DataFrame:
-    """Every shard with a fresh snapshot, as it stood at T, published as one version.
+    """Every shard with a fresh snapshot, as it stood at T.
 
-    Shards that cannot be restored are left out and listed by
-    :func:`restore_report`; with ``strict`` the restore is refused instead.
+    The rows and a report are published as one version. The report names the shards that are left out, for a
+    missing or stale snapshot, and those restored across missing log segments; with
+    ``strict`` the restore is refused instead.
     """
-    base = _t(spark, root, "base_rows")
-    changes = _t(spark, root, "row_changes")
-    plan = small_side(cut_lineage(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts)))
+    plan = cut_lineage(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
     if strict:
         restore.check_plan(plan, allow_partial, _chosen_resume_points(spark, root, plan))
-    starts = plan.where(F.col("status") == "ok").select("shard_id", "start_file_idx", "start_pos").where(F.col("start_file_idx").isNotNull())
-    snapshot_rows = restore.snapshot_state(base, changes, starts)
-    rows = restore.point_in_time_restore(snapshot_rows, changes, plan, restore_ts)
+    rows = restore.restored_from_base(_t(spark, root, "base_rows"), _t(spark, root, "row_changes"), plan, restore_ts)
     target = work_dir(spark, "point_in_time_restore")
-    publish.publish(rows, target, note=f"restore to {restore_ts}")
-    return publish.read_current(spark, target)
+    publish.publish_set({"rows": rows, "report": restore.restore_report(plan)}, target, note=f"restore to {restore_ts}")
+    return publish.read_set_member(spark, target, "rows")
 
 
 def snapshot_latest_restore(spark: SparkSession, root: str, restore_ts: str = RESTORE_TS) -> DataFrame:
@@ -341,6 +340,30 @@ def consistent_restore(spark: SparkSession, root: str, restore_ts: str = CONSIST
     return publish.read_current(spark, target)
 
 
+def cluster_restore(
+    spark: SparkSession, root: str, source: str = "cluster_east", target: str = "cluster_east_new", shard_offset: int = 100_000,
+    restore_ts: str = CONSISTENT_TS,
+) -> DataFrame:
+    """A whole cluster at T under a new name and new shard ids; returns the inventory of its tables and routes.
+
+    Rows with whole transactions, routes, the map of shard ids and the inventory are
+    published as one version.
+    """
+    def of_source(name: str) -> DataFrame:
+        return _t(spark, root, name).where(F.col("cluster") == source)
+
+    base = of_source("base_rows")
+    routes = cluster.source_routes(_t(spark, root, "relations"), _t(spark, root, "compute_nodes"), source)
+    shards = cut_lineage(cluster.shard_map(base, routes, shard_offset))
+    rows = restore.consistent_restore(base, of_source("row_changes"), of_source("commit_decisions"), restore_ts)
+    rows = cut_lineage(cluster.renamed_rows(rows, shards, target))
+    routes = cluster.repointed_routes(routes, shards)
+    out = work_dir(spark, "cluster_restore")
+    tables = {"rows": rows, "routes": routes, "shards": shards, "inventory": cluster.inventory(rows, routes, shards)}
+    publish.publish_set(tables, out, note=f"{source} at {restore_ts} as {target}")
+    return publish.read_set_member(spark, out, "inventory")
+
+
 def snapshot_archive_restore(spark: SparkSession, root: str, restore_ts: str = ARCHIVE_RESTORE_TS) -> DataFrame:
     """Every shard at T, from its archived snapshot and only the log after it.
 
@@ -355,6 +378,36 @@ def snapshot_archive_restore(spark: SparkSession, root: str, restore_ts: str = A
     return publish.read_set_member(spark, target, "rows")
 
 
+def consistent_archive_restore(spark: SparkSession, root: str, restore_ts: str = ARCHIVE_CONSISTENT_TS) -> DataFrame:
+    """All shards at T from their archived snapshots, each distributed transaction wholly in or out.
+
+    The restored rows and the plan, which names shards without a fresh archived
+    snapshot, are published as one version.
+    """
+    rows, changes = _t(spark, root, "snapshot_rows"), _t(spark, root, "row_changes")
+    snaps = cut_lineage(archived.archived_snapshots(rows, _t(spark, root, "position_files")))
+    plan = cut_lineage(archived.archive_restore_plan(snaps, changes, restore_ts))
+    restored = archived.consistent_archive_restore(rows, _t(spark, root, "base_rows"), changes, _t(spark, root, "commit_decisions"), plan, restore_ts)
+    target = work_dir(spark, "consistent_archive_restore")
+    publish.publish_set({"rows": restored, "plan": plan}, target)
+    return publish.read_set_member(spark, target, "rows")
+
+
+def segment_pruned_restore(spark: SparkSession, root: str, restore_ts: str = ARCHIVE_RESTORE_TS) -> DataFrame:
+    """:func:`snapshot_archive_restore` from a log stored by shard and segment, of which only the needed segments are opened."""
+    rows, changes = _t(spark, root, "snapshot_rows"), _t(spark, root, "row_changes")
+    out = work_dir(spark, "segment_pruned_restore")
+    segments.store_log(changes, f"{out}/store")
+    snaps = cut_lineage(archived.archived_snapshots(rows, _t(spark, root, "position_files")))
+    plan = cut_lineage(archived.archive_restore_plan(snaps, changes.select("shard_id").distinct(), restore_ts))
+    closing = listing.log_segments(_catalog(spark, root)).where(F.col("segment_ts") > F.lit(restore_ts).cast("timestamp_ntz"))
+    last = closing.groupBy("shard_id").agg(F.min("segment_no").alias("last_segment"))
+    needed = plan.where(F.col("status") == "ok").select("shard_id", F.col("start_file_idx").alias("first_segment")).join(last, "shard_id", "left")
+    log = segments.stored_segments(spark, f"{out}/store", needed)
+    publish.publish_set({"rows": archived.snapshot_archive_restore(rows, log, plan, restore_ts), "plan": plan}, f"{out}/restored")
+    return publish.read_set_member(spark, f"{out}/restored", "rows")
+
+
 def snapshot_content_audit(spark: SparkSession, root: str) -> DataFrame:
     """Archived snapshots compared with the state that replaying the log gives."""
     return archived.snapshot_content_audit(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import small_side
+from tidemark.functions.bounded import found_once, small_side
 from tidemark.functions.logpos import IMAGE, ROW_COLUMNS, ROW_KEY, position
 from tidemark.operators import changelog as cl
 from tidemark.operators.snapshots import MAX_AGE_S, snapshot_asof
+from tidemark.operators.transactions import committed_by
 from tidemark.session import cut_lineage
 from tidemark.sources.listing import name_time
 from tidemark.sources.positions import binlog_info
@@ -49,6 +50,45 @@ def snapshot_archive_restore(snapshot_rows: DataFrame, changes: DataFrame, plan:
     return restored.join(chosen.select("shard_id", "snapshot_path"), "shard_id").select(*ROW_COLUMNS, "snapshot_path")
 
 
+def consistent_archive_restore(
+    snapshot_rows: DataFrame, base: DataFrame, changes: DataFrame, commit_log: DataFrame, plan: DataFrame, restore_ts: str
+) -> DataFrame:
+    """Each shard's chosen snapshot brought to T so that every distributed transaction is wholly in or out.
+
+    A snapshot is copied while transactions are under way, so it may hold branches that the commit
+    log cut at T does not commit. Rows whose last change before the snapshot's position
+    is such a branch are in doubt: they fall back to their last change that counts, or else to their row in ``base``.
+    Only these rows need the log from before the snapshot.
+    """
+    ok = plan.where((F.col("status") == "ok") & F.col("start_pos").isNotNull())
+    chosen = found_once(ok.select("shard_id", "snapshot_path", F.struct(F.col("start_file_idx").alias("f"), F.col("start_pos").alias("p")).alias("start")))
+    stops = found_once(cl.stop_points(changes, restore_ts))
+    log = changes.join(chosen.select("shard_id", "start"), "shard_id")
+    local = log.where(F.col("txn_id").isNull()).join(stops, "shard_id", "left")
+    local = local.withColumn("counts", F.col("stop").isNull() | (position() < F.col("stop"))).drop("stop")
+    committed = committed_by(commit_log, restore_ts).withColumn("counts", F.lit(True))
+    spread = log.where(F.col("txn_id").isNotNull()).join(committed, ["cluster", "txn_id"], "left")
+    log = local.unionByName(spread.withColumn("counts", F.coalesce("counts", F.lit(False))))
+
+    held = position() < F.col("start")
+    doubtful = found_once(log.where(held & ~F.col("counts")).select(*ROW_KEY).distinct().withColumn("doubtful", F.lit(True)))
+    log = log.join(doubtful, ROW_KEY, "left").where(~held | F.col("doubtful"))
+    change, counts = F.struct("op", "cluster", *IMAGE), F.col("counts")
+    last = log.groupBy(*ROW_KEY).agg(
+        F.max_by(change, F.when(counts & ~held, position())).alias("later"),
+        F.max_by(change, F.when(counts & held, position())).alias("earlier"),
+        F.coalesce(~F.max_by(counts, F.when(held, position())), F.lit(False)).alias("undone"),
+    )
+    last = cut_lineage(last)
+    lost = last.where(F.col("later").isNull() & F.col("undone") & F.col("earlier").isNull())
+    first = base.join(lost.select(*ROW_KEY), ROW_KEY, "left_semi").select(*ROW_KEY, F.struct(F.lit("I").alias("op"), "cluster", *IMAGE).alias("first"))
+    kept = snapshot_rows.join(chosen.select(F.col("snapshot_path").alias("path")), "path", "left_semi")
+    kept = kept.select(*ROW_KEY, F.struct(F.lit("I").alias("op"), "cluster", *IMAGE).alias("kept"))
+    rows = kept.join(last, ROW_KEY, "full").join(first, ROW_KEY, "left")
+    value = F.when(F.col("later").isNotNull(), F.col("later")).when(F.col("undone"), F.coalesce("earlier", "first")).otherwise(F.col("kept"))
+    return rows.withColumn("value", value).where(F.col("value.op") != "D").select(*ROW_KEY, "value.*").select(*ROW_COLUMNS)
+
+
 def snapshot_content_audit(snapshot_rows: DataFrame, position_files: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
     """Archived rows compared with the state that the log gives at each snapshot's position, per snapshot and table."""
     known = archived_snapshots(snapshot_rows, position_files).where(F.col("start.pos").isNotNull())

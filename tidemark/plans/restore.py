@@ -104,6 +104,20 @@ def point_in_time_restore(snapshot_rows: DataFrame, changes: DataFrame, plan: Da
     return cl.apply_changes(rows, replay)
 
 
+def restored_from_base(base: DataFrame, changes: DataFrame, plan: DataFrame, restore_ts: str) -> DataFrame:
+    """:func:`point_in_time_restore` where the snapshots' contents are not at hand but follow from ``base`` and the log before them.
+
+    Both parts of each shard's log, up to the snapshot's position and from there to T, are applied in one
+    aggregation, so the log is read once to find where to stop and once to apply it.
+    """
+    known = (F.col("status") == "ok") & F.col("start_file_idx").isNotNull() & F.col("start_pos").isNotNull()
+    ok = found_once(plan.where(known).select("shard_id", "start_file_idx", "start_pos"))
+    stops = found_once(cl.stop_points(cl.from_position(changes, ok), restore_ts))
+    shards = ok.select("shard_id")
+    log = cl.until_time(changes.join(shards, "shard_id", "left_semi"), restore_ts, stops=stops)
+    return cl.apply_changes(base.join(shards, "shard_id", "left_semi"), log)
+
+
 def restore_report(plan: DataFrame, resume: DataFrame | None = None) -> DataFrame:
     """Shards a restore to T cannot do cleanly, with the reason: no snapshot,
     a stale one, no recorded start position, no segment closing after T (the
