@@ -8,6 +8,7 @@ from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tidemark.llm import windows
@@ -57,14 +58,14 @@ def test_cuts_cost_least():
         assert paid + inside <= least
 
 
-def test_portions_have_the_tokens_of_the_whole():
+def test_words_encoded_apart_have_the_tokens_of_the_whole():
     tokenizer, rng = Tokenizer.from_file(FILE), random.Random(4)
-    for _ in range(200):
-        text = "".join(rng.choice(["a", "The", "  ", " ", "\n", "é", "é", " ́", "日本", "'s", "...", "Σ", "<|endoftext|>", "x1"]) for _ in range(60))
-        parts = list(windows.portions(text, rng.choice([5, 20])))
-        assert "".join(parts) == text
-        ids = [i for part in parts for i in tokenizer.encode(part, add_special_tokens=False).ids]
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    marks = ["a", "The", "  ", " ", "\n", "\x0b", "\x1c", "\xa0", "é", "e\u0301", " \u0301", "日本", "'s", "...", "Σ", "<|endoftext|>", "<|EndOfText|>", "İ", "K", "x1"]
+    texts = ["".join(rng.choice(marks) for _ in range(rng.randint(0, 60))) for _ in range(500)]
+    ids, lengths = windows.token_ids(tokenizer, pa.array(["before", *texts])[1:])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert lengths.tolist() == [len(x) for x in expected]
+    assert ids.tolist() == [i for x in expected for i in x]
 
 
 def test_every_token_is_packed_once_and_in_order(spark):

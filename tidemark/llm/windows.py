@@ -17,9 +17,11 @@ import os
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -33,24 +35,41 @@ INSIDE_COST = 64
 SHORTEST = 64
 #: Between places to cut that lie further apart than this, one is added every so many tokens.
 SPACING = 256
-#: Characters tokenized at once; a stretch has about as many.
-STRETCH = 1 << 22
+#: About how many tokens make a stretch, how many bytes of text are searched for different words, and words encoded at once.
+STRETCH = 1 << 20
+PORTION = 1 << 25
+WORDS = 1 << 14
 SENTENCE_END = re.compile(r"""[^\w\s]*[.!?][)\]"'.!?]*</w>""")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def portions(text: str, most: int = STRETCH) -> Iterator[str]:
-    """``text`` in portions of about ``most`` characters that end before a space, where no token continues."""
-    at = 0
-    while len(text) - at > most:
-        cut = text.rfind(" ", at + 1, at + most)
-        if cut < 0:
-            cut = text.find(" ", at + most)
-        if cut < 0:
-            break
-        yield text[at:cut]
-        at = cut
-    yield text[at:]
+def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` one after the other, and how many each text has.
+
+    White space divides tokens and is none itself, a letter and the punctuation after it are
+    never in one token, and the vocabulary has lower case only. So each different word is
+    encoded once; those that may hold a special token keep their case.
+    """
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2"))
+    coded = words.flatten().dictionary_encode()
+    lowered = pc.if_else(pc.match_substring(coded.dictionary, "<|"), coded.dictionary, pc.ascii_lower(coded.dictionary)).dictionary_encode()
+    different, places = lowered.dictionary, lowered.indices.take(coded.indices)
+    sizes, ids = [np.zeros(1, np.int64)], []
+    for k in range(0, len(different), WORDS):
+        encoded = [e.ids for e in tokenizer.encode_batch_fast(different[k : k + WORDS].to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+    starts = np.cumsum(np.concatenate(sizes))
+    listed = pa.LargeListArray.from_arrays(starts, pa.array(np.concatenate(ids) if ids else np.zeros(0, np.uint32)))
+    upto = np.append(0, np.cumsum(np.diff(starts)[places.to_numpy()]))
+    return listed.take(places).flatten().to_numpy(), np.diff(upto[words.offsets.to_numpy() - words.offsets[0].as_py()])
+
+
+def parts(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive items whose sizes add up to about ``most``."""
+    upto = np.cumsum(sizes)
+    starts = np.unique(np.searchsorted(upto, np.arange(0, upto[-1] if len(upto) else 0, most)))
+    yield from pairwise([*starts.tolist(), len(sizes)])
 
 
 def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int = SIZE) -> list[int]:
@@ -139,22 +158,14 @@ def pack_in_order(documents: DataFrame, tokenizer_file: str, end_id: int, size:
         ends_sentence[[k for word, k in tokenizer.get_vocab().items() if SENTENCE_END.fullmatch(word)]] = True
         sequence = TaskContext.get().partitionId() << 33
 
-        def packed(doc_ids: list, texts: list[str]) -> pa.RecordBatch:
-            parts = [(k, part) for k, text in enumerate(texts) for part in portions(text)]
-            found = tokenizer.encode_batch_fast([part for _, part in parts], add_special_tokens=False)
-            tokens: list[list] = [[] for _ in texts]
-            for (k, _), encoding in zip(parts, found, strict=True):
-                tokens[k].append(np.array(encoding.ids, "<u4"))
-            end = np.array([end_id], "<u4")
-            whole = [np.concatenate((*arrays, end)) for arrays in tokens]
-            lengths = np.array([len(x) for x in whole])
-            ids, ends = np.concatenate(whole), np.cumsum(lengths)
+        def packed(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+            ends = np.cumsum(lengths)
             windows = np.array(window_ends(ids, ends, ends_sentence, size))
             stops = np.union1d(ends, windows)
             starts = np.append(0, stops[:-1])
             document, window = np.searchsorted(ends, starts, "right"), np.searchsorted(windows, starts, "right")
             columns = [
-                pa.array([doc_ids[k] for k in document], pa.int64()),
+                doc_ids.take(pa.array(document)),
                 pa.array(starts - (ends - lengths)[document]),
                 pa.array(stops - starts),
                 pa.array([ids[a:b].tobytes() for a, b in zip(starts, stops, strict=True)], pa.binary()),
@@ -165,17 +176,14 @@ def pack_in_order(documents: DataFrame, tokenizer_file: str, end_id: int, size:
             return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
 
         for batch in batches:
-            doc_ids, texts, held = [], [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                doc_ids.append(doc_id.as_py())
-                texts.append(text.as_py() or "")
-                held += len(texts[-1])
-                if held >= STRETCH:
-                    yield packed(doc_ids, texts)
-                    sequence += held + len(texts)  # more than the sequences of the stretch
-                    doc_ids, texts, held = [], [], 0
-            if texts:
-                yield packed(doc_ids, texts)
-                sequence += held + len(texts)
+            doc_ids, texts = batch.column(0), pc.fill_null(batch.column(1), "")
+            for a, b in parts(pc.binary_length(texts).to_numpy() + 1, PORTION):
+                ids, lengths = token_ids(tokenizer, texts[a:b])
+                ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
+                lengths = lengths + 1
+                upto = np.append(0, np.cumsum(lengths))
+                for c, d in parts(lengths, STRETCH):
+                    yield packed(doc_ids[a + c : a + d], ids[upto[c] : upto[d]], lengths[c:d])
+                    sequence += int(upto[d] - upto[c])  # no fewer than the stretch's sequences
 
     return documents.select("doc_id", "text").mapInArrow(pieces, PIECES)
