@@ -1,12 +1,16 @@
 """Delete passages that repeat an earlier one, line by line.
 
 A passage is a run of whole lines with at least ``PASSAGE_WORDS`` words. A line goes
-if it stands in a passage that an earlier place has too. Any such passage holds a
-shortest one around the line: the one that starts there, the one that ends there, or
-one that starts before it. So it is enough to look up, for every line, the shortest
-passage that starts and the shortest that ends with it. Each is compared with the first
-text that has it, and within a text with its first place, which share all of it: the
-work grows with the number of lines, not with pairs of copies.
+if it stands in a passage that an earlier place has too. Texts are compared by winnowing:
+every shortest passage is a window over the hashes of its lines, and the least of them is a
+fingerprint of the text. Two texts with a common passage have a common fingerprint, and
+there are far fewer of them than lines.
+
+A fingerprint that only one text has is done with. The others are joined by position: a fingerprint and
+the passages around it that it stands for, with the first place that has both. From there the match extends
+both ways, to the ends of each passage, and matches that touch make up the repeated run. Any passage holds a
+shortest one around each of its lines: the one that starts there, the one that ends there, or one that starts
+before it. So the first place shares a whole passage, and the work grows with the number of lines, not with pairs of copies.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from tidemark.llm.words import once_per_row
 from tidemark.session import cut_lineage
 
 PASSAGE_WORDS = 50
+#: Tasks that share the places of one very common passage when the table of passages is too large to broadcast.
+SPREAD = 16
 
 
 def _signed(value: int) -> int:
@@ -56,51 +62,79 @@ def shortest_passages(words: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def text_passages(text: str) -> tuple[list[tuple[int, int, int]], list[int]]:
-    """The different shortest passages of a text, as hash and positions of the first and last line, and the lines of those that it had before."""
+def text_passages(text: str) -> tuple[list[tuple[int, int, int, int]], list[int]]:
+    """The different shortest passages of a text and the lines of those that it had before.
+
+    A passage is its fingerprint, its hash, and the positions of its first and last line.
+    """
     lines = text_lines(text)
-    hashes = memoryview(array("q", [x[1] for x in lines])).cast("B")
-    first: dict[int, tuple[int, int]] = {}
+    hashes = array("q", [x[1] for x in lines])
+    content = memoryview(hashes).cast("B")
+    first: dict[int, tuple[int, int, int, int]] = {}
     again: set[int] = set()
     done = 0
     for start, end in shortest_passages([x[2] for x in lines]):
-        passage = _signed(xxh3_64_intdigest(hashes[8 * start : 8 * end + 8]))
+        passage = _signed(xxh3_64_intdigest(content[8 * start : 8 * end + 8]))
         if passage in first:
             again.update(lines[k][0] for k in range(max(start, done), end + 1))
             done = max(done, end + 1)
         else:
-            first[passage] = lines[start][0], lines[end][0]
-    return [(h, *place) for h, place in first.items()], sorted(again)
+            first[passage] = min(hashes[start : end + 1]), passage, lines[start][0], lines[end][0]
+    return list(first.values()), sorted(again)
+
+
+PASSAGES = ["fingerprint", "passage", "start", "end"]
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    """Per row with a text: doc_id, key (hash of the text), hashes, starts and ends of its passages, and ``again``, the lines that repeat earlier ones of the text."""
+    """Per row with a text: doc_id, key (hash of the text), its passages as four arrays, and ``again``, the lines that repeat earlier ones of the text."""
     def describe(texts: pa.Array) -> pa.Array:
         found = [text_passages(x.as_py()) for x in texts]
-        columns = [[[p[k] for p in passages] for passages, _ in found] for k in range(3)] + [[again for _, again in found]]
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-        return pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds, strict=True)], ["hash", "start", "end", "again"])
+        columns = [[[p[k] for p in passages] for passages, _ in found] for k in range(4)] + [[again for _, again in found]]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+        return pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds, strict=True)], [*PASSAGES, "again"])
 
-    described = once_per_row(describe, "struct<hash: array<long>, start: array<int>, end: array<int>, again: array<int>>")("text")
+    kind = "struct<fingerprint: array<long>, passage: array<long>, start: array<int>, end: array<int>, again: array<int>>"
+    described = once_per_row(describe, kind)("text")
     return documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"), described.alias("d")).select("doc_id", "key", "d.*")
 
 
+def _joined(places: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """``places`` with the row of ``found`` that has their keys; a key that very many places have is spread over ``SPREAD`` tasks."""
+    broadcast = small_side(found)
+    if broadcast is not found:
+        return places.join(broadcast, keys)
+    spread = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return places.withColumn("salt", F.pmod(F.xxhash64("owner"), F.lit(SPREAD)).cast("int")).join(spread, [*keys, "salt"]).drop("salt")
+
+
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """The lines to delete: (doc_id, key, dropped), with the hash of the text and the positions of its lines, from 0.
 
     Texts are ordered by doc_id (null last) and hash of the text. Repeated rows are one document.
     """
-    rows = cut_lineage(_described(documents).where("size(hash) > 0"))
+    rows = cut_lineage(_described(documents).where("size(passage) > 0"))
     owner = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key").alias("owner")
-    first = rows.select(owner, F.explode("hash").alias("hash")).groupBy("hash").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
-    first = small_side(cut_lineage(first.where("n > 1").drop("n")))
-    places = rows.select(owner, F.explode(F.arrays_zip("hash", "start", "end")).alias("p")).select("owner", "p.*")
-    later = places.join(first, "hash").where(F.col("owner") > F.col("first"))
+    fingerprints = rows.select(F.explode(F.array_distinct("fingerprint")).alias("fingerprint")).groupBy("fingerprint").count()
+    shared = cut_lineage(fingerprints.where("count > 1").select("fingerprint"))
+    places = rows.select(owner, F.explode(F.arrays_zip(*PASSAGES)).alias("p")).select("owner", "p.*")
+    places = cut_lineage(_joined(places, shared, ["fingerprint"]))
+    first = places.groupBy("fingerprint", "passage").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
+    later = _joined(places, cut_lineage(first.where("n > 1").drop("n")), ["fingerprint", "passage"]).where(F.col("owner") > F.col("first"))
     runs = later.select("owner.doc_id", "owner.key", F.sequence("start", "end").alias("dropped"))
     runs = runs.unionByName(rows.where("size(again) > 0").select("doc_id", "key", F.col("again").alias("dropped")))
     return runs.groupBy("doc_id", "key").agg(F.array_distinct(F.flatten(F.collect_set("dropped"))).alias("dropped"))
 
 
+def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Each text without the lines at the positions in ``dropped``; null texts stay."""
+    kept = []
+    for text, places in zip(texts.to_pylist(), dropped.to_pylist(), strict=True):
+        gone = set(places or ())
+        kept.append(None if text is None else "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone))
+    return pa.array(kept, pa.string())
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents``, all columns, with later copies of repeated passages cut out of ``text``.
 
@@ -109,7 +143,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     dropped = small_side(cut_lineage(repeated_runs(documents).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "dropped")))
     rows = documents.select(F.struct("*").alias("row"))
     rows = rows.join(dropped, (F.xxhash64("row.text") == F.col("_key")) & F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
-    kept = F.filter(F.split("row.text", "\n", -1), lambda x, i: ~F.array_contains("dropped", i))
-    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    rows = rows.withColumn("text", text).where(F.col("dropped").isNull() | F.col("text").rlike(r"[^\x20\t\r\n\f\x0B]"))
-    return rows.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))
+    rows = rows.withColumn("cut", F.arrow_udf(_without_lines, "string")(F.when(F.col("dropped").isNotNull(), F.col("row.text")), "dropped"))
+    rows = rows.where(F.col("dropped").isNull() | F.col("cut").rlike(r"[^\x20\t\r\n\f\x0B]"))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.col("cut"))
+    return rows.select(*(text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))
