@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -139,7 +140,10 @@ def test_repeated_passages_stay_once(spark):
     assert rows[6] is None and rows[7] == ""
 
 
-def test_repeated_passages_equal_all_pairs(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_repeated_passages_equal_all_pairs(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(repeated_lines, "small_side", lambda df: df)
     rng = random.Random(12)
     lines = [prose(rng, n).replace("\n", " ") for n in [30] * 6 + [60, 5, 8, 12, 20, 45]]
     texts = [*lines[:6], "\n".join(lines[:6]), "new\n" + "\n".join(lines[:6])]
@@ -350,4 +354,51 @@ def test_empty_tables(spark):
     assert contamination.contamination_report(none, items).count() == repeated_lines.drop_repeated_lines(none).count() == 0
     assert private_data.private_data_report(none).count() == packing.pack_documents(none).count() == 0
     assert contamination.without_benchmark(documents(spark, ["x y"]), items).count() == 1
+    named = documents(spark, ["x y"]).selectExpr("*", "1 AS _dirty", "2 AS row")
+    assert contamination.without_benchmark(named, items).columns == named.columns
     assert none.select(quality.quality_rules("text", quality.language_references(none))).agg(F.count("*")).first()[0] == 0
+
+
+def test_a_quote_that_never_ends_leaves_no_markup():
+    def pieces(page):
+        return " ".join(text.strip() for _, text in read_page(page)[1] if text.strip())
+
+    assert pieces('<p>One</p><p class="x>Two</p>') == "One Two"
+    assert pieces("<p>One</p><p class='x") == "One"
+    assert pieces("""<p title="it's > that">One</p><p title='"'>Two""") == "One Two"
+
+
+def seconds(work, *sizes):
+    """The least of three times for each size."""
+    times = []
+    for size in sizes:
+        argument, best = work[0](size), float("inf")
+        for _ in range(3):
+            start = time.process_time()
+            work[1](argument)
+            best = min(best, time.process_time() - start)
+        times.append(best)
+    return times
+
+
+def test_time_follows_the_length_of_a_text():
+    automaton = toxicity._automaton(toxicity.ToxicityModel({"idiot": 4.0}, toxicity.EXCEPTIONS, 1.0, 0.0))
+    cases = [
+        (lambda n: "<div>x" * n, read_page),
+        (lambda n: "<b>x</i><div>" * n, read_page),
+        (lambda n: "idiot proof idiot " * n, lambda text: toxicity.burden(text, automaton)),
+        (lambda n: "\n".join(f"line {k} " + "word " * 20 for k in range(n)), repeated_lines.text_passages),
+    ]
+    for case in cases:
+        short, long = seconds(case, 4_000, 32_000)
+        assert long < 24 * short  # 8 times as long
+
+
+def test_exception_phrases_excuse_only_themselves():
+    automaton = toxicity._automaton(toxicity.ToxicityModel({"idiot": 4.0}, ("idiot proof", "proof idiot proof"), 1.0, 0.0))
+    assert toxicity.burden("an idiot proof lock, proof idiot proof", automaton) == 0
+    assert toxicity.burden("an idiot proof lock for an idiot", automaton) > 0
+
+
+def test_disguised_words_fold_to_plain_ones():
+    assert {toxicity.fold(x) for x in ["idiot", "1d10t", "Ídïöt", "ｉｄｉｏｔ", "id\u200biot", "idіот", "idi\u00adot"]} == {" idiot "}

@@ -146,5 +146,6 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents``, all columns, without the texts that hold a benchmark phrase."""
-    dirty = cut_lineage(benchmark_matches(documents, benchmark).where("n_hit > 0").select(F.col("key").alias("_dirty")))
-    return documents.join(small_side(dirty), F.xxhash64(documents["text"]) == F.col("_dirty"), "left_anti")
+    dirty = cut_lineage(benchmark_matches(documents, benchmark).where("n_hit > 0").select("key"))
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(small_side(dirty), F.xxhash64("row.text") == F.col("key"), "left_anti").select("row.*")

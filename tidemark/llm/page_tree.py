@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:[\"'][^>]*)?(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([\w:-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 
 #: Elements without an end tag.
@@ -37,9 +38,10 @@ def read_page(markup: str) -> tuple[list[Node], list[tuple[int, str]]]:
     A piece is (element, text) with character references decoded; (element,
     "\\n") marks the edge of a block. Unclosed and misnested tags are repaired
     much as browsers do: a block ends an open paragraph, and an end tag closes
-    everything opened after its start tag.
+    everything opened after its start tag. A tag with a quote that never ends stops at its next ``>``.
     """
     nodes, pieces, stack = [Node(-1, "html", "")], [], [0]
+    opened: Counter[str] = Counter()  # spares looking for tags that are not open
     at, end = 0, len(markup)
 
     def text(upto: int) -> None:
@@ -49,6 +51,7 @@ def read_page(markup: str) -> tuple[list[Node], list[tuple[int, str]]]:
     def close(depth: int) -> None:
         if any(nodes[k].tag in BLOCKS for k in stack[depth:]):
             pieces.append((stack[-1], "\n"))
+        opened.subtract(nodes[k].tag for k in stack[depth:])
         del stack[depth:]
 
     while at < end:
@@ -62,11 +65,13 @@ def read_page(markup: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         tag = found[2].lower()
         if found[1]:
+            if not opened[tag]:
+                continue
             depth = next((d for d in range(len(stack) - 1, 0, -1) if nodes[stack[d]].tag == tag), None)
             if depth:
                 close(depth)
             continue
-        if tag in BLOCKS:
+        if tag in BLOCKS and opened["p"]:
             paragraph = next((d for d in range(len(stack) - 1, 0, -1) if nodes[stack[d]].tag == "p"), None)
             if paragraph:
                 close(paragraph)
@@ -90,6 +95,7 @@ def read_page(markup: str) -> tuple[list[Node], list[tuple[int, str]]]:
             at = stop.end() if stop else end
         elif not found[3].endswith("/") or tag in BLOCKS:
             stack.append(len(nodes) - 1)
+            opened[tag] += 1
     return nodes, pieces
 
 

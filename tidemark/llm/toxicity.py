@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -23,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Letters and signs that look like a Latin letter, each above the letter it stands for.
-LOOKALIKES = "аеорсухіјѕԁһκοαενρτ" + "013457@$"
-LETTERS = "aeopcyxijsdhkoaevpt" + "oieastas"
+LOOKALIKES = "аеорсухіјѕԁһκοαενρτ" + "тнмвк" + "013457@$"
+LETTERS = "aeopcyxijsdhkoaevpt" + "thmbk" + "oieastas"
 #: Phrases in which an insulting word insults nobody.
 EXCEPTIONS = ("idiot proof", "trash can", "trash bin", "clown fish", "sore loser", "pathetic fallacy")
 #: Most labelled texts that the lexicon is learned from.
@@ -36,6 +39,8 @@ LEAST_WEIGHT = 3.0
 
 _FOLD = str.maketrans(LOOKALIKES, LETTERS)
 _BREAK = re.compile(r"[\W_]+")
+#: Accents apart from their letters, and characters without width.
+_UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff]+")
 
 
 class ToxicityModel(NamedTuple):
@@ -47,7 +52,10 @@ class ToxicityModel(NamedTuple):
 
 def fold(text: str | None) -> str:
     """Words of ``text`` in folded form, each with one space before it, and one at the end."""
-    return f" {_BREAK.sub(' ', (text or '').lower().translate(_FOLD))} "
+    text = text or ""
+    if not text.isascii():
+        text = _UNSEEN.sub("", unicodedata.normalize("NFKD", text))
+    return f" {_BREAK.sub(' ', text.lower().translate(_FOLD))} "
 
 
 def _folded(text: str | Column) -> Column:
@@ -67,15 +75,21 @@ def _automaton(model: ToxicityModel) -> ahocorasick.Automaton:
 def burden(text: str | None, automaton: ahocorasick.Automaton) -> float:
     """Log of the weight of lexicon terms per length of the text; 0 without any."""
     folded = fold(text)
-    excused, hits = 0, []
-    spans = []
+    hits, excused = [], []
     for end, (length, weight) in automaton.iter(folded):
         if weight:
             hits.append((end - length + 1, weight))
         else:
-            spans.append((end - length, end))
-            excused += 1
-    total = sum(w for at, w in hits if not any(a <= at < b for a, b in spans)) if excused else sum(w for _, w in hits)
+            excused.append((end - length, end))
+    excused.sort()
+    starts = [start for start, _ in excused]
+    ends = list(accumulate((end for _, end in excused), max))
+
+    def insults(at: int) -> bool:
+        before = bisect_right(starts, at)
+        return not before or at >= ends[before - 1]
+
+    total = sum(weight for at, weight in hits if insults(at))
     return math.log1p(1e4 * total / (folded.count(" ") + 100))
 
 
