@@ -127,22 +127,24 @@ def last_change(changes: DataFrame, extra: list[str] | None = None) -> DataFrame
     return agg.select(*ROW_KEY, "v.*", "last_pos")
 
 
-def apply_last(base: DataFrame, last: DataFrame) -> DataFrame:
-    """Apply per-key last changes (from :func:`last_change`) to ``base`` rows."""
-    b = base.select(*ROW_COLUMNS).dropDuplicates(ROW_KEY)
-    l = last.select(*ROW_KEY, F.col("cluster").alias("c_cluster"), "op", *[F.col(c).alias(f"c_{c}") for c in IMAGE])
+def apply_last(base: DataFrame, last: DataFrame, added: list[str] | None = None) -> DataFrame:
+    """Apply per-key last changes (from :func:`last_change`) to ``base`` rows; ``added`` columns, which ``base`` lacks, follow the others."""
+    added = added or []
+    image = [*IMAGE, *added]
+    b = base.select(*ROW_COLUMNS).dropDuplicates(ROW_KEY).select("*", *[F.lit(None).alias(c) for c in added])
+    l = last.select(*ROW_KEY, F.col("cluster").alias("c_cluster"), "op", *[F.col(c).alias(f"c_{c}") for c in image])
     j = b.join(l, ROW_KEY, "full_outer")
     changed = F.col("op").isNotNull()
     return j.where(~changed | (F.col("op") != "D")).select(
         F.when(changed, F.col("c_cluster")).otherwise(F.col("cluster")).alias("cluster"),
         *ROW_KEY,
-        *[F.when(changed, F.col(f"c_{c}")).otherwise(F.col(c)).alias(c) for c in IMAGE],
-    ).select(*ROW_COLUMNS)
+        *[F.when(changed, F.col(f"c_{c}")).otherwise(F.col(c)).alias(c) for c in image],
+    ).select(*ROW_COLUMNS, *added)
 
 
-def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(base: DataFrame, changes: DataFrame, added: list[str] | None = None) -> DataFrame:
     """``base`` with ``changes`` applied in log order: one row per surviving key."""
-    return apply_last(base, last_change(changes))
+    return apply_last(base, last_change(changes, added), added)
 
 
 def compact(changes: DataFrame) -> DataFrame:

@@ -90,17 +90,28 @@ def consistent_archive_restore(
 
 
 def snapshot_content_audit(snapshot_rows: DataFrame, position_files: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Archived rows compared with the state that the log gives at each snapshot's position, per snapshot and table."""
+    """Archived rows compared with the state that the log gives at each snapshot's position, per snapshot and table.
+
+    Each change belongs to the first snapshot taken after it. A key's last change for each snapshot is
+    found in one aggregation of the log and holds for later snapshots until they have one of their own.
+    """
     known = archived_snapshots(snapshot_rows, position_files).where(F.col("start.pos").isNotNull())
-    known = small_side(cut_lineage(known.select("path", "shard_id", F.struct(F.col("start.file_idx").alias("f"), F.col("start.pos").alias("p")).alias("end"))))
+    known = cut_lineage(known.select("path", "shard_id", F.struct(F.col("start.file_idx").alias("f"), F.col("start.pos").alias("p")).alias("end")))
+    taken = found_once(known.groupBy("shard_id").agg(F.array_sort(F.collect_list(F.struct("end", "path"))).alias("taken")))
     key = ["path", *ROW_KEY]
     image = F.struct(*IMAGE)
-    before = changes.join(known, "shard_id").where(position() < F.col("end"))
-    last = before.groupBy(*key).agg(F.max_by(F.struct("op", image.alias("image")), position()).alias("last"))
-    held = base.join(known, "shard_id").select(*key, image.alias("held"))
-    expected = held.join(last, key, "full").where(F.col("last").isNull() | (F.col("last.op") != "D"))
+    log = changes.join(taken, "shard_id").withColumn("at", position())
+    log = log.withColumn("first", F.size(F.filter("taken", lambda s: s["end"] <= F.col("at")))).where(F.col("first") < F.size("taken"))
+    last = log.groupBy(*ROW_KEY, "first").agg(F.max_by(F.struct("op", image.alias("image")), "at").alias("last"))
+    last = last.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("first", "last")).alias("changes"))
+    held = base.join(taken.select("shard_id"), "shard_id", "left_semi").select(*ROW_KEY, image.alias("held"))
+    states = held.join(last, ROW_KEY, "full").join(taken, "shard_id")
+    states = states.select(*ROW_KEY, "held", "changes", F.posexplode("taken").alias("number", "snapshot"))
+    latest = F.array_max(F.filter("changes", lambda c: c["first"] <= F.col("number")))["last"]
+    expected = states.select("snapshot.path", *ROW_KEY, "held", latest.alias("last"))
+    expected = expected.where(F.when(F.col("last").isNull(), F.col("held").isNotNull()).otherwise(F.col("last.op") != "D"))
     expected = expected.select(*key, F.when(F.col("last").isNull(), F.col("held")).otherwise(F.col("last.image")).alias("expected"), F.lit(1).alias("e"))
-    archived = snapshot_rows.join(known.select("path"), "path", "left_semi").select(*key, image.alias("archived"), F.lit(1).alias("a"))
+    archived = snapshot_rows.join(small_side(known.select("path")), "path", "left_semi").select(*key, image.alias("archived"), F.lit(1).alias("a"))
     both = archived.join(expected, key, "full")
 
     def count(condition: Column) -> Column:
