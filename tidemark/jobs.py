@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import found_once, small_side
 from tidemark.functions.logpos import ROW_COLUMNS, position
-from tidemark.operators import audit, changelog as cl, ddl, load, moves, replica, routing, snapshots, transactions as tx
+from tidemark.operators import (
+    audit, changelog as cl, ddl, expansion, load, moves, replica, routing, snapshots, transactions as tx, undo,
+)
 from tidemark.plans import archived, catalog as cat_plans, cluster, cutover, restore
 from tidemark.session import cut_lineage, work_dir
 from tidemark.sources import listing, positions, publish, segments
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import apply as sapply, counts as scounts, progress
+from tidemark.streaming import apply as sapply, counts as scounts, feed, progress
 
 #: Restore time used by the restore jobs.
 RESTORE_TS = "2026-03-15 14:02:38"
@@ -196,6 +198,11 @@ def net_changes_between(spark: SparkSession, root: str, t1: str = "2026-03-10 00
     return audit.net_changes_between(_t(spark, root, "base_rows"), _t(spark, root, "row_changes"), t1, t2)
 
 
+def faulty_writes_undo(spark: SparkSession, root: str, t1: str = "2026-03-15 09:00:00", t2: str = "2026-03-15 12:00:00") -> DataFrame:
+    """How to bring back each row written between two times, and which rows were written again since."""
+    return undo.faulty_writes_undo(_t(spark, root, "base_rows"), _t(spark, root, "row_changes"), t1, t2)
+
+
 def daily_state_checksums(spark: SparkSession, root: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
     """End-of-day row counts and sums per shard and table."""
     return audit.daily_state_checksums(_t(spark, root, "base_rows"), _t(spark, root, "row_changes"), first_day, last_day)
@@ -221,6 +228,11 @@ def txn_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return load.txn_size_quantiles(_t(spark, root, "row_changes"))
 
 
+def expansion_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Tables to move to one new shard per cluster so that the change load evens out."""
+    return expansion.expansion_plan(_t(spark, root, "row_changes"))
+
+
 def shard_load_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily change load per shard and its hottest row's share."""
     return load.shard_load_daily(_t(spark, root, "row_changes"))
@@ -627,6 +639,14 @@ def catchup_status_stream(spark: SparkSession, root: str) -> DataFrame:
     return scounts.catchup_status(spark, f"{out}/status")
 
 
+def committed_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Committed changes delivered from the streams of changes and commit decisions; returns all that were delivered."""
+    out = work_dir(spark, "committed_change_feed")
+    streams = stream_table(spark, root, "row_changes"), stream_table(spark, root, "commit_decisions")
+    feed.start_committed_feed(*streams, f"{out}/feed", f"{out}/checkpoint").awaitTermination()
+    return feed.delivered_changes(spark, f"{out}/feed")
+
+
 def binlog_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Archived log files streamed into a checked, deduplicated, partitioned change table."""
     out = work_dir(spark, "binlog_archive_ingest")
