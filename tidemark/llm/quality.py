@@ -80,6 +80,8 @@ class Languages:
 
 
 LISTED = Languages({})
+#: Texts whose histograms are held and compared with all languages together.
+COMPARED_AT_ONCE = 64
 
 STATS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -201,18 +203,21 @@ def quality_rules(text: str | Column, references: np.ndarray, languages: Languag
     def stats(texts: pa.Array, listed: pa.Array) -> pa.Array:
         data, at = text_bytes(texts)
         counts = np.zeros((5, len(texts)), np.int64)
-        classes = np.zeros((len(texts), 1, CLASSES - 1))
-        common = np.zeros((len(texts), len(languages.names), WORD_SLOTS))
+        character, word = np.ones(len(texts)), np.ones(len(texts))
+        classes = np.zeros((COMPARED_AT_ONCE, 1, CLASSES - 1))
+        common = np.zeros((COMPARED_AT_ONCE, len(languages.names), WORD_SLOTS))
         for i, words in enumerate(word_hashes(texts, False)):
             raw = data[at[i] : at[i + 1]]
             kinds = np.bincount(raw, minlength=256)
             chars = len(raw) - kinds[128:192].sum() - kinds[SEPARATOR].sum()
             counts[:, i] = len(words), chars, kinds[list(SYMBOLS)].sum(), _repeated_lines(raw.tobytes()), _repeated_words(words)
-            classes[i, 0], common[i] = _histograms(raw, words, languages)
+            k = i % COMPARED_AT_ONCE
+            classes[k, 0], common[k] = _histograms(raw, words, languages)
+            if k == COMPARED_AT_ONCE - 1 or i == len(texts) - 1:
+                character[i - k : i + 1] = _distance(classes[: k + 1], by_class).min(axis=1)
+                word[i - k : i + 1] = _distance(common[: k + 1], by_word).min(axis=1)
         n, repeated = counts[0], counts[4]
         failed = (n < MIN_WORDS) | (100 * repeated > 100 * MAX_REPEATED * n)
-        character = _distance(classes, by_class).min(axis=1)
-        word = _distance(common, by_word).min(axis=1)
         allowed = MAX_WORD_DISTANCE + NOISE / np.sqrt(np.maximum(n, 1))
         strange = (character > MAX_CHARACTER_DISTANCE) | (np.array(listed.to_pylist(), bool) & (n >= MIN_WORDS_FOR_COMMON) & (word > allowed))
         columns = [*counts, failed, character, word, ~failed & ~strange]
