@@ -18,6 +18,7 @@ from __future__ import annotations
 from array import array
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,10 +90,17 @@ PASSAGES = ["fingerprint", "passage", "start", "end"]
 def _described(documents: DataFrame) -> DataFrame:
     """Per row with a text: doc_id, key (hash of the text), its passages as four arrays, and ``again``, the lines that repeat earlier ones of the text."""
     def describe(texts: pa.Array) -> pa.Array:
-        found = [text_passages(x.as_py()) for x in texts]
-        columns = [[[p[k] for p in passages] for passages, _ in found] for k in range(4)] + [[again for _, again in found]]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-        return pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds, strict=True)], [*PASSAGES, "again"])
+        columns, ends = [array(kind) for kind in "qqiii"], [array("i", [0]), array("i", [0])]
+        for text in texts:  # flat numbers take far less memory than a batch of lists
+            passages, again = text_passages(text.as_py())
+            for column, values in zip(columns, zip(*passages), strict=False):
+                column.extend(values)
+            columns[-1].extend(again)
+            ends[0].append(len(columns[0]))
+            ends[1].append(len(columns[-1]))
+        offsets = [pa.array(np.array(ends[k])) for k in (0, 0, 0, 0, 1)]
+        lists = [pa.ListArray.from_arrays(at, pa.array(np.array(column))) for at, column in zip(offsets, columns, strict=True)]
+        return pa.StructArray.from_arrays(lists, [*PASSAGES, "again"])
 
     kind = "struct<fingerprint: array<long>, passage: array<long>, start: array<int>, end: array<int>, again: array<int>>"
     described = once_per_row(describe, kind)("text")

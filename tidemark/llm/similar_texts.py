@@ -36,6 +36,8 @@ SHINGLE = 5
 ORDERED = 100_000
 #: A tree with more sets is dealt out in blocks of this size, one task for each pair of blocks.
 BLOCK = 2_000
+#: Pairs that a task holds before it passes them on.
+PAIRS = 50_000
 #: Most further rounds in which large trees compare with a central set, before all groups left are compared.
 STARS = 3
 
@@ -60,10 +62,11 @@ def _widespread(documents: DataFrame) -> np.ndarray:
 
     def counts(batches):
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0)))
-            found, n = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-            often = n >= 4
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0))])
+            found.sort()
+            often = distinct(found[3:][found[3:] == found[:-3]])
+            n = np.searchsorted(found, often, "right") - np.searchsorted(found, often, "left")
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
     rows = documents.select("text").mapInArrow(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = rows.orderBy(F.desc("n"), "shingle").limit(ORDERED).collect()
@@ -135,20 +138,20 @@ def _tree_pairs(routed: DataFrame, star: int | None = None) -> DataFrame:
     def search(batches):
         current, tree, seen = None, [], set()
 
-        def flush():
+        def found():
             for a, b in pairs_of(tree, current[1:]) if len(tree) > 1 else ():
                 seen.add((min(a, b), max(a, b)))
+                if len(seen) >= PAIRS:
+                    yield _pair_batch(seen)
+                    seen.clear()
 
         for batch in batches:
             for route, x, y, own, key, size, group, bitmap in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (route, x, y) != current:
-                    flush()
+                    yield from found()
                     current, tree = (route, x, y), []
                 tree.append((own, entry(key, size, group, bitmap)))
-            if len(seen) > 100_000:
-                yield _pair_batch(seen)
-                seen.clear()
-        flush()
+        yield from found()
         yield _pair_batch(seen)
 
     dealt = dealt.repartition("route", "x", "y").sortWithinPartitions("route", "x", "y")
