@@ -104,6 +104,8 @@ def test_ingest_stores_each_valid_position_once(spark, split_root, tmp_path):
         return q1
 
     run_twice(start)
+    batches = 6  # at most, one for each file
+    assert all(len(list(day.glob("*.parquet"))) <= batches * scounts.FILES for day in (tmp_path / "store").glob("*/*/*"))
     got = scounts.stored_changes(spark, store)
     want = cl.distinct_changes(read_table(spark, str(src), "row_changes"))
     assert rows_of(got) == rows_of(want)

@@ -90,6 +90,8 @@ def compact_catchup_status(spark: SparkSession, out_root: str) -> int | None:
     return compact_latest(spark, out_root, CHANNEL, spark.createDataFrame([], STATUS_SCHEMA).schema)
 
 
+#: Tasks that write one shard's changes of a day in one batch.
+FILES = 4
 #: Columns a stored change must have.
 REQUIRED = ["cluster", "shard_id", "db_name", "table_name", "log_file_idx", "log_pos", "gtid_uuid", "gtid_seq", "log_ts", "op", "row_key"]
 
@@ -111,7 +113,7 @@ def start_ingest(changes: DataFrame, store: str, quarantine: str, checkpoint: st
 
     Two queries share the source: the store's file sink is exactly-once with
     its checkpoint, and its deduplication state drops later copies of a stored
-    position.
+    position. A batch adds at most ``FILES`` files to each shard and day.
     """
     flagged = changes.withColumn("reason", invalid_reason(changes))
     good = (
@@ -119,6 +121,7 @@ def start_ingest(changes: DataFrame, store: str, quarantine: str, checkpoint: st
         .select(*CHANGE_COLUMNS)
         .dropDuplicates(POSITION)
         .withColumn("day", F.to_date("log_ts"))
+        .repartition("cluster", "shard_id", "day", F.pmod(F.hash("log_file_idx", "log_pos"), F.lit(FILES)))
     )
     bad = flagged.where(F.col("reason").isNotNull())
 
