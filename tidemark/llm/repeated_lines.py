@@ -151,7 +151,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     dropped = small_side(cut_lineage(repeated_runs(documents).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "dropped")))
     rows = documents.select(F.struct("*").alias("row"))
     rows = rows.join(dropped, (F.xxhash64("row.text") == F.col("_key")) & F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
-    rows = rows.withColumn("cut", F.arrow_udf(_without_lines, "string")(F.when(F.col("dropped").isNotNull(), F.col("row.text")), "dropped"))
+    rows = rows.withColumn("cut", once_per_row(_without_lines, "string")(F.when(F.col("dropped").isNotNull(), F.col("row.text")), "dropped"))
     rows = rows.where(F.col("dropped").isNull() | F.col("cut").rlike(r"[^\x20\t\r\n\f\x0B]"))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.col("cut"))
     return rows.select(*(text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))
