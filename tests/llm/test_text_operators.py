@@ -83,6 +83,12 @@ def test_similar_texts_equal_all_pairs(spark):
     assert kept.where(r"text rlike '[^\\s]'").count() == len({w[2] for w in with_words})
 
 
+def test_pairs_are_passed_on_once():
+    pairs = similar_texts._different(similar_texts.array("q", [5, -2, -2, 5, 7, 8, 5, -2]))
+    assert pairs.tolist() == [[-2, 5], [7, 8]]
+    assert similar_texts._pair_batch(similar_texts._different(similar_texts.array("q"))).num_rows == 0
+
+
 def test_contamination_equals_search(spark):
     rng = random.Random(5)
     items = [(k, prose(rng, rng.randint(3, 30))) for k in range(12)] + [(50, "only three words"), (51, "?"), (52, None), (0, "again the same id")]

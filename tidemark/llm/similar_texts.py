@@ -17,6 +17,7 @@ that would join two groups.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import count
 
@@ -36,8 +37,8 @@ SHINGLE = 5
 ORDERED = 100_000
 #: A tree with more sets is dealt out in blocks of this size, one task for each pair of blocks.
 BLOCK = 2_000
-#: Pairs that a task holds before it passes them on.
-PAIRS = 50_000
+#: Different pairs that a task holds before it passes them on; many trees name the same ones.
+PAIRS = 1 << 20
 #: Most further rounds in which large trees compare with a central set, before all groups left are compared.
 STARS = 3
 
@@ -136,14 +137,18 @@ def _tree_pairs(routed: DataFrame, star: int | None = None) -> DataFrame:
         return similar_candidates(build(left), build(right)) if left and right else iter(())
 
     def search(batches):
-        current, tree, seen = None, [], set()
+        current, tree, held = None, [], array("q")
 
         def found():
-            for a, b in pairs_of(tree, current[1:]) if len(tree) > 1 else ():
-                seen.add((min(a, b), max(a, b)))
-                if len(seen) >= PAIRS:
-                    yield _pair_batch(seen)
-                    seen.clear()
+            for pair in pairs_of(tree, current[1:]) if len(tree) > 1 else ():
+                held.extend(pair)
+                if len(held) >= 4 * PAIRS:
+                    different = _different(held)
+                    del held[:]
+                    if len(different) > PAIRS:
+                        yield _pair_batch(different)
+                    else:
+                        held.frombytes(different.tobytes())
 
         for batch in batches:
             for route, x, y, own, key, size, group, bitmap in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -152,15 +157,19 @@ def _tree_pairs(routed: DataFrame, star: int | None = None) -> DataFrame:
                     current, tree = (route, x, y), []
                 tree.append((own, entry(key, size, group, bitmap)))
         yield from found()
-        yield _pair_batch(seen)
+        yield _pair_batch(_different(held))
 
     dealt = dealt.repartition("route", "x", "y").sortWithinPartitions("route", "x", "y")
     return dealt.mapInArrow(search, "a long, b long").distinct()
 
 
-def _pair_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*pairs, strict=True) if pairs else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _different(pairs: array) -> np.ndarray:
+    """The different pairs in a flat list of them, each with its lesser key first."""
+    return np.unique(np.sort(np.array(pairs).reshape(-1, 2), axis=1), axis=0)
+
+
+def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
 
 
 def _similar(documents: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
