@@ -327,7 +327,7 @@ def point_in_time_restore(
     plan = cut_lineage(restore.restore_plan(_catalog(spark, root), _t(spark, root, "position_files"), restore_ts))
     if strict:
         restore.check_plan(plan, allow_partial, _chosen_resume_points(spark, root, plan))
-    rows = restore.restored_from_base(_t(spark, root, "base_rows"), _t(spark, root, "row_changes"), plan, restore_ts)
+    rows = restore.point_in_time_restore(_t(spark, root, "base_rows"), _t(spark, root, "row_changes"), plan, restore_ts)
     target = work_dir(spark, "point_in_time_restore")
     publish.publish_set({"rows": rows, "report": restore.restore_report(plan)}, target, note=f"restore to {restore_ts}")
     return publish.read_set_member(spark, target, "rows")

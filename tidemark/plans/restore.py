@@ -86,29 +86,13 @@ def snapshot_state(base: DataFrame, changes: DataFrame, starts: DataFrame) -> Da
     return cl.apply_changes(b, cl.before_position(changes, ends))
 
 
-def point_in_time_restore(snapshot_rows: DataFrame, changes: DataFrame, plan: DataFrame, restore_ts: str) -> DataFrame:
+def point_in_time_restore(base: DataFrame, changes: DataFrame, plan: DataFrame, restore_ts: str) -> DataFrame:
     """Every planned shard's tables as they stood at T.
 
-    ``snapshot_rows`` are the chosen snapshots' contents; ``plan`` comes from
-    :func:`restore_plan`. Only shards whose plan status is ``ok`` with a known
-    start position are restored. Replay starts at the snapshot's recorded
-    position and stops before the shard's first change with ``log_ts > T``.
-    """
-    ok = small_side(
-        plan.where((F.col("status") == "ok") & F.col("start_file_idx").isNotNull() & F.col("start_pos").isNotNull()).select(
-            "shard_id", "start_file_idx", "start_pos"
-        )
-    )
-    replay = cl.until_time(cl.from_position(changes, ok), restore_ts)
-    rows = snapshot_rows.join(ok.select("shard_id"), "shard_id", "left_semi")
-    return cl.apply_changes(rows, replay)
-
-
-def restored_from_base(base: DataFrame, changes: DataFrame, plan: DataFrame, restore_ts: str) -> DataFrame:
-    """:func:`point_in_time_restore` where the snapshots' contents are not at hand but follow from ``base`` and the log before them.
-
-    Both parts of each shard's log, up to the snapshot's position and from there to T, are applied in one
-    aggregation, so the log is read once to find where to stop and once to apply it.
+    ``plan`` comes from :func:`restore_plan`; only shards whose status is ``ok`` with a known start position are
+    restored. A snapshot holds ``base`` with the log before its recorded position applied. Replay starts there and
+    stops before the shard's first change with ``log_ts > T``. Both parts of the log are applied in one
+    aggregation, so it is read once to find where to stop and once to apply it.
     """
     known = (F.col("status") == "ok") & F.col("start_file_idx").isNotNull() & F.col("start_pos").isNotNull()
     ok = found_once(plan.where(known).select("shard_id", "start_file_idx", "start_pos"))
