@@ -114,6 +114,16 @@ def test_contamination_equals_search(spark):
     assert sorted((tuple(r)[:6] for r in found), key=str) == sorted(want, key=str)
 
 
+def test_decontamination_finds_exact_passages_without_looking_for_reworded_ones(spark, monkeypatch):
+    item = "Über den Wolken muss die Freiheit wohl grenzenlos SEIN sagte sie leise"  # made up for the test, as are the texts
+    texts = [f"so: {item.upper()}!", f"x {item}", item.replace("muss", "soll"), "Über den Wolken", "", None, item.replace("Ü", "ü")]
+    table, items = documents(spark, texts), spark.createDataFrame([(1, item), (2, "one two")], "item_id long, text string")
+    report = {r.doc_id for r in contamination.contamination_report(table, items).collect() if not r.contaminated}
+    monkeypatch.delattr(contamination, "_in_place")
+    assert {r.doc_id for r in contamination.without_benchmark(table, items).collect()} == report
+    assert len(report) < len(texts) - 1
+
+
 def test_reworded_benchmark_passages_are_seen(spark):
     item = [f"item{k}" for k in range(40)]
     around = [f"other{k}" for k in range(20)]

@@ -25,13 +25,16 @@ WORDS_PER_CHANGE = 5
 TERM_WORDS = 3
 #: Most places by which the words of a reworded run may be out of step.
 SLOP = 3
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: str | Column) -> Column:
     """The words of a text, in order; none for a null text."""
-    return F.regexp_extract_all(F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), _UPPER, _LOWER), F.lit(WORD), F.lit(0))
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.array_remove(F.split(folded, BETWEEN), "")
 
 
 def benchmark_runs(benchmark: DataFrame) -> DataFrame:
@@ -65,10 +68,12 @@ def _term(words: str, place: Column, size: int) -> Column:
     return F.xxhash64(F.lit(size), *(F.get(F.col(words), place + k) for k in range(size)))
 
 
-def _terms(words: str, size: int) -> Column:
-    """``_term`` at every place of ``words``; null if there are fewer words."""
-    places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
-    return F.transform(places, lambda place: _term(words, place, size))
+def _postings(texts: DataFrame, size: int) -> DataFrame:
+    """``_term`` at every place of ``w``: (key, at, term); no row if there are fewer words."""
+    # one row per place, then a hash of columns: Spark compiles that, but interprets functions on array elements
+    group = F.arrays_zip(*(F.slice("w", k + 1, F.greatest(F.lit(0), F.size("w") - size + 1)).alias(f"w{k}") for k in range(size)))
+    rows = texts.select("key", F.posexplode(group).alias("at", "group"))
+    return rows.select("key", "at", F.xxhash64(F.lit(size), *(F.col(f"group.w{k}") for k in range(size))).alias("term"))
 
 
 def phrase_starts(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -78,8 +83,7 @@ def phrase_starts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     listed = small_side(cut_lineage(terms.select("term").distinct()), 10 * BROADCAST_ROWS)
     found = None
     for n in sizes:
-        postings = texts.select("key", F.posexplode(_terms("w", n)).alias("at", "term"))
-        postings = postings.join(listed, "term", "left_semi")
+        postings = _postings(texts, n).join(listed, "term", "left_semi")
         found = postings if found is None else found.unionByName(postings)
     if found is None:
         return terms.select(F.lit(0).cast("long").alias("key"), "phrase", F.col("place").alias("start"))
@@ -104,17 +108,23 @@ def _covered(found: Column) -> Column:
     return F.aggregate(found, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), add)["n"].cast("long")
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """What each text with a match holds, one row per distinct text: ``key`` (its hash), ``hits`` (start, length, phrase),
-    n_hit, the sorted ``items``, and near_phrases, the number of phrases it has only in reworded form."""
+def exact_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """The distinct texts with one of ``terms``: ``key`` (hash of the text), its words ``w``, the ``starts`` where a phrase may
+    stand, and ``hits`` (start, length, phrase), those where it stands word for word."""
     texts = documents.select(F.xxhash64("text").alias("key"), words("text").alias("w"))
-    runs = cut_lineage(benchmark_runs(benchmark))
-    starts = phrase_starts(texts, cut_lineage(part_terms(runs)))
+    starts = phrase_starts(texts, cut_lineage(terms))
     wanted = cut_lineage(starts.groupBy("key").agg(F.collect_set(F.struct("start", "phrase")).alias("starts")))
     whole = documents.select(F.xxhash64("text").alias("key"), "text").join(small_side(wanted), "key").dropDuplicates(["key"])
     whole = whole.select("key", words("text").alias("w"), F.array_sort("starts").alias("starts"))
     same = F.filter("starts", lambda h: (h["start"] >= 0) & (F.array_join(F.slice("w", F.greatest(F.lit(0), h["start"]) + 1, _length(h["phrase"])), " ") == h["phrase"]))
-    whole = whole.select("key", "w", "starts", F.transform(same, lambda h: F.struct(h["start"].alias("start"), _length(h["phrase"]).alias("length"), h["phrase"].alias("phrase"))).alias("hits"))
+    return whole.select("key", "w", "starts", F.transform(same, lambda h: F.struct(h["start"].alias("start"), _length(h["phrase"]).alias("length"), h["phrase"].alias("phrase"))).alias("hits"))
+
+
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What each text with a match holds, one row per distinct text: ``key`` (its hash), ``hits`` (start, length, phrase),
+    n_hit, the sorted ``items``, and near_phrases, the number of phrases it has only in reworded form."""
+    runs = cut_lineage(benchmark_runs(benchmark))
+    whole = exact_hits(documents, part_terms(runs))
     near = F.filter("starts", lambda h: _in_place("w", h["phrase"], h["start"]) >= _length(h["phrase"]) - _changes(_length(h["phrase"])))
     whole = whole.select("key", "hits", F.transform(near, lambda h: h["phrase"]).alias("near"))
     phrases = F.array_distinct(F.transform("hits", lambda h: h["phrase"]))
@@ -145,7 +155,11 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents``, all columns, without the texts that hold a benchmark phrase."""
-    dirty = cut_lineage(benchmark_matches(documents, benchmark).where("n_hit > 0").select("key"))
+    """``documents``, all columns, without the texts that hold a benchmark phrase word for word.
+
+    Such a phrase has all its parts in place, so the index needs only the first one.
+    """
+    terms = part_terms(cut_lineage(benchmark_runs(benchmark))).where("place = 0")
+    dirty = cut_lineage(exact_hits(documents, terms).where(F.size("hits") > 0).select("key"))
     rows = documents.select(F.struct("*").alias("row"))
     return rows.join(small_side(dirty), F.xxhash64("row.text") == F.col("key"), "left_anti").select("row.*")
