@@ -6,6 +6,7 @@ import pytest
 
 from tidemark.operators import changelog as cl
 from tests.builders import change, changes_df, row, rows_df
+from tests.conftest import rows_of
 
 
 def state(df):
@@ -70,3 +71,13 @@ def test_compact_replays_to_the_same_table(spark):
     compacted = cl.compact(ch)
     assert {r.row_key: r.changes for r in compacted.collect()} == {1: 3, 2: 1, 3: 1}
     assert state(cl.apply_changes(base, compacted.drop("changes"))) == state(cl.apply_changes(base, ch))
+
+
+def test_only_copied_changes_are_shuffled_whole(spark):
+    log = [change(1, 1, p, "U", p) for p in range(9)]
+    unplaced = (*log[0][:4], None, *log[0][5:])  # a position without a file, made up for the test
+    rows = cl.distinct_changes(changes_df(spark, [*log, unplaced, unplaced, *log[3:7], log[3]]))
+    assert rows_of(rows) == rows_of(changes_df(spark, [*log, unplaced]))
+    copied = cl.distinct_changes(changes_df(spark, log)).where("row_key >= 0")
+    copied.collect()
+    assert "Exchange hashpartitioning" not in copied._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]

@@ -25,23 +25,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.bounded import found_once
+from tidemark.functions.bounded import BROADCAST_ROWS, found_once, small_side
 from tidemark.functions.logpos import CHANGE_COLUMNS, IMAGE, POSITION, ROW_COLUMNS, ROW_KEY, position
 from tidemark.functions.specs import explode_specs
+from tidemark.session import cut_lineage
 
 SEGMENT = ["shard_id", "log_file_idx"]
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Each change once: copies sharing a position collapse to one row."""
-    return changes.dropDuplicates(POSITION)
+    """Each change once: copies sharing a position collapse to one row.
+
+    Few changes have copies, so positions are counted first and only the changes found
+    more than once are shuffled whole. If those are too many to broadcast, all are.
+    """
+    place = F.struct(*POSITION)  # a struct also matches where a part of it is NULL
+    copied = cut_lineage(changes.groupBy(*POSITION).count().where("count > 1").select(place.alias("copied")))
+    listed = small_side(copied, 10 * BROADCAST_ROWS)
+    if listed is copied:
+        return changes.dropDuplicates(POSITION)
+    once = changes.join(listed, place == F.col("copied"), "left_anti")
+    return once.unionByName(changes.join(listed, place == F.col("copied"), "left_semi").dropDuplicates(POSITION))
 
 
 def by_segment(changes: DataFrame) -> DataFrame:
     """Distinct changes, hash-partitioned by segment.
 
     Copies are collapsed first, with a map-side combine, so even a huge group
-    of copies of one change is reduced in every task before any shuffle; the
+    of copies of one change is reduced in every task before its shuffle; the
     per-segment windows and totals that follow all reuse the segment
     partitioning.
     """
