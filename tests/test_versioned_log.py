@@ -25,6 +25,13 @@ def test_replay_takes_on_columns_and_stops_at_other_changes(spark, tmp_path):
     assert got == want | {(1, 99): (0, None)}
 
 
+def test_small_segments_share_files(spark, tmp_path):
+    log = changes_df(spark, [change(s, f, 1, "U", f) for s in (1, 2) for f in range(50)]).coalesce(1)
+    versioned_log.store_segments(log, str(tmp_path))
+    assert len(list(tmp_path.glob("log/**/*.parquet"))) == 1
+    assert versioned_log.replayable_log(spark, str(tmp_path))[0].count() == 100
+
+
 def test_strict_new_columns_are_refused():
     known = T.StructType([T.StructField("row_key", T.LongType())])
     found = T.StructType([*known, T.StructField("x", T.StringType(), nullable=False)])

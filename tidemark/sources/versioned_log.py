@@ -26,7 +26,7 @@ SEGMENTS = "shard_id int, log_file_idx int, folder string, schema_json string"
 def store_segments(changes: DataFrame, root: str) -> None:
     """Add whole segments, all in the schema of ``changes``, to the log under ``root``; they count once they are listed."""
     folder = f"{root}/log/batch={uuid.uuid4().hex}"
-    changes.hint("rebalance", *SEGMENT).write.mode("errorifexists").partitionBy(*SEGMENT).parquet(folder)
+    changes.write.mode("errorifexists").parquet(folder)  # replays read whole batches, so segments need no folders of their own
     stored = changes.sparkSession.read.schema(changes.schema).parquet(folder).select(*SEGMENT).distinct()
     listed = stored.select(*SEGMENT, F.lit(folder).alias("folder"), F.lit(changes.schema.json()).alias("schema_json"))
     listed.write.mode("append").parquet(f"{root}/segments")
