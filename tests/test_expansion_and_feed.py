@@ -57,3 +57,16 @@ def test_feed_waits_for_decisions_in_any_order(spark, tmp_path):
     assert deliver(log[:12], decisions[5:]) == expected(log[:12], decisions[5:])
     assert deliver(log[8:25], decisions[:3]) == expected(log[:25], decisions[:3] + decisions[5:])
     assert deliver(log[20:] + log[:3], decisions) == expected(log, decisions)
+
+
+def test_waiting_changes_are_not_held_in_memory(spark, tmp_path):
+    root, out = tmp_path / "in", str(tmp_path / "out")
+    decided = [("n", k, "commit", ts("2026-03-01 00:00:00"), "c1") for k in range(20)]
+    for k in range(20):  # each transaction's commit comes nine batches after its change, or before it
+        changes_df(spark, [change(1, 1, k, "U", k, txn=k)]).coalesce(1).write.mode("append").parquet(str(root / "row_changes.parquet"))
+        spark.createDataFrame([decided[(k + 11) % 20]], COMMIT_LOG).coalesce(1).write.mode("append").parquet(str(root / "commit_decisions.parquet"))
+    streams = [stream_table(spark, str(root), name, 1) for name in ("row_changes", "commit_decisions")]
+    query = feed.start_committed_feed(*streams, out, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert {s.operatorName for p in query.recentProgress for s in p.stateOperators} == {"dedupe"}
+    assert sorted(r.log_pos for r in feed.delivered_changes(spark, out).collect()) == list(range(20))
