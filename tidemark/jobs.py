@@ -406,7 +406,7 @@ def consistent_archive_restore(spark: SparkSession, root: str, restore_ts: str =
 
 
 def segment_pruned_restore(spark: SparkSession, root: str, restore_ts: str = ARCHIVE_RESTORE_TS) -> DataFrame:
-    """:func:`snapshot_archive_restore` from a log stored by shard and segment, of which only the needed segments are opened."""
+    """:func:`snapshot_archive_restore` from a stored log, of which only the folders with needed segments are opened."""
     rows, changes = _t(spark, root, "snapshot_rows"), _t(spark, root, "row_changes")
     out = work_dir(spark, "segment_pruned_restore")
     segments.store_log(changes, f"{out}/store")
