@@ -108,3 +108,27 @@ def test_spec_validate_flags_format_presence_and_duplicates(spark):
     assert out[(1, 3)] == (False, False, False, False)
     assert out[(1, 4)] == (True, True, True, False)
     assert out[(2, 1)] == (True, False, False, False)
+
+
+def sorted_aggregates(df):
+    """Aggregates in the plan of ``df`` that sort their input by a change's time or place."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("functions=")[0] for line in plan.splitlines() if "SortAggregate" in line]
+    return [k for k in keys if "log_ts" in k or "log_pos" in k]
+
+
+def renamed_in_the_next_file(spark):
+    """A made-up move whose fence lies in a later log file, at a lower offset than the change before it."""
+    mv = spark.createDataFrame([
+        (1, 1, 1, 1, 2, "shop.public.orders", "caught_up", "binlog.999999", 1, ts("2026-03-15 10:00:00")),
+        (1, 2, 1, 1, 2, "shop.public.orders", "renamed", "binlog.999999", 1, ts("2026-03-15 10:10:00")),
+    ], MOVE_JOB_LOG)
+    places = [(999999, 900, "09:59:00"), (1000000, 20, "10:05:00"), (1000000, 20, "10:05:00"), (1000000, 30, "10:20:00")]
+    return mv, changes_df(spark, [change(1, idx, pos, "U", 1, log_ts=f"2026-03-15 {at}") for idx, pos, at in places])
+
+
+def test_pending_changes_are_counted_without_sorting_the_log(spark):
+    mv, log = renamed_in_the_next_file(spark)
+    checked = moves.cutover_check(log, mv)
+    assert [(r.pending, r.past_fence) for r in checked.collect()] == [(1, 1)]
+    assert not sorted_aggregates(checked)

@@ -155,6 +155,23 @@ def held_locks(locks: DataFrame, move_log: DataFrame, grace_s: int = 60) -> Data
     )
 
 
+def last_positions(changes: DataFrame, jobs: DataFrame, reached: dict[str, Column]) -> DataFrame:
+    """Per job, the position of its shard's last change that meets each condition in ``reached``, NULL if none does.
+
+    ``jobs`` (job_id, shard_id, and the times that conditions compare with ``log_ts``) is small. Changes
+    are reduced to the greatest number per file first: numbers are kept in a hash table, while
+    positions as structs would have each task sort all of its changes.
+    """
+    log = changes.join(jobs.select("shard_id").distinct(), "shard_id", "left_semi")
+    seconds = log.groupBy("shard_id", "log_ts", "log_file_idx").agg(F.max("log_pos").alias("log_pos"))  # all that a time can choose from
+    files = seconds.join(jobs, "shard_id").groupBy("job_id", "log_file_idx").agg(
+        *[F.max(F.when(met, F.col("log_pos"))).alias(name) for name, met in reached.items()]
+    )
+    return files.groupBy("job_id").agg(
+        *[F.max(F.when(F.col(name).isNotNull(), position("log_file_idx", name))).alias(name) for name in reached]
+    )
+
+
 def cutover_check(changes: DataFrame, move_log: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Per moved table: changes pending between the applied position and the
     fence, and changes after the fence up to the reroute; ready when both are zero.
@@ -167,15 +184,8 @@ def cutover_check(changes: DataFrame, move_log: DataFrame, applied: DataFrame |
     t = moved_tables(move_log, "renamed").where("three_parts")
     jobs = t.select("job_id", F.col("src_shard_id").alias("shard_id"), "caught_up_at", "renamed_at", "rerouted_at").distinct()
     jobs = found_once(jobs)
-    seconds = changes.join(jobs.select("shard_id").distinct(), "shard_id", "left_semi")
-    seconds = seconds.groupBy("shard_id", "log_ts").agg(F.max(position()).alias("last"))  # all that a time can choose from
-
-    def last_by(time: str) -> Column:
-        return F.max(F.when(F.col("log_ts") <= F.col(time), F.col("last")))
-
-    marks = seconds.join(jobs, "shard_id").groupBy("job_id").agg(
-        last_by("caught_up_at").alias("applied"), last_by("renamed_at").alias("fence"), last_by("rerouted_at").alias("reroute")
-    )
+    times = {"applied": "caught_up_at", "fence": "renamed_at", "reroute": "rerouted_at"}
+    marks = last_positions(changes, jobs, {name: F.col("log_ts") <= F.col(time) for name, time in times.items()})
     if applied is not None:
         marks = marks.drop("applied").join(applied, "job_id", "left")
     tables = t.select("job_id", F.col("src_shard_id").alias("shard_id"), "db_name", "table_name", "rerouted_at").distinct()
@@ -185,8 +195,11 @@ def cutover_check(changes: DataFrame, move_log: DataFrame, applied: DataFrame |
     past = F.col("fence").isNull() | (pos > F.col("fence"))
     concerned = F.col("rerouted_at").isNull() | F.coalesce(pos <= F.col("reroute"), F.lit(False))
     table = ["job_id", "db_name", "table_name"]
-    counted = changes.join(tables, ["shard_id", "db_name", "table_name"]).dropDuplicates(["job_id", *POSITION]).groupBy(*table).agg(
-        F.count_if(after_applied & ~past).alias("pending"), F.count_if(past & concerned).alias("past_fence")
+    counted = changes.join(tables, ["shard_id", "db_name", "table_name"]).select(
+        *table, *POSITION, (after_applied & ~past).alias("is_pending"), (past & concerned).alias("is_past")
+    )
+    counted = counted.where(F.col("is_pending") | F.col("is_past")).distinct().groupBy(*table).agg(
+        F.count_if("is_pending").alias("pending"), F.count_if("is_past").alias("past_fence")
     )
     g = tables.select(*table).join(counted, table, "left").select(
         *table, F.coalesce("pending", F.lit(0)).cast("long").alias("pending"), F.coalesce("past_fence", F.lit(0)).cast("long").alias("past_fence")
