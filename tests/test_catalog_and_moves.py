@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 from tidemark.operators import ddl, moves, replica, routing
+from tidemark.plans import cutover
 from tidemark.sources.tables import COMPUTE_NODES, DDL_LOG, MOVE_JOB_LOG, RELATIONS, REPLICA_SAMPLES
 from tests.builders import change, changes_df, ts
 
@@ -132,3 +133,9 @@ def test_pending_changes_are_counted_without_sorting_the_log(spark):
     checked = moves.cutover_check(log, mv)
     assert [(r.pending, r.past_fence) for r in checked.collect()] == [(1, 1)]
     assert not sorted_aggregates(checked)
+
+
+def test_fences_are_found_without_sorting_the_log(spark):
+    fences = cutover.move_fences(*renamed_in_the_next_file(spark))
+    assert [(tuple(r.fence), tuple(r.reroute)) for r in fences.collect()] == [((1000000, 20), (1000000, 30))]
+    assert not sorted_aggregates(fences)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.bounded import small_side
 from tidemark.functions.logpos import IMAGE, position
+from tidemark.operators.moves import last_positions
 from tidemark.session import cut_lineage
 
 
@@ -22,11 +23,11 @@ def move_fences(move_log: DataFrame, changes: DataFrame) -> DataFrame:
     about = F.min_by(F.struct("cluster_id", "src_shard_id", "dst_shard_id", "table_list"), "seq").alias("job")
     jobs = move_log.groupBy("job_id").agg(about, first("renamed"), first("rerouted")).where(F.col("renamed").isNotNull())
     jobs = cut_lineage(jobs.select("job_id", "job.*", "renamed", "rerouted"))
-    seconds = changes.groupBy(F.col("shard_id").alias("src_shard_id"), "log_ts").agg(F.max(position()).alias("last"))
-    marks = seconds.join(small_side(jobs.select("job_id", "src_shard_id", "renamed", "rerouted")), "src_shard_id").groupBy("job_id").agg(
-        F.max(F.when(F.col("log_ts") <= F.col("renamed"), F.col("last"))).alias("fence"),
-        F.max(F.when(F.col("rerouted").isNull() | (F.col("log_ts") <= F.col("rerouted")), F.col("last"))).alias("reroute"),
-    )
+    shards = small_side(jobs.select("job_id", F.col("src_shard_id").alias("shard_id"), "renamed", "rerouted"))
+    marks = last_positions(changes, shards, {
+        "fence": F.col("log_ts") <= F.col("renamed"),
+        "reroute": F.col("rerouted").isNull() | (F.col("log_ts") <= F.col("rerouted")),
+    })
     return jobs.join(marks, "job_id", "left")
 
 
