@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators import changelog as cl
-from tests.builders import change, changes_df, row, rows_df
+from tidemark.operators import changelog as cl, undo
+from tests.builders import change, changes_df, row, rows_df, ts
 from tests.conftest import rows_of
 
 
@@ -81,3 +82,17 @@ def test_only_copied_changes_are_shuffled_whole(spark):
     copied = cl.distinct_changes(changes_df(spark, log)).where("row_key >= 0")
     copied.collect()
     assert "Exchange hashpartitioning" not in copied._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_undo_of_more_rows_than_can_be_broadcast_does_not_shuffle_the_log_by_key(spark):
+    rows = spark.range(1, 220_001, numPartitions=4)
+    log = rows.select(
+        F.lit("c1").alias("cluster"), F.lit(1).alias("shard_id"), F.lit("shop").alias("db_name"), F.lit("orders").alias("table_name"),
+        F.lit(1).alias("log_file_idx"), F.col("id").alias("log_pos"), F.col("id").alias("row_key"),
+        F.when(F.col("id") <= 10, ts("2026-03-15 08:00:00")).otherwise(ts("2026-03-15 10:00:00")).cast("timestamp_ntz").alias("log_ts"),
+        F.lit("I").alias("op"), F.lit("new").alias("status"), F.lit(1).cast("long").alias("amount_cents"), F.lit(None).cast("string").alias("note"),
+    )
+    base = rows_df(spark, [row(1, 5, db="shop"), row(1, 11, db="shop")])
+    found = undo.faulty_writes_undo(base, log, "2026-03-15 09:00:00", "2026-03-15 12:00:00")
+    assert {r.action: r["count"] for r in found.groupBy("action").count().collect()} == {"delete": 219_989, "update": 1}
+    assert "LeftSemi" not in found._jdf.queryExecution().executedPlan().toString()
