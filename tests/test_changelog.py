@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import changelog as cl, undo
+from tidemark.operators import audit, changelog as cl, undo
 from tests.builders import change, changes_df, row, rows_df, ts
 from tests.conftest import rows_of
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def state(df):
     return {(r.shard_id, r.table_name, r.row_key): (r.status, r.amount_cents, r.note) for r in df.collect()}
 
@@ -96,3 +102,18 @@ def test_undo_of_more_rows_than_can_be_broadcast_does_not_shuffle_the_log_by_key
     found = undo.faulty_writes_undo(base, log, "2026-03-15 09:00:00", "2026-03-15 12:00:00")
     assert {r.action: r["count"] for r in found.groupBy("action").count().collect()} == {"delete": 219_989, "update": 1}
     assert "LeftSemi" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_versions_shuffle_the_log_once_and_agree_for_rows_changed_too_often_for_one_task(spark):
+    log = [change(1, idx, pos, "D" if pos == 30 else "U", pos % 3, status=f"{idx}.{pos}", log_ts=f"2026-03-15 10:{idx:02d}:{pos}")
+           for idx in (1, 2, 11) for pos in range(10, 40)]
+    changes, base = changes_df(spark, [*log, log[4]]), rows_df(spark, [row(1, 0), row(1, 1), row(1, 9)])
+    plain = audit.row_version_history(base, changes)
+    rows = rows_of(plain)
+    assert len(rows) == 93
+    assert [(r.version, r.from_file_idx, r.from_pos, r.to_ts) for r in plain.where("row_key = 1 and version in (0, 10, 30)").orderBy("version").collect()] == [
+        (0, None, None, ts("2026-03-15 10:01:10")), (10, 1, 37, ts("2026-03-15 10:02:10")), (30, 11, 37, None),
+    ]
+    assert rows_of(audit.row_version_history(base, changes, busy_changes=20)) == rows
+    by_key = re.findall(r"Exchange hashpartitioning\(shard_id#\d+, db_name", plan_of(plain))
+    assert len(by_key) == 2  # the base rows, to drop copies, and everything once

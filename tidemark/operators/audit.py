@@ -2,7 +2,7 @@
 position checks and state checksums.
 
 Order-dependent work never runs as one window over a whole shard or over one
-row key: rows are ordered inside a segment ``(shard_id, log_file_idx)``, or a
+much changed row key: rows are ordered inside a segment ``(shard_id, log_file_idx)``, or a
 bounded bucket of numbers, and the few facts that cross a boundary (a running
 maximum, the last operation, a count) are carried in a small per-segment
 table.
@@ -25,6 +25,12 @@ from tidemark.sources.positions import binlog_info, entry_upper, entry_uuid, ent
 SEGMENT = ["shard_id", "log_file_idx"]
 #: Width of the buckets numbers are grouped in when looking for gaps.
 GAP_BUCKET = 1 << 20
+#: A row changed more often than this is not left to one task.
+BUSY_CHANGES = 1_000_000
+#: Groups of row keys whose changes are counted together to find such rows.
+KEY_GROUPS = 1 << 16
+#: Stands for the segment of rows that are numbered over the whole log; below every segment number.
+WHOLE_LOG = -1
 
 
 def _ts(t: str) -> Column:
@@ -130,53 +136,51 @@ def absent_key_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     return r.where(~exists).select("shard_id", "log_file_idx", "log_pos", "db_name", "table_name", "row_key", "op", "log_ts")
 
 
-def row_version_history(base: DataFrame, changes: DataFrame) -> DataFrame:
+def row_version_history(base: DataFrame, changes: DataFrame, busy_changes: int = BUSY_CHANGES) -> DataFrame:
     """Every version of every row, with the interval it was current.
 
-    Version numbers are the change's rank in the key's log order: its rank inside
-    the segment plus the key's change count in earlier segments.
+    A key's base row and changes are shuffled once, to one task, which numbers them in log order.
+    Only keys with more than ``busy_changes`` changes are numbered inside each segment instead, and the
+    changes of their earlier segments added. Such keys are looked for in groups of keys, so no count
+    per key is shuffled; the others of a busy group are numbered by segment too.
     """
-    d = cl.distinct_changes(changes)
-    w = Window.partitionBy(*ROW_KEY, "log_file_idx").orderBy("log_pos")
-    x = d.withColumn("local", F.row_number().over(w)).withColumn("next_ts", F.lead("log_ts").over(w))
-    segs = d.groupBy(*ROW_KEY, "log_file_idx").agg(
-        F.count(F.lit(1)).alias("n"), F.min_by("log_ts", "log_pos").alias("first_ts")
+    group = F.pmod(F.xxhash64(*ROW_KEY), F.lit(KEY_GROUPS))
+    counts = changes.groupBy(group.alias("key_group")).count()
+    found = [r.key_group for r in counts.where(F.col("count") > busy_changes).collect()]
+    busy = group.isin(found)
+    d = cl.distinct_changes(changes).select(
+        *ROW_KEY, "op", F.col("log_file_idx").alias("from_file_idx"), F.col("log_pos").alias("from_pos"), F.col("log_ts").alias("from_ts"),
+        *[F.when(F.col("op") != "D", F.col(c)).alias(c) for c in IMAGE],
+        F.when(busy, F.col("log_file_idx")).otherwise(WHOLE_LOG).alias("part"),
     )
-    wk = Window.partitionBy(*ROW_KEY).orderBy("log_file_idx")
-    segs = segs.select(
-        *ROW_KEY, "log_file_idx",
-        F.coalesce(F.sum("n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
-        F.lead("first_ts").over(wk).alias("next_seg_ts"),
-        (F.row_number().over(wk) == 1).alias("first_seg"),
-        "first_ts",
+    b = base.select(*ROW_KEY, *IMAGE, F.lit(WHOLE_LOG).alias("part")).dropDuplicates(ROW_KEY)
+    w = Window.partitionBy(*ROW_KEY, "part").orderBy("from_file_idx", "from_pos")  # the base row has no position and comes first
+    x = d.unionByName(b, allowMissingColumns=True).select(
+        "*", F.count("op").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("local"), F.lead("from_ts").over(w).alias("next_ts")
     )
-    x = x.join(segs, [*ROW_KEY, "log_file_idx"])
-    deleted = F.col("op") == "D"
-    versions = x.select(
-        *ROW_KEY,
-        (F.col("offset") + F.col("local")).cast("int").alias("version"),
-        "op",
-        F.col("log_file_idx").alias("from_file_idx"),
-        F.col("log_pos").alias("from_pos"),
-        F.col("log_ts").alias("from_ts"),
-        F.coalesce(F.col("next_ts"), F.col("next_seg_ts")).alias("to_ts"),
-        *[F.when(~deleted, F.col(c)).alias(c) for c in IMAGE],
-        deleted.alias("is_deleted"),
+    if not found:
+        return _versions(x.withColumn("version", F.col("local")).withColumn("to_ts", F.col("next_ts")))
+    parts = d.where(busy).unionByName(b.where(busy), allowMissingColumns=True).groupBy(*ROW_KEY, "part").agg(
+        F.count("op").alias("n"), F.min_by("from_ts", "from_pos").alias("first_ts")
     )
-    firsts = segs.where("first_seg").select(*ROW_KEY, F.col("first_ts").alias("to_ts"))
-    b = base.select(*ROW_COLUMNS).dropDuplicates(ROW_KEY).join(firsts, ROW_KEY, "left")
-    v0 = b.select(
-        *ROW_KEY,
-        F.lit(0).alias("version"),
-        F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("int").alias("from_file_idx"),
-        F.lit(None).cast("long").alias("from_pos"),
-        F.lit(None).cast("timestamp_ntz").alias("from_ts"),
-        "to_ts",
-        *IMAGE,
-        F.lit(False).alias("is_deleted"),
+    wk = Window.partitionBy(*ROW_KEY).orderBy("part")
+    parts = found_once(parts.select(
+        *ROW_KEY, "part",
+        F.sum("n").over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.lead("first_ts").over(wk).alias("next_part_ts"),
+    ))
+    x = x.join(parts, [*ROW_KEY, "part"], "left")
+    return _versions(
+        x.withColumn("version", F.coalesce(F.col("earlier"), F.lit(0)) + F.col("local"))
+        .withColumn("to_ts", F.coalesce(F.col("next_ts"), F.col("next_part_ts")))
+    )
+
+
+def _versions(numbered: DataFrame) -> DataFrame:
+    return numbered.select(
+        *ROW_KEY, F.col("version").cast("int").alias("version"), "op", "from_file_idx", "from_pos", "from_ts", "to_ts", *IMAGE,
+        F.coalesce(F.col("op") == "D", F.lit(False)).alias("is_deleted"),
     )
-    return versions.unionByName(v0)
 
 
 def _state_struct() -> Column:
