@@ -117,3 +117,11 @@ def test_versions_shuffle_the_log_once_and_agree_for_rows_changed_too_often_for_
     assert rows_of(audit.row_version_history(base, changes, busy_changes=20)) == rows
     by_key = re.findall(r"Exchange hashpartitioning\(shard_id#\d+, db_name", plan_of(plain))
     assert len(by_key) == 2  # the base rows, to drop copies, and everything once
+
+
+def test_net_changes_sort_only_what_is_compared(spark):
+    log = [change(1, 1, 10, "U", 1, log_ts="2026-03-05 10:00:00"), change(1, 1, 20, "U", 1, status="t", log_ts="2026-03-15 10:00:00"),
+           change(1, 1, 30, "D", 1, log_ts="2026-03-25 10:00:00"), change(1, 1, 40, "D", 2, log_ts="2026-03-25 10:00:00")]
+    found = audit.net_changes_between(rows_df(spark, [row(1, 1), row(1, 2)]), changes_df(spark, log), "2026-03-10 00:00:00", "2026-03-20 00:00:00")
+    assert [(r.row_key, r.change_kind, r.old_status, r.new_status) for r in found.collect()] == [(1, "updated", "s", "t")]
+    assert not [line for line in plan_of(found).splitlines() if "partial_max_by" in line and "cluster" in line]

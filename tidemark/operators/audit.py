@@ -183,24 +183,24 @@ def _versions(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _state_struct() -> Column:
-    return F.struct(F.col("op"), *[F.col(c) for c in IMAGE], F.col("cluster"))
-
-
 def net_changes_between(base: DataFrame, changes: DataFrame, t1: str, t2: str) -> DataFrame:
     """Rows that differ between the states at T1 and T2, with old and new values.
 
-    One aggregation per key takes the last change before each time's stop point.
+    One aggregation per key takes the last change before each time's stop point. It sorts what a
+    task reads, so changes after both times, and columns that are not compared, are left out before it.
     """
     stops = found_once(
         cl.stop_points(changes, t1, "s1").join(cl.stop_points(changes, t2, "s2"), "shard_id", "full_outer")
     )
-    c = changes.join(stops, "shard_id", "left")
-    in1 = F.col("s1").isNull() | (position() < F.col("s1"))
-    in2 = F.col("s2").isNull() | (position() < F.col("s2"))
-    last = c.groupBy(*ROW_KEY).agg(
-        F.max_by(F.when(in1, _state_struct()), F.when(in1, position())).alias("l1"),
-        F.max_by(F.when(in2, _state_struct()), F.when(in2, position())).alias("l2"),
+    c = changes.join(stops, "shard_id", "left").select(
+        *ROW_KEY, "log_file_idx", "log_pos", "op", *IMAGE,
+        (F.col("s1").isNull() | (position() < F.col("s1"))).alias("in1"),
+        (F.col("s2").isNull() | (position() < F.col("s2"))).alias("in2"),
+    )
+    state_then = F.struct("op", *IMAGE)
+    last = c.where("in1 or in2").groupBy(*ROW_KEY).agg(
+        F.max_by(F.when(F.col("in1"), state_then), F.when(F.col("in1"), position())).alias("l1"),
+        F.max_by(F.when(F.col("in2"), state_then), F.when(F.col("in2"), position())).alias("l2"),
     )
     b = base.select(*ROW_KEY, F.struct(*IMAGE).alias("b")).dropDuplicates(ROW_KEY)
     j = b.join(last, ROW_KEY, "full_outer")
