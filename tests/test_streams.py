@@ -7,11 +7,13 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from tidemark import jobs
 from tidemark.operators import changelog as cl
 from tidemark.operators import replica
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import apply as sapply
 from tidemark.streaming import counts as scounts
+from tidemark.streaming import deltas
 from tests.conftest import data_dir, rows_of
 
 
@@ -60,6 +62,29 @@ def test_replica_table_stream_equals_batch_apply(spark, split_root, tmp_path):
     assert rows_of(got) == rows_of(want)
 
 
+def test_standby_copy_works_off_a_backlog_in_batches_of_bounded_size(spark, split_root, tmp_path, monkeypatch):
+    (tmp_path / "base_rows.parquet").symlink_to(data_dir() / "sf0.01" / "base_rows.parquet")
+    (tmp_path / "row_changes.parquet").symlink_to(split_root / "row_changes.parquet")
+    monkeypatch.setattr(jobs, "work_dir", lambda spark, job: f"{tmp_path}/{job}")
+    largest = max(f.stat().st_size for f in (split_root / "row_changes.parquet").glob("*.parquet"))
+    monkeypatch.setattr(sapply, "CORE_BYTES", 2 * largest // spark.sparkContext.defaultParallelism)
+    got = jobs.replica_table_stream(spark, str(tmp_path))
+    assert len(deltas.committed(spark, f"{tmp_path}/replica_table_stream/table")) >= 3  # six files, two or so in a batch
+    src = str(data_dir() / "sf0.01")
+    want = cl.apply_changes(read_table(spark, src, "base_rows"), read_table(spark, src, "row_changes"))
+    assert rows_of(got) == rows_of(want)
+
+
+def test_deltas_are_shuffled_before_they_are_sorted(spark, tmp_path):
+    rows = "(1, 'x', struct(1, 5L)), (1, 'y', struct(1, 7L)), (2, NULL, struct(1, 6L)), (NULL, 'z', struct(1, 1L))"
+    spark.sql(f"SELECT * FROM VALUES {rows} AS t(k, v, last_pos)").write.parquet(f"{tmp_path}/deltas")
+    folded = deltas.fold_last(spark.read.parquet(f"{tmp_path}/deltas"), ["k"], ["v"])
+    assert {(r.k, r.v) for r in folded.collect()} == {(1, "y"), (2, None), (None, "z")}
+    plan = folded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange")[1]
+
+
 def test_change_counts_stream_counts_each_change_once(spark, split_root, tmp_path):
     src = data_dir() / "sf0.01"
     out, ck = str(tmp_path / "counts"), str(tmp_path / "ck")

@@ -605,7 +605,8 @@ def cutover_check(spark: SparkSession, root: str) -> DataFrame:
 def replica_table_stream(spark: SparkSession, root: str) -> DataFrame:
     """A standby copy kept current from the log read as a stream; returns its final state."""
     out = work_dir(spark, "replica_table_stream")
-    q = sapply.start_replica_table_stream(stream_table(spark, root, "row_changes"), f"{out}/table", f"{out}/checkpoint")
+    changes = stream_table(spark, root, "row_changes", max_bytes_per_trigger=sapply.batch_bytes(spark))
+    q = sapply.start_replica_table_stream(changes, f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
     return sapply.standby_table(spark, _t(spark, root, "base_rows"), f"{out}/table")
 

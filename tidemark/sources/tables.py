@@ -188,7 +188,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 #: Most input of one streaming batch, so that a backlog is worked off in steps that can be repeated.
-BATCH_BYTES = str(64 << 30)
+BATCH_BYTES = 64 << 30
 
 
 def table_path(root: str, name: str) -> str:
@@ -201,7 +201,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES
+) -> DataFrame:
     """Read one of the known tables as a stream of Parquet files.
 
     The file source watches a folder or glob. The path is given as a glob whose
@@ -214,5 +216,5 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(glob)

@@ -21,6 +21,10 @@ from tidemark.streaming import deltas as dl
 
 VALUE_COLS = ["cluster", "op", *IMAGE]
 
+#: Most of the log that one batch gives each core. To find the last change per key, a task sorts all that it reads,
+#: and rows in memory take about ten times their size in a file.
+CORE_BYTES = 32 << 20
+
 
 def _delta_schema(spark: SparkSession, extra_keys: list[str]):
     sample = spark.createDataFrame(
@@ -40,6 +44,11 @@ def _fold_copies(deltas: DataFrame) -> DataFrame:
     return dl.fold_last(deltas, ["job_id", *ROW_KEY], VALUE_COLS)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """Most input of one batch of :func:`start_replica_table_stream`, so that its tasks take the same memory however long the backlog is."""
+    return CORE_BYTES * spark.sparkContext.defaultParallelism
+
+
 def start_replica_table_stream(changes: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start applying a stream of changes as per-batch deltas under ``out_root``."""
 

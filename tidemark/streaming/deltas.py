@@ -104,8 +104,12 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, fold: Callable
 
 
 def fold_last(deltas: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """Per key, the delta row with the greatest ``last_pos``."""
-    agg = deltas.groupBy(*keys).agg(
+    """Per key, the delta row with the greatest ``last_pos``.
+
+    A delta holds a key only once, so combining rows before the shuffle would save little, yet each
+    task would have to sort all that it reads. Rows are therefore shuffled first.
+    """
+    agg = deltas.repartition(*keys).groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), "last_pos").alias("v"), F.max("last_pos").alias("last_pos")
     )
     return agg.select(*keys, "v.*", "last_pos")
